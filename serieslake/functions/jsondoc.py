@@ -14,7 +14,8 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
+                               StructField, StructType)
 
 GATE_TYPE = StructType([
     StructField("is_valid", BooleanType(), False),
@@ -54,3 +55,58 @@ def _gate(bodies: pd.Series) -> pd.DataFrame:
 def json_gate(body: str | Column) -> Column:
     """Struct of is_valid, is_object, has_data and record_count for a document body."""
     return _gate(F.col(body) if isinstance(body, str) else body)
+
+
+FIELD_TYPES = ArrayType(StructType([
+    StructField("field", StringType(), False),
+    StructField("json_type", StringType(), False),
+    StructField("records", LongType(), False),
+]))
+
+
+def json_type_name(value) -> str:
+    """JSON type of a parsed value; numbers split by how they were written."""
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "integer"
+    if isinstance(value, float):
+        return "float"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, list):
+        return "array"
+    return "object"
+
+
+def field_type_counts(text: str | None) -> list[tuple[str, str, int]]:
+    """(field, json_type, records) over the object records of a document's data array."""
+    if text is None:
+        return []
+    try:
+        doc = json.loads(text, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return []
+    data = doc.get("data") if isinstance(doc, dict) else None
+    if not isinstance(data, list):
+        return []
+    counts: dict[tuple[str, str], int] = {}
+    for record in data:
+        if isinstance(record, dict):
+            for key, value in record.items():
+                k = (key, json_type_name(value))
+                counts[k] = counts.get(k, 0) + 1
+    return [(f, t, n) for (f, t), n in counts.items()]
+
+
+@F.pandas_udf(FIELD_TYPES)
+def _field_types(bodies: pd.Series) -> pd.Series:
+    return pd.Series([[{"field": f, "json_type": t, "records": n}
+                       for f, t, n in field_type_counts(b)] for b in bodies])
+
+
+def record_field_types(body: str | Column) -> Column:
+    """Array of (field, json_type, records) for a population document body."""
+    return _field_types(F.col(body) if isinstance(body, str) else body)

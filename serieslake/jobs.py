@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.plans import bronze, gold, silver
+import datetime as _dt
+
+from serieslake.plans import (acquisition, analytics, bronze, gold, lines, population, registry,
+                              revisions, silver)
 from serieslake.sources.raw import read_raw
 
 
@@ -46,6 +49,32 @@ def silver_population(spark: SparkSession, base_dir: str) -> DataFrame:
     return silver.clean_population(landed_population(spark, base_dir))
 
 
+def release_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean typed lines with their release id, line position and release times."""
+    clean = silver.clean_observations(landed_observations(spark, base_dir),
+                                      keep=["release_id", "line_no", "line_id"])
+    return revisions.observations_with_release(clean, read_raw(spark, base_dir, "releases"))
+
+
+def current(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.current_values(release_lines(spark, base_dir))
+
+
+def registry_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.registry_current_upsert(landed_registry(spark, base_dir))
+
+
+def dated_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean population rows with their document's id and fetch time."""
+    docs = read_raw(spark, base_dir, "population_docs").select("doc_id", "fetched_at")
+    clean = silver.clean_population(landed_population(spark, base_dir), keep=["doc_id"])
+    return clean.join(docs, "doc_id")
+
+
+def latest_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    return population.population_latest(dated_population(spark, base_dir))
+
+
 # --- bronze ------------------------------------------------------------------
 
 def land_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,3 +149,254 @@ def best_year_all_ties(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_year_latest_tie(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.best_years(silver_observations(spark, base_dir), ties="latest")
+
+
+# --- revisions -------------------------------------------------------------------
+
+def current_values_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current(spark, base_dir)
+
+
+def values_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.values_as_of(release_lines(spark, base_dir),
+                                  _dt.datetime(2020, 1, 1, tzinfo=_dt.timezone.utc))
+
+
+def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.revision_history(release_lines(spark, base_dir))
+
+
+def first_vs_latest_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.first_vs_latest_estimate(release_lines(spark, base_dir))
+
+
+def revision_magnitude_by_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.revision_magnitude_by_series(
+        revisions.first_vs_latest_estimate(release_lines(spark, base_dir)))
+
+
+def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    pair = revisions.default_release_pair(read_raw(spark, base_dir, "releases"))
+    return revisions.release_diff(release_lines(spark, base_dir), pair)
+
+
+def late_release_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.late_release_report(read_raw(spark, base_dir, "releases"),
+                                         read_raw(spark, base_dir, "series_values"))
+
+
+def pending_preliminary_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revisions.pending_preliminary_values(release_lines(spark, base_dir))
+
+
+# --- analyses over current values ------------------------------------------------------
+
+def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.series_coverage(current(spark, base_dir))
+
+
+def quarter_over_quarter_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.quarter_over_quarter_change(current(spark, base_dir))
+
+
+def year_over_year_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.year_over_year_change(current(spark, base_dir))
+
+
+def rolling_four_quarter_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rolling_four_quarter_mean(current(spark, base_dir))
+
+
+def rebase_index_to_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rebase_index_to_year(current(spark, base_dir))
+
+
+def annual_average_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.annual_average_check(current(spark, base_dir))
+
+
+def pivot_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.pivot_quarters(current(spark, base_dir))
+
+
+def sector_measure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.sector_measure_rollup(current(spark, base_dir),
+                                           registry_current(spark, base_dir))
+
+
+def sector_year_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.sector_year_ranking(sector_measure_rollup(spark, base_dir))
+
+
+def longest_growth_streak(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.longest_growth_streak(current(spark, base_dir))
+
+
+def missing_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.missing_quarters(current(spark, base_dir))
+
+
+def registry_span_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.registry_span_mismatch(registry_current(spark, base_dir),
+                                            current(spark, base_dir))
+
+
+def seasonal_pair_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.seasonal_pair_ratio(registry_current(spark, base_dir),
+                                         current(spark, base_dir))
+
+
+def zscore_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.zscore_outliers(current(spark, base_dir))
+
+
+def top_growth_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_growth_series(current(spark, base_dir))
+
+
+def series_linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.series_linear_trend(current(spark, base_dir))
+
+
+def forecast_annual_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.forecast_annual_value(current(spark, base_dir))
+
+
+# --- registry and lookups ------------------------------------------------------------
+
+def registry_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry_current(spark, base_dir)
+
+
+def registry_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.registry_change_log(landed_registry(spark, base_dir))
+
+
+def unknown_codes_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.unknown_codes_report(landed_registry(spark, base_dir),
+                                         landed_lookups(spark, base_dir))
+
+
+def unregistered_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.unregistered_series(silver_observations(spark, base_dir),
+                                        silver_series(spark, base_dir))
+
+
+def unused_registry_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.unused_registry_series(silver_series(spark, base_dir),
+                                           silver_observations(spark, base_dir))
+
+
+def code_lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.code_lookup_conflicts(landed_lookups(spark, base_dir))
+
+
+def search_series_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.search_series_by_label(silver_series(spark, base_dir))
+
+
+def sector_hierarchy_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.sector_hierarchy_paths(read_raw(spark, base_dir, "code_lookups"))
+
+
+# --- population ------------------------------------------------------------------------
+
+def population_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return latest_population(spark, base_dir)
+
+
+def population_stats_by_nation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return population.population_stats_by_nation(silver_population(spark, base_dir))
+
+
+def population_growth_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return population.population_growth_rate(latest_population(spark, base_dir))
+
+
+def per_capita_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return population.per_capita_values(current(spark, base_dir),
+                                        latest_population(spark, base_dir))
+
+
+def series_population_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return population.series_population_correlation(current(spark, base_dir),
+                                                    latest_population(spark, base_dir))
+
+
+def series_vs_nation_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    return population.series_vs_nation_population(current(spark, base_dir),
+                                                  latest_population(spark, base_dir))
+
+
+# --- line checks and sketches ------------------------------------------------------------
+
+def duplicate_observation_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = silver.clean_observations(landed_observations(spark, base_dir),
+                                      keep=["release_id"])
+    return lines.duplicate_observation_keys(clean)
+
+
+def exact_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.exact_duplicate_lines(read_raw(spark, base_dir, "series_values"))
+
+
+def footnote_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.footnote_frequency(silver_observations(spark, base_dir))
+
+
+def approx_value_quantiles_by_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.approx_value_quantiles_by_measure(current(spark, base_dir),
+                                                   registry_current(spark, base_dir))
+
+
+def approx_distinct_series_per_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.approx_distinct_series_per_release(read_raw(spark, base_dir, "series_values"))
+
+
+def approx_heavy_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lines.approx_heavy_series(read_raw(spark, base_dir, "series_values"))
+
+
+# --- acquisition --------------------------------------------------------------------------
+
+def discover_listing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.discover_listing_files(read_raw(spark, base_dir, "listing_pages"))
+
+
+def extract_anchor_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.extract_anchor_links(read_raw(spark, base_dir, "listing_pages"))
+
+
+def build_download_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.build_download_manifest(extract_anchor_links(spark, base_dir))
+
+
+def land_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.land_responses(read_raw(spark, base_dir, "fetch_responses"))
+
+
+def parse_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.parse_landed_lines(read_raw(spark, base_dir, "fetch_responses"))
+
+
+def acquire_and_land(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.acquire_and_land(read_raw(spark, base_dir, "listing_pages"),
+                                        read_raw(spark, base_dir, "fetch_responses"))
+
+
+def fetch_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.fetch_failure_summary(
+        acquisition.classify_responses(read_raw(spark, base_dir, "fetch_responses")))
+
+
+def listing_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.listing_file_changes(read_raw(spark, base_dir, "listing_pages"))
+
+
+def validate_population_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.validate_population_json(read_raw(spark, base_dir, "population_docs"))
+
+
+def population_json_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return acquisition.population_json_schema_drift(
+        read_raw(spark, base_dir, "population_docs"))
