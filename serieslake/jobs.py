@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as _dt
 
-from serieslake.plans import (acquisition, analytics, bronze, gold, lines, population, registry,
-                              revisions, silver)
-from serieslake.sources.raw import read_raw
+from serieslake.plans import (acquisition, analytics, bronze, gold, lines, population, refresh,
+                              registry, revisions, silver)
+from serieslake.session import run_dir
+from serieslake.sources.raw import RAW_TABLES, read_raw
+from serieslake.sources.sinks import read_published
+from serieslake.streaming import lines as streams
 
 
 # --- shared derivations -------------------------------------------------------
@@ -400,3 +403,68 @@ def validate_population_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def population_json_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return acquisition.population_json_schema_drift(
         read_raw(spark, base_dir, "population_docs"))
+
+
+# --- persisted datasets ------------------------------------------------------------------------
+
+def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = {name: read_raw(spark, base_dir, name)
+           for name in ["series_values", "releases", "series_registry", "code_lookups",
+                        "population_docs"]}
+    return refresh.refresh_all_layers(spark, raw, run_dir(spark, "refresh_all_layers"))
+
+
+def publish_current_values_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = run_dir(spark, "publish_current_values_by_year")
+    refresh.publish_by_year(current(spark, base_dir), path)
+    return refresh.read_by_year(spark, path, revisions.CURRENT_COLUMNS)
+
+
+# --- streaming -----------------------------------------------------------------------------------
+
+def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    schema = read_raw(spark, base_dir, "series_values").schema
+    return streams.line_stream(spark, base_dir, schema, glob="series_values.parquet")
+
+
+def incremental_observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "incremental_observation_ingest")
+    streams.run_incremental_ingest(_line_stream(spark, base_dir),
+                                   read_raw(spark, base_dir, "releases"),
+                                   f"{out}/bronze_observations", f"{out}/_checkpoint")
+    cols = ["line_id", "release_id", "line_no", *bronze.OBSERVATION_TEXT, "_source_file",
+            "_ingest_ts"]
+    return spark.read.parquet(f"{out}/bronze_observations").select(*cols)
+
+
+def stream_daily_landing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "stream_daily_landing_counts")
+    streams.run_daily_landing_counts(_line_stream(spark, base_dir),
+                                     read_raw(spark, base_dir, "releases"),
+                                     f"{out}/counts", f"{out}/_checkpoint")
+    return read_published(spark, f"{out}/counts")
+
+
+def stream_current_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "stream_current_values")
+    streams.run_current_values(_line_stream(spark, base_dir),
+                               read_raw(spark, base_dir, "releases"),
+                               f"{out}/current_values", f"{out}/_checkpoint")
+    return read_published(spark, f"{out}/current_values")
+
+
+def stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "stream_dedup_redeliveries")
+    streams.run_dedup(_line_stream(spark, base_dir), f"{out}/lines", f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/lines").select(*RAW_TABLES["series_values"])
+
+
+def stream_late_line_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = run_dir(spark, "stream_late_line_routing")
+    streams.run_late_routing(_line_stream(spark, base_dir),
+                             read_raw(spark, base_dir, "releases"),
+                             f"{out}/late_lines", f"{out}/bronze_on_time")
+    cols = ["line_id", "release_id", "delay_hours", "is_late"]
+    late = spark.read.parquet(f"{out}/late_lines").select(*cols)
+    on_time = spark.read.parquet(f"{out}/bronze_on_time").select(*cols)
+    return late.unionByName(on_time)
