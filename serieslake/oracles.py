@@ -2,9 +2,28 @@
 
 Each statement reads the raw tables as views named after them and re-derives
 everything from the landed text, so it checks the whole pipeline of its job,
-not just the last step.  The tests compare the Spark jobs with these.
+not only the last step.  The statements live beside their jobs; this module
+only gathers them by job name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from serieslake.plans import gold, revisions, silver
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_observations": silver.CLEAN_OBSERVATIONS_SQL,
+    "describe_series": silver.DESCRIBE_SERIES_SQL,
+    "quarantine_rejected_rows": silver.QUARANTINE_REJECTED_ROWS_SQL,
+    "yearly_quarter_sums": gold.YEARLY_QUARTER_SUMS_SQL,
+    "series_best_year": gold.SERIES_BEST_YEAR_SQL,
+    "best_year_latest_tie": gold.BEST_YEAR_LATEST_TIE_SQL,
+    "best_year_all_ties": gold.BEST_YEAR_ALL_TIES_SQL,
+    "current_values_upsert": revisions.CURRENT_VALUES_UPSERT_SQL,
+    "values_as_of": revisions.VALUES_AS_OF_SQL,
+    "revision_history": revisions.REVISION_HISTORY_SQL,
+    "first_vs_latest_estimate": revisions.FIRST_VS_LATEST_ESTIMATE_SQL,
+    "revision_magnitude_by_series": revisions.REVISION_MAGNITUDE_BY_SERIES_SQL,
+    "release_diff": revisions.RELEASE_DIFF_SQL,
+    "late_release_report": revisions.LATE_RELEASE_REPORT_SQL,
+    "pending_preliminary_values": revisions.PENDING_PRELIMINARY_VALUES_SQL,
+}

@@ -22,6 +22,7 @@ from serieslake.operators.calendar import QUARTERS
 from serieslake.operators.diff import surplus_rows
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.ranking import top_per_group
+from serieslake.plans.silver import CLEAN_LINES_SQL, DESCRIBE_SERIES_SQL
 
 UNKNOWN_SERIES = "Unknown series"
 
@@ -187,3 +188,47 @@ def parity_diff_gold(spark: SparkSession, observations: DataFrame, series: DataF
              .select(F.lit(name).alias("dataset"), "side", "row_json", "surplus"))
         out = d if out is None else out.unionByName(d)
     return out
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+# Exact decimal sums per series and year over the four quarters.
+_QUARTER_SUMS = f"""
+SELECT series_id, year,
+       SUM(CASE WHEN value IS NOT NULL THEN TRY_CAST(value_text AS DECIMAL(38, 15)) END) AS exact_sum,
+       COUNT(*) AS row_count, COUNT(value) AS value_count
+FROM ({CLEAN_LINES_SQL}) c
+WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04')
+GROUP BY series_id, year
+"""
+
+YEARLY_QUARTER_SUMS_SQL = f"""
+SELECT series_id, year, CAST(exact_sum AS DOUBLE) AS summed_value,
+       CAST(row_count AS BIGINT) AS row_count, CAST(value_count AS BIGINT) AS value_count
+FROM ({_QUARTER_SUMS}) s
+"""
+
+SERIES_BEST_YEAR_SQL = f"""
+SELECT b.series_id, coalesce(d.series_label, 'Unknown series') AS series_label,
+       b.year AS best_year, CAST(b.exact_sum AS DOUBLE) AS summed_value
+FROM (SELECT *, row_number() OVER (PARTITION BY series_id
+                                   ORDER BY exact_sum DESC NULLS LAST, year ASC) AS rk
+      FROM ({_QUARTER_SUMS}) s) b
+LEFT JOIN ({DESCRIBE_SERIES_SQL}) d ON d.series_id = b.series_id
+WHERE b.rk = 1
+"""
+
+BEST_YEAR_LATEST_TIE_SQL = f"""
+SELECT series_id, year AS best_year, CAST(exact_sum AS DOUBLE) AS summed_value
+FROM (SELECT *, row_number() OVER (PARTITION BY series_id
+                                   ORDER BY exact_sum DESC NULLS LAST, year DESC) AS rk
+      FROM ({_QUARTER_SUMS}) s) b
+WHERE rk = 1
+"""
+
+BEST_YEAR_ALL_TIES_SQL = f"""
+SELECT series_id, year AS best_year, CAST(exact_sum AS DOUBLE) AS summed_value
+FROM (SELECT *, max(exact_sum) OVER (PARTITION BY series_id) AS top
+      FROM ({_QUARTER_SUMS}) s) b
+WHERE exact_sum = top OR (top IS NULL)
+"""

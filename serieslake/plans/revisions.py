@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.latest import greatest_row, least_row
+from serieslake.plans.silver import CLEAN_LINES_SQL as _CLEAN_LINES_SQL
 
 KEY = ["series_id", "year", "period"]
 CURRENT_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "release_id",
@@ -189,3 +190,113 @@ def late_release_report(releases: DataFrame, series_values: DataFrame,
                      / F.lit(3_600_000_000.0)).alias("delay_hours"),
                     F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
                     "overtaken"))
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+# Per key and release: the value of the release's winning line, with release times.
+RELEASE_VALUES_SQL = f"""
+SELECT series_id, year, period, release_id, published_at, release_landed_at, value,
+       footnote_codes
+FROM (SELECT c.*, r.published_at, r.landed_at AS release_landed_at,
+             row_number() OVER (PARTITION BY c.series_id, c.year, c.period, c.release_id
+                                ORDER BY c.line_no DESC, c.line_id DESC) AS rn
+      FROM ({_CLEAN_LINES_SQL}) c JOIN releases r ON r.release_id = c.release_id) t
+WHERE rn = 1
+"""
+
+
+def _current_sql(release_filter: str = "TRUE") -> str:
+    return f"""
+SELECT series_id, year, period, value, footnote_codes, release_id, published_at,
+       CAST(versions AS INTEGER) AS versions
+FROM (SELECT rv.*, row_number() OVER (PARTITION BY series_id, year, period
+                                      ORDER BY published_at DESC, release_id DESC) AS rn,
+             count(*) OVER (PARTITION BY series_id, year, period) AS versions
+      FROM ({RELEASE_VALUES_SQL}) rv WHERE {release_filter}) t
+WHERE rn = 1
+"""
+
+
+CURRENT_VALUES_UPSERT_SQL = _current_sql()
+
+VALUES_AS_OF_SQL = _current_sql("release_landed_at <= TIMESTAMPTZ '2020-01-01 00:00:00+00'")
+
+# Per key and release in publication order, with the previous holding release's value.
+_HISTORY = f"""
+SELECT *, lag(value) OVER w AS previous_value, row_number() OVER w = 1 AS is_first
+FROM ({RELEASE_VALUES_SQL}) rv
+WINDOW w AS (PARTITION BY series_id, year, period ORDER BY published_at, release_id)
+"""
+
+REVISION_HISTORY_SQL = f"""
+SELECT series_id, year, period, release_id, published_at, previous_value, value,
+       value - previous_value AS change, is_first
+FROM ({_HISTORY}) h
+WHERE is_first OR previous_value IS DISTINCT FROM value
+"""
+
+FIRST_VS_LATEST_ESTIMATE_SQL = f"""
+SELECT series_id, year, period,
+       first(release_id ORDER BY published_at, release_id) AS first_release_id,
+       first(value ORDER BY published_at, release_id) AS first_value,
+       last(release_id ORDER BY published_at, release_id) AS latest_release_id,
+       last(value ORDER BY published_at, release_id) AS latest_value,
+       CAST(count(*) AS INTEGER) AS releases,
+       CAST(count(*) FILTER (WHERE NOT is_first AND previous_value IS DISTINCT FROM value)
+            AS INTEGER) AS revisions,
+       abs(last(value ORDER BY published_at, release_id)
+           - first(value ORDER BY published_at, release_id)) AS abs_revision
+FROM ({_HISTORY}) h
+GROUP BY series_id, year, period
+"""
+
+REVISION_MAGNITUDE_BY_SERIES_SQL = f"""
+SELECT series_id, count(*) AS keys, count(*) FILTER (WHERE revisions > 0) AS revised_keys,
+       CAST(sum(revisions) AS BIGINT) AS total_revisions,
+       avg(abs_revision) AS mean_abs_revision, max(abs_revision) AS max_abs_revision
+FROM ({FIRST_VS_LATEST_ESTIMATE_SQL}) f
+GROUP BY series_id
+"""
+
+RELEASE_DIFF_SQL = f"""
+WITH full_rel AS (
+  SELECT release_id, row_number() OVER (ORDER BY published_at DESC, release_id DESC) AS pos
+  FROM releases WHERE release_kind = 'full'),
+pair AS (
+  SELECT (SELECT release_id FROM full_rel WHERE pos = 2) AS old_release,
+         (SELECT release_id FROM full_rel WHERE pos = 1) AS new_release),
+rv AS ({RELEASE_VALUES_SQL}),
+o AS (SELECT rv.* FROM rv, pair WHERE rv.release_id = pair.old_release),
+n AS (SELECT rv.* FROM rv, pair WHERE rv.release_id = pair.new_release)
+SELECT coalesce(n.series_id, o.series_id) AS series_id, coalesce(n.year, o.year) AS year,
+       coalesce(n.period, o.period) AS period,
+       CASE WHEN o.series_id IS NULL THEN 'added' WHEN n.series_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS status,
+       o.value AS old_value, n.value AS new_value
+FROM o FULL OUTER JOIN n
+  ON o.series_id = n.series_id AND o.year = n.year AND o.period = n.period
+WHERE o.series_id IS NULL OR n.series_id IS NULL OR o.value IS DISTINCT FROM n.value
+"""
+
+LATE_RELEASE_REPORT_SQL = """
+SELECT r.release_id, r.file_name, r.published_at, r.landed_at,
+       (epoch_us(r.landed_at) - epoch_us(r.published_at)) / 3600000000.0 AS delay_hours,
+       CAST(coalesce((SELECT count(*) FROM series_values v WHERE v.release_id = r.release_id), 0)
+            AS BIGINT) AS line_count,
+       CAST((SELECT count(*) FROM releases o
+             WHERE o.release_id <> r.release_id AND o.published_at > r.published_at
+               AND o.landed_at < r.landed_at) AS INTEGER) AS overtaken
+FROM releases r
+WHERE r.landed_at - r.published_at > INTERVAL 7 DAY
+"""
+
+PENDING_PRELIMINARY_VALUES_SQL = f"""
+SELECT c.series_id, c.year, c.period, c.value, c.release_id, c.published_at,
+       CAST((SELECT count(*) FROM ({RELEASE_VALUES_SQL}) rv
+             WHERE rv.series_id = c.series_id AND rv.year = c.year AND rv.period = c.period
+               AND contains(coalesce(rv.footnote_codes, ''), 'P')) AS INTEGER)
+         AS preliminary_releases
+FROM ({CURRENT_VALUES_UPSERT_SQL}) c
+WHERE contains(coalesce(c.footnote_codes, ''), 'P')
+"""

@@ -98,3 +98,70 @@ def quality_rule_report(landed_observations: DataFrame, landed_registry: DataFra
     return (rule_report(typed_observations(landed_observations), observation_rules())
             .unionByName(rule_report(landed_registry, series_rules()))
             .unionByName(rule_report(typed_population(landed_population), population_rules())))
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+# Every landed line typed as in the silver layer, before the drop rules, with
+# its release id, line position and the untyped value text.
+TYPED_LINES_SQL = r"""
+SELECT line_id, release_id, line_no, series_id, period, footnote_codes, value_text,
+       CASE WHEN regexp_full_match(year_text, '[+-]?[0-9]+')
+            THEN TRY_CAST(year_text AS INTEGER) END AS year,
+       CASE WHEN regexp_full_match(value_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(value_text AS DOUBLE) END AS value
+FROM (SELECT line_id, release_id, line_no, trim(series_id, ' ') AS series_id,
+             trim(year, ' ') AS year_text, trim(period, ' ') AS period,
+             trim(value, ' ') AS value_text, NULLIF(trim(footnote_codes, ' '), '') AS footnote_codes
+      FROM series_values) t
+"""
+
+# Typed lines that pass the three drop rules.
+CLEAN_LINES_SQL = f"""
+SELECT * FROM ({TYPED_LINES_SQL}) typed
+WHERE series_id <> '' AND year IS NOT NULL AND period <> ''
+"""
+
+CLEAN_OBSERVATIONS_SQL = f"""
+SELECT series_id, year, period, value, footnote_codes FROM ({CLEAN_LINES_SQL}) c
+"""
+
+QUARANTINE_REJECTED_ROWS_SQL = r"""
+SELECT line_id, release_id, line_no, series_id, year, period, value, footnote_codes, reasons
+FROM (
+  SELECT line_id, release_id, line_no, trim(series_id, ' ') AS series_id, trim(year, ' ') AS year,
+         trim(period, ' ') AS period, trim(value, ' ') AS value,
+         trim(footnote_codes, ' ') AS footnote_codes,
+         list_filter([
+           CASE WHEN coalesce(trim(series_id, ' '), '') = '' THEN 'valid_series_id' END,
+           CASE WHEN NOT coalesce(regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+                                  AND TRY_CAST(trim(year, ' ') AS INTEGER) IS NOT NULL, false)
+                THEN 'valid_year' END,
+           CASE WHEN coalesce(trim(period, ' '), '') = '' THEN 'valid_period' END],
+           lambda x: x IS NOT NULL) AS reasons
+  FROM series_values) t
+WHERE len(reasons) > 0
+"""
+
+# Registry lines with their five codes decoded and the readable label.
+DESCRIBE_SERIES_SQL = r"""
+WITH reg AS (
+  SELECT trim(series_id, ' ') AS series_id, trim(sector_code, ' ') AS sector_code,
+         trim(class_code, ' ') AS class_code, trim(measure_code, ' ') AS measure_code,
+         trim(duration_code, ' ') AS duration_code, trim(seasonal, ' ') AS seasonal,
+         trim(begin_year, ' ') AS begin_year, trim(begin_period, ' ') AS begin_period,
+         trim(end_year, ' ') AS end_year, trim(end_period, ' ') AS end_period
+  FROM series_registry),
+lk AS (SELECT dim, trim(code, ' ') AS code, trim(name, ' ') AS name FROM code_lookups)
+SELECT r.series_id, r.sector_code, a.name AS sector_name, r.class_code, b.name AS class_name,
+       r.measure_code, c.name AS measure_name, r.duration_code, d.name AS duration_name,
+       r.seasonal, e.name AS seasonal_name, r.begin_year, r.begin_period, r.end_year,
+       r.end_period, concat_ws(' — ', a.name, b.name, c.name, d.name, e.name) AS series_label
+FROM reg r
+LEFT JOIN lk a ON a.dim = 'sector' AND a.code = r.sector_code
+LEFT JOIN lk b ON b.dim = 'class' AND b.code = r.class_code
+LEFT JOIN lk c ON c.dim = 'measure' AND c.code = r.measure_code
+LEFT JOIN lk d ON d.dim = 'duration' AND d.code = r.duration_code
+LEFT JOIN lk e ON e.dim = 'seasonal' AND e.code = r.seasonal
+WHERE r.series_id <> ''
+"""
