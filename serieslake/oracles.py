@@ -8,7 +8,7 @@ only gathers them by job name.
 
 from __future__ import annotations
 
-from serieslake.plans import gold, revisions, silver
+from serieslake.plans import acquisition, analytics, gold, lines, registry, revisions, silver
 
 ORACLE_SQL: dict[str, str] = {
     "clean_observations": silver.CLEAN_OBSERVATIONS_SQL,
@@ -26,4 +26,33 @@ ORACLE_SQL: dict[str, str] = {
     "release_diff": revisions.RELEASE_DIFF_SQL,
     "late_release_report": revisions.LATE_RELEASE_REPORT_SQL,
     "pending_preliminary_values": revisions.PENDING_PRELIMINARY_VALUES_SQL,
+    "series_coverage": analytics.SERIES_COVERAGE_SQL,
+    "quarter_over_quarter_change": analytics.QUARTER_OVER_QUARTER_CHANGE_SQL,
+    "year_over_year_change": analytics.YEAR_OVER_YEAR_CHANGE_SQL,
+    "rolling_four_quarter_mean": analytics.ROLLING_FOUR_QUARTER_MEAN_SQL,
+    "rebase_index_to_year": analytics.REBASE_INDEX_TO_YEAR_SQL,
+    "annual_average_check": analytics.ANNUAL_AVERAGE_CHECK_SQL,
+    "pivot_quarters": analytics.PIVOT_QUARTERS_SQL,
+    "sector_measure_rollup": analytics.SECTOR_MEASURE_ROLLUP_SQL,
+    "sector_year_ranking": analytics.SECTOR_YEAR_RANKING_SQL,
+    "longest_growth_streak": analytics.LONGEST_GROWTH_STREAK_SQL,
+    "missing_quarters": analytics.MISSING_QUARTERS_SQL,
+    "registry_span_mismatch": analytics.REGISTRY_SPAN_MISMATCH_SQL,
+    "seasonal_pair_ratio": analytics.SEASONAL_PAIR_RATIO_SQL,
+    "zscore_outliers": analytics.ZSCORE_OUTLIERS_SQL,
+    "top_growth_series": analytics.TOP_GROWTH_SERIES_SQL,
+    "series_linear_trend": analytics.SERIES_LINEAR_TREND_SQL,
+    "registry_current_upsert": registry.REGISTRY_CURRENT_UPSERT_SQL,
+    "registry_change_log": registry.REGISTRY_CHANGE_LOG_SQL,
+    "unknown_codes_report": registry.UNKNOWN_CODES_REPORT_SQL,
+    "code_lookup_conflicts": registry.CODE_LOOKUP_CONFLICTS_SQL,
+    "duplicate_observation_keys": lines.DUPLICATE_OBSERVATION_KEYS_SQL,
+    "exact_duplicate_lines": lines.EXACT_DUPLICATE_LINES_SQL,
+    "footnote_frequency": lines.FOOTNOTE_FREQUENCY_SQL,
+    "discover_listing_files": acquisition.DISCOVER_LISTING_FILES_SQL,
+    "extract_anchor_links": acquisition.EXTRACT_ANCHOR_LINKS_SQL,
+    "build_download_manifest": acquisition.BUILD_DOWNLOAD_MANIFEST_SQL,
+    "land_responses": acquisition.LAND_RESPONSES_SQL,
+    "fetch_failure_summary": acquisition.FETCH_FAILURE_SUMMARY_SQL,
+    "parse_landed_lines": acquisition.PARSE_LANDED_LINES_SQL,
 }

@@ -213,3 +213,77 @@ def population_json_schema_drift(docs: DataFrame) -> DataFrame:
     return per_doc.select("doc_id", F.col("_t.field").alias("field"),
                           F.col("_t.json_type").alias("json_type"),
                           F.col("_t.records").alias("records"))
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+DISCOVER_LISTING_FILES_SQL = r"""
+WITH c AS (
+  SELECT page_id,
+         list_sort(list_distinct(CASE
+           WHEN len(regexp_extract_all(html, 'href="([^/?"][^"]*)"', 1)) > 0
+           THEN regexp_extract_all(html, 'href="([^/?"][^"]*)"', 1)
+           ELSE regexp_extract_all(html, '(?:^|[^\pL\pN_])(pr\.\S*)', 1) END)) AS names
+  FROM listing_pages)
+SELECT page_id, CAST(pos AS INTEGER) AS file_position, file_name
+FROM (SELECT page_id, unnest(names) AS file_name, generate_subscripts(names, 1) AS pos FROM c) t
+"""
+
+EXTRACT_ANCHOR_LINKS_SQL = r"""
+WITH c AS (
+  SELECT page_id, list_filter(regexp_extract_all(html, '(?i)<a href="([^"]+)">', 1),
+                              lambda l: contains(l, '/pr/pr.')) AS links
+  FROM listing_pages)
+SELECT page_id, CAST(pos AS INTEGER) AS link_position, link
+FROM (SELECT page_id, unnest(links) AS link, generate_subscripts(links, 1) AS pos FROM c) t
+"""
+
+BUILD_DOWNLOAD_MANIFEST_SQL = f"""
+SELECT page_id, link_position, link, 'https://stats.example.invalid' || link AS url,
+       string_split(link, '/')[-1] AS file_name
+FROM ({EXTRACT_ANCHOR_LINKS_SQL}) a
+"""
+
+_OUTCOME = """CASE WHEN error IS NOT NULL THEN 'skipped'
+            WHEN status IS NULL OR status <> 200 THEN 'failed' ELSE 'saved' END"""
+
+LAND_RESPONSES_SQL = f"""
+SELECT response_id, page_id, string_split(url, '/')[-1] AS file_name, {_OUTCOME} AS outcome,
+       status,
+       CASE WHEN {_OUTCOME} = 'saved' THEN coalesce(content, ''::BLOB) END AS content,
+       CASE WHEN {_OUTCOME} = 'saved' THEN CAST(octet_length(coalesce(content, ''::BLOB)) AS BIGINT)
+       END AS byte_count
+FROM fetch_responses
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = f"""
+SELECT file_name, count(*) AS attempts,
+       count(*) FILTER (WHERE outcome = 'saved') AS saved,
+       count(*) FILTER (WHERE outcome = 'failed') AS failed,
+       count(*) FILTER (WHERE outcome = 'skipped') AS skipped,
+       coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL AND status <> 200)),
+                []::INTEGER[]) AS failure_statuses,
+       max(fetched_at) FILTER (WHERE outcome = 'saved') AS last_saved_at
+FROM (SELECT string_split(url, '/')[-1] AS file_name, {_OUTCOME} AS outcome, status, fetched_at
+      FROM fetch_responses) t
+GROUP BY file_name
+"""
+
+PARSE_LANDED_LINES_SQL = r"""
+WITH bodies AS (
+  SELECT response_id, string_split_regex(decode(content), '\r?\n') AS lines
+  FROM fetch_responses
+  WHERE status = 200 AND error IS NULL AND content IS NOT NULL
+    AND (suffix(url, '/pr.data.0.Current') OR suffix(url, '/pr.data.1.AllData'))),
+l AS (SELECT response_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+      FROM bodies),
+f AS (SELECT response_id, line_no, string_split(line, chr(9)) AS x FROM l
+      WHERE line_no > 1 AND line <> '')
+SELECT response_id, CAST(line_no AS INTEGER) AS line_no,
+       CASE WHEN x[1] <> '' THEN trim(x[1], ' ') END AS series_id,
+       CASE WHEN x[2] <> '' THEN trim(x[2], ' ') END AS year,
+       CASE WHEN x[3] <> '' THEN trim(x[3], ' ') END AS period,
+       CASE WHEN x[4] <> '' THEN trim(x[4], ' ') END AS value,
+       CASE WHEN x[5] <> '' THEN trim(x[5], ' ') END AS footnote_codes
+FROM f
+"""

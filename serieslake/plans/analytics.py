@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from serieslake.functions.text import percent_change
 from serieslake.operators.calendar import (ANNUAL, PERIODS, QUARTERS, index_to_period,
                                            index_to_year, quarter_index)
+from serieslake.plans.registry import REGISTRY_CURRENT_UPSERT_SQL as _REG_SQL
+from serieslake.plans.revisions import CURRENT_VALUES_UPSERT_SQL as _CUR_SQL
 
 KEY = ["series_id", "year", "period"]
 
@@ -297,3 +299,193 @@ def forecast_annual_value(current: DataFrame, horizon: int = 1, window_years: in
         F.when(use_trend, trend).otherwise(F.col("_last.value")).alias("forecast_value"),
         F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("naive")).alias("method"),
         "n_years")
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+_Q = "('Q01', 'Q02', 'Q03', 'Q04')"
+# Current quarterly keys with their running quarter number.
+_QUARTERLY = f"""
+SELECT *, year * 4 + CAST(substr(period, 2) AS INTEGER) - 1 AS qi
+FROM ({_CUR_SQL}) c WHERE period IN {_Q}
+"""
+_PCT = "CASE WHEN b.value <> 0 THEN 100.0 * (a.value / b.value - 1) END"
+
+SERIES_COVERAGE_SQL = f"""
+SELECT series_id, min(year) AS first_year, max(year) AS last_year,
+       count(*) FILTER (WHERE period IN {_Q}) AS quarter_keys,
+       count(*) FILTER (WHERE period = 'Q05') AS annual_keys,
+       CAST(4 * (max(year) - min(year) + 1) AS BIGINT) AS expected_quarters,
+       CAST(4 * (max(year) - min(year) + 1) - count(*) FILTER (WHERE period IN {_Q}) AS BIGINT)
+         AS missing_quarters,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM ({_CUR_SQL}) c GROUP BY series_id
+"""
+
+QUARTER_OVER_QUARTER_CHANGE_SQL = f"""
+WITH q AS ({_QUARTERLY})
+SELECT a.series_id, a.year, a.period, a.value, b.value AS previous_value, {_PCT} AS pct_change
+FROM q a LEFT JOIN q b ON b.series_id = a.series_id AND b.qi = a.qi - 1
+"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH c AS (SELECT * FROM ({_CUR_SQL}) x WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04', 'Q05'))
+SELECT a.series_id, a.year, a.period, a.value, b.value AS previous_value, {_PCT} AS pct_change
+FROM c a LEFT JOIN c b
+  ON b.series_id = a.series_id AND b.period = a.period AND b.year = a.year - 1
+"""
+
+ROLLING_FOUR_QUARTER_MEAN_SQL = f"""
+WITH q AS ({_QUARTERLY})
+SELECT a.series_id, a.year, a.period, avg(b.value) AS rolling_mean,
+       CAST(count(b.value) AS INTEGER) AS quarters_used
+FROM q a JOIN q b ON b.series_id = a.series_id AND b.qi BETWEEN a.qi - 3 AND a.qi
+GROUP BY a.series_id, a.year, a.period
+"""
+
+REBASE_INDEX_TO_YEAR_SQL = f"""
+WITH q AS ({_QUARTERLY}),
+base AS (SELECT series_id, avg(value) AS base_mean FROM q WHERE year = 2017 GROUP BY series_id)
+SELECT q.series_id, q.year, q.period, q.value, base.base_mean,
+       CASE WHEN base.base_mean <> 0 THEN 100.0 * q.value / base.base_mean END AS rebased_value
+FROM q JOIN base ON base.series_id = q.series_id
+WHERE base.base_mean IS NOT NULL
+"""
+
+ANNUAL_AVERAGE_CHECK_SQL = f"""
+WITH c AS ({_CUR_SQL}),
+qm AS (SELECT series_id, year, CASE WHEN count(value) = 4 THEN avg(value) END AS quarter_mean
+       FROM c WHERE period IN {_Q} GROUP BY series_id, year)
+SELECT a.series_id, a.year, a.value AS annual_value, qm.quarter_mean,
+       a.value - qm.quarter_mean AS difference,
+       abs(a.value - qm.quarter_mean) <= 0.001 AS consistent
+FROM c a LEFT JOIN qm ON qm.series_id = a.series_id AND qm.year = a.year
+WHERE a.period = 'Q05'
+"""
+
+PIVOT_QUARTERS_SQL = f"""
+SELECT series_id, year,
+       max(value) FILTER (WHERE period = 'Q01') AS q1, max(value) FILTER (WHERE period = 'Q02') AS q2,
+       max(value) FILTER (WHERE period = 'Q03') AS q3, max(value) FILTER (WHERE period = 'Q04') AS q4,
+       max(value) FILTER (WHERE period = 'Q05') AS annual
+FROM ({_CUR_SQL}) c WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04', 'Q05')
+GROUP BY series_id, year
+"""
+
+SECTOR_MEASURE_ROLLUP_SQL = f"""
+WITH v AS (
+  SELECT c.series_id, c.year, c.value, r.sector_code, r.measure_code
+  FROM ({_CUR_SQL}) c JOIN ({_REG_SQL}) r ON r.series_id = c.series_id
+  WHERE c.period = 'Q05' AND c.value IS NOT NULL AND r.duration_code = '1')
+SELECT CAST(CASE grouping_id(year, sector_code, measure_code) WHEN 0 THEN 0 WHEN 1 THEN 1
+                 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS grouping_level,
+       sector_code, measure_code, year, avg(value) AS mean_value, count(*) AS key_count
+FROM v GROUP BY ROLLUP (year, sector_code, measure_code)
+"""
+
+SECTOR_YEAR_RANKING_SQL = f"""
+SELECT year, sector_code, mean_value, key_count,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY mean_value DESC) AS INTEGER)
+         AS sector_rank
+FROM ({SECTOR_MEASURE_ROLLUP_SQL}) r
+WHERE grouping_level = 1 AND sector_code IS NOT NULL
+"""
+
+LONGEST_GROWTH_STREAK_SQL = f"""
+WITH q AS ({_QUARTERLY}),
+rises AS (SELECT a.series_id, a.qi FROM q a JOIN q b ON b.series_id = a.series_id
+          AND b.qi = a.qi - 1 WHERE a.value > b.value),
+g AS (SELECT series_id, qi, qi - row_number() OVER (PARTITION BY series_id ORDER BY qi) AS grp
+      FROM rises),
+runs AS (SELECT series_id, count(*) AS len, max(qi) AS endq FROM g GROUP BY series_id, grp),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_id
+                                                     ORDER BY len DESC, endq DESC) AS rn
+                        FROM runs) t WHERE rn = 1)
+SELECT s.series_id, CAST(coalesce(b.len, 0) AS INTEGER) AS streak_quarters,
+       CAST(floor(b.endq / 4) AS INTEGER) AS streak_end_year,
+       CASE WHEN b.endq IS NOT NULL THEN 'Q0' || CAST(b.endq % 4 + 1 AS VARCHAR) END
+         AS streak_end_period
+FROM (SELECT DISTINCT series_id FROM q) s LEFT JOIN best b ON b.series_id = s.series_id
+"""
+
+MISSING_QUARTERS_SQL = f"""
+WITH q AS ({_QUARTERLY}),
+span AS (SELECT series_id, min(year) AS lo, max(year) AS hi FROM q GROUP BY series_id),
+yrs AS (SELECT series_id, unnest(generate_series(lo, hi)) AS year FROM span),
+allq AS (SELECT y.series_id, y.year, p.period FROM yrs y,
+         (VALUES ('Q01'), ('Q02'), ('Q03'), ('Q04')) p(period)),
+miss AS (SELECT a.* FROM allq a LEFT JOIN q ON q.series_id = a.series_id AND q.year = a.year
+         AND q.period = a.period WHERE q.series_id IS NULL)
+SELECT series_id, CAST(year AS INTEGER) AS year, list_sort(list(period)) AS missing,
+       CAST(4 - count(*) AS INTEGER) AS present_count
+FROM miss GROUP BY series_id, year
+"""
+
+REGISTRY_SPAN_MISMATCH_SQL = f"""
+WITH q AS ({_QUARTERLY}),
+obs AS (SELECT series_id, min(qi) AS f, max(qi) AS l FROM q GROUP BY series_id),
+reg AS (SELECT series_id,
+          CASE WHEN regexp_full_match(begin_year, '[+-]?[0-9]+') THEN TRY_CAST(begin_year AS INTEGER) END AS rby,
+          begin_period AS rbp,
+          CASE WHEN regexp_full_match(end_year, '[+-]?[0-9]+') THEN TRY_CAST(end_year AS INTEGER) END AS rey,
+          end_period AS rep
+        FROM ({_REG_SQL}) r),
+j AS (SELECT reg.*, CAST(floor(f / 4) AS INTEGER) AS ofy, 'Q0' || CAST(f % 4 + 1 AS VARCHAR) AS ofp,
+             CAST(floor(l / 4) AS INTEGER) AS oly, 'Q0' || CAST(l % 4 + 1 AS VARCHAR) AS olp
+      FROM reg JOIN obs ON obs.series_id = reg.series_id)
+SELECT series_id, rby AS registered_begin_year, rbp AS registered_begin_period,
+       ofy AS observed_first_year, ofp AS observed_first_period,
+       rey AS registered_end_year, rep AS registered_end_period,
+       oly AS observed_last_year, olp AS observed_last_period,
+       NOT coalesce(rby = ofy AND rbp = ofp, false) AS begin_differs,
+       NOT coalesce(rey = oly AND rep = olp, false) AS end_differs
+FROM j
+WHERE NOT coalesce(rby = ofy AND rbp = ofp, false) OR NOT coalesce(rey = oly AND rep = olp, false)
+"""
+
+SEASONAL_PAIR_RATIO_SQL = f"""
+WITH reg AS (SELECT * FROM ({_REG_SQL}) r WHERE sector_code IS NOT NULL AND class_code IS NOT NULL
+             AND measure_code IS NOT NULL AND duration_code IS NOT NULL),
+pairs AS (SELECT a.series_id AS adj, u.series_id AS unadj FROM reg a JOIN reg u
+          ON a.sector_code = u.sector_code AND a.class_code = u.class_code
+          AND a.measure_code = u.measure_code AND a.duration_code = u.duration_code
+          WHERE a.seasonal = 'S' AND u.seasonal = 'U'),
+q AS ({_QUARTERLY})
+SELECT p.adj AS adjusted_series_id, p.unadj AS unadjusted_series_id, a.year, a.period,
+       a.value AS adjusted_value, u.value AS unadjusted_value, u.value / a.value AS ratio
+FROM pairs p JOIN q a ON a.series_id = p.adj
+JOIN q u ON u.series_id = p.unadj AND u.year = a.year AND u.period = a.period
+WHERE a.value IS NOT NULL AND u.value IS NOT NULL AND a.value <> 0
+"""
+
+ZSCORE_OUTLIERS_SQL = f"""
+WITH q AS (SELECT * FROM ({_QUARTERLY}) x WHERE value IS NOT NULL),
+s AS (SELECT series_id, avg(value) AS m, stddev_samp(value) AS sd, count(*) AS n
+      FROM q GROUP BY series_id)
+SELECT q.series_id, q.year, q.period, q.value, s.m AS series_mean, s.sd AS series_stddev,
+       (q.value - s.m) / s.sd AS z
+FROM q JOIN s ON s.series_id = q.series_id
+WHERE s.n >= 3 AND s.sd > 0 AND abs(q.value - s.m) > 3 * s.sd
+"""
+
+TOP_GROWTH_SERIES_SQL = f"""
+WITH a AS (SELECT * FROM ({_CUR_SQL}) c WHERE period = 'Q05'),
+g AS (SELECT f.series_id, f.value AS from_value, t.value AS to_value,
+             100.0 * (t.value / f.value - 1) AS growth_pct
+      FROM a f JOIN a t ON t.series_id = f.series_id
+      WHERE f.year = 2015 AND t.year = 2025 AND f.value IS NOT NULL AND t.value IS NOT NULL
+        AND f.value > 0)
+SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC, series_id ASC) AS INTEGER) AS rank,
+       series_id, from_value, to_value, growth_pct
+FROM g ORDER BY growth_pct DESC, series_id ASC LIMIT 20
+"""
+
+SERIES_LINEAR_TREND_SQL = f"""
+SELECT series_id, count(*) AS n_years,
+       CASE WHEN count(*) >= 2 THEN regr_slope(value, year) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(value, year) END AS intercept,
+       CASE WHEN count(*) >= 3 AND min(value) <> max(value) THEN power(corr(value, year), 2) END
+         AS r_squared
+FROM ({_CUR_SQL}) c WHERE period = 'Q05' AND value IS NOT NULL
+GROUP BY series_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.text import trim_spaces
 from serieslake.operators.calendar import PERIODS
+from serieslake.plans.silver import CLEAN_LINES_SQL
 
 KEY = ["series_id", "year", "period"]
 CONTENT = ["release_id", "series_id", "year", "period", "value", "footnote_codes"]
@@ -88,3 +89,35 @@ def approx_heavy_series(series_values: DataFrame, min_share: float = 0.01) -> Da
     return (per.filter(share >= F.lit(min_share))
             .select("series_id", F.col("_n").cast("double").alias("approx_lines"),
                     share.alias("share")))
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+DUPLICATE_OBSERVATION_KEYS_SQL = f"""
+SELECT release_id, series_id, year, period, count(*) AS line_count,
+       count(DISTINCT value) AS distinct_values,
+       count(DISTINCT value) > 1 OR (count(value) < count(*) AND count(DISTINCT value) > 0)
+         AS conflicting
+FROM ({CLEAN_LINES_SQL}) c
+GROUP BY release_id, series_id, year, period
+HAVING count(*) > 1
+"""
+
+EXACT_DUPLICATE_LINES_SQL = """
+SELECT release_id, series_id, year, period, value, footnote_codes, count(*) AS copies,
+       count(DISTINCT line_id) AS distinct_line_ids, min(line_id) AS first_line_id
+FROM series_values
+GROUP BY release_id, series_id, year, period, value, footnote_codes
+HAVING count(*) > 1
+"""
+
+FOOTNOTE_FREQUENCY_SQL = f"""
+WITH per_line AS (
+  SELECT series_id,
+         list_distinct(list_filter(string_split(footnote_codes, ''),
+                                   lambda ch: ch NOT IN (' ', ',', ''))) AS codes
+  FROM ({CLEAN_LINES_SQL}) c WHERE footnote_codes IS NOT NULL)
+SELECT code, count(*) AS line_count, count(DISTINCT series_id) AS series_count
+FROM (SELECT series_id, unnest(codes) AS code FROM per_line) t
+GROUP BY code
+"""

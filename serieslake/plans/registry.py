@@ -148,3 +148,73 @@ def sector_hierarchy_paths(code_lookups: DataFrame, dim: str = "sector") -> Data
     return walk.select("code", "sort_sequence", "name", F.col("depth").cast("int").alias("depth"),
                        F.array_join("_path", "/").alias("path"),
                        F.element_at("_path", 1).alias("root_code"))
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+# Registry lines with a series id, trimmed.
+REGISTERED_LINES_SQL = """
+SELECT * FROM (
+  SELECT trim(series_id, ' ') AS series_id, trim(sector_code, ' ') AS sector_code,
+         trim(class_code, ' ') AS class_code, trim(measure_code, ' ') AS measure_code,
+         trim(duration_code, ' ') AS duration_code, trim(seasonal, ' ') AS seasonal,
+         trim(base_year, ' ') AS base_year, trim(footnote_codes, ' ') AS footnote_codes,
+         trim(begin_year, ' ') AS begin_year, trim(begin_period, ' ') AS begin_period,
+         trim(end_year, ' ') AS end_year, trim(end_period, ' ') AS end_period, landed_at
+  FROM series_registry) t
+WHERE series_id <> ''
+"""
+
+_ENTRY_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in ENTRY_COLUMNS)
+_ENTRY_LIST = ", ".join(ENTRY_COLUMNS)
+
+REGISTRY_CURRENT_UPSERT_SQL = f"""
+SELECT series_id, {_ENTRY_LIST}, landed_at, CAST(registrations AS INTEGER) AS registrations
+FROM (SELECT r.*, row_number() OVER (PARTITION BY series_id
+                                     ORDER BY landed_at DESC, {_ENTRY_DESC}) AS rn,
+             count(*) OVER (PARTITION BY series_id) AS registrations
+      FROM ({REGISTERED_LINES_SQL}) r) t
+WHERE rn = 1
+"""
+
+_CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in ENTRY_COLUMNS)
+_LAGS = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in ENTRY_COLUMNS)
+
+REGISTRY_CHANGE_LOG_SQL = f"""
+WITH per_time AS (
+  SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY series_id, landed_at
+                                                ORDER BY {_ENTRY_DESC}) AS rn
+                 FROM ({REGISTERED_LINES_SQL}) r) t WHERE rn = 1),
+h AS (
+  SELECT series_id, landed_at, is_first,
+         list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS diff
+  FROM (SELECT *, {_LAGS}, row_number() OVER w = 1 AS is_first FROM per_time
+        WINDOW w AS (PARTITION BY series_id ORDER BY landed_at)) x)
+SELECT series_id, landed_at, CASE WHEN is_first THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN is_first THEN []::VARCHAR[] ELSE diff END AS changed_columns
+FROM h
+WHERE is_first OR len(diff) > 0
+"""
+
+UNKNOWN_CODES_REPORT_SQL = f"""
+WITH r AS ({REGISTERED_LINES_SQL}),
+used AS (
+  SELECT series_id, 'sector' AS dim, sector_code AS code FROM r
+  UNION ALL SELECT series_id, 'class', class_code FROM r
+  UNION ALL SELECT series_id, 'measure', measure_code FROM r
+  UNION ALL SELECT series_id, 'duration', duration_code FROM r
+  UNION ALL SELECT series_id, 'seasonal', seasonal FROM r),
+lk AS (SELECT DISTINCT dim, trim(code, ' ') AS code FROM code_lookups)
+SELECT dim, code, count(*) AS row_count, count(DISTINCT series_id) AS series_count
+FROM used u
+WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.dim = u.dim AND lk.code = u.code)
+GROUP BY dim, code
+"""
+
+CODE_LOOKUP_CONFLICTS_SQL = """
+SELECT dim, code, count(*) AS lines, count(DISTINCT name) AS distinct_names,
+       bool_or(name IS NULL) AS has_null_name, count(DISTINCT name) > 1 AS conflicting
+FROM (SELECT dim, trim(code, ' ') AS code, trim(name, ' ') AS name FROM code_lookups) t
+GROUP BY dim, code
+HAVING count(*) > 1
+"""
