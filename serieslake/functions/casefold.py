@@ -7,10 +7,16 @@ characters such as 'ß' to 'ss'.  The pandas UDF applies Python's
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with its UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @F.pandas_udf("string")
 def _casefold(values: pd.Series) -> pd.Series:

@@ -10,13 +10,18 @@ only small flags; the records themselves are parsed by Spark's ``from_json``.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+# Ship this module's code with its UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GATE_TYPE = StructType([
     StructField("is_valid", BooleanType(), False),
     StructField("is_object", BooleanType(), False),
