@@ -46,6 +46,8 @@ ORACLE_SQL: dict[str, str] = {
     "registry_change_log": registry.REGISTRY_CHANGE_LOG_SQL,
     "unknown_codes_report": registry.UNKNOWN_CODES_REPORT_SQL,
     "code_lookup_conflicts": registry.CODE_LOOKUP_CONFLICTS_SQL,
+    "unregistered_series": registry.UNREGISTERED_SERIES_SQL,
+    "unused_registry_series": registry.UNUSED_REGISTRY_SERIES_SQL,
     "duplicate_observation_keys": lines.DUPLICATE_OBSERVATION_KEYS_SQL,
     "exact_duplicate_lines": lines.EXACT_DUPLICATE_LINES_SQL,
     "footnote_frequency": lines.FOOTNOTE_FREQUENCY_SQL,

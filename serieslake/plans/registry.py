@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.latest import greatest_row
+from serieslake.plans.silver import CLEAN_OBSERVATIONS_SQL, DESCRIBE_SERIES_SQL
 
 # The eleven registry text columns after series_id, in file order.
 ENTRY_COLUMNS = ["sector_code", "class_code", "measure_code", "duration_code", "seasonal",
@@ -218,3 +219,17 @@ FROM (SELECT dim, trim(code, ' ') AS code, trim(name, ' ') AS name FROM code_loo
 GROUP BY dim, code
 HAVING count(*) > 1
 """
+
+UNREGISTERED_SERIES_SQL = f"""
+SELECT series_id, count(*) AS observation_rows, min(year) AS first_year, max(year) AS last_year
+FROM ({CLEAN_OBSERVATIONS_SQL}) o
+WHERE series_id NOT IN (SELECT series_id FROM ({DESCRIBE_SERIES_SQL}) d)
+GROUP BY series_id
+"""
+
+UNUSED_REGISTRY_SERIES_SQL = f"""
+SELECT series_id, count(*) AS registry_rows
+FROM ({DESCRIBE_SERIES_SQL}) d
+WHERE series_id NOT IN (SELECT series_id FROM ({CLEAN_OBSERVATIONS_SQL}) o)
+GROUP BY series_id
+"""
