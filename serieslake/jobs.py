@@ -40,8 +40,13 @@ def landed_population(spark: SparkSession, base_dir: str) -> DataFrame:
     return bronze.land_population(read_raw(spark, base_dir, "population_docs"))
 
 
+def trimmed_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines trimmed as in bronze, without lineage columns."""
+    return bronze.trim_observations(read_raw(spark, base_dir, "series_values"))
+
+
 def silver_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.clean_observations(landed_observations(spark, base_dir))
+    return silver.clean_observations(trimmed_observations(spark, base_dir))
 
 
 def silver_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def silver_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def release_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean typed lines with their release id, line position and release times."""
-    clean = silver.clean_observations(landed_observations(spark, base_dir),
+    clean = silver.clean_observations(trimmed_observations(spark, base_dir),
                                       keep=["release_id", "line_no", "line_id"])
     return revisions.observations_with_release(clean, read_raw(spark, base_dir, "releases"))
 
@@ -111,11 +116,11 @@ def clean_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.quarantine_rejected_rows(landed_observations(spark, base_dir))
+    return silver.quarantine_rejected_rows(trimmed_observations(spark, base_dir))
 
 
 def quality_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.quality_rule_report(landed_observations(spark, base_dir),
+    return silver.quality_rule_report(trimmed_observations(spark, base_dir),
                                       landed_registry(spark, base_dir),
                                       landed_population(spark, base_dir))
 
@@ -334,7 +339,7 @@ def series_vs_nation_population(spark: SparkSession, base_dir: str) -> DataFrame
 # --- line checks and sketches ------------------------------------------------------------
 
 def duplicate_observation_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = silver.clean_observations(landed_observations(spark, base_dir),
+    clean = silver.clean_observations(trimmed_observations(spark, base_dir),
                                       keep=["release_id"])
     return lines.duplicate_observation_keys(clean)
 

@@ -40,6 +40,15 @@ def land_observations(series_values: DataFrame, releases: DataFrame,
                     "_source_file", ingest_time(ingest_ts).alias("_ingest_ts")))
 
 
+def trim_observations(series_values: DataFrame) -> DataFrame:
+    """Landed lines with trimmed text but no lineage, for jobs that go straight to silver.
+
+    Skips the release lookup that only supplies ``_source_file``.
+    """
+    return series_values.select("line_id", "release_id", "line_no",
+                                *[trim_spaces(c).alias(c) for c in OBSERVATION_TEXT])
+
+
 def land_registry(series_registry: DataFrame, ingest_ts: _dt.datetime | None = None,
                   source_file: str = "pr.series") -> DataFrame:
     """Every registry line, the twelve text columns trimmed, with lineage."""
