@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as _dt
 
-from serieslake.plans import (acquisition, analytics, bronze, gold, lines, population, refresh,
-                              registry, revisions, silver)
+from serieslake.plans import (acquisition, analytics, bronze, files, gold, lines, population,
+                              refresh, registry, revisions, silver)
 from serieslake.session import run_dir
 from serieslake.sources.raw import RAW_TABLES, read_raw
 from serieslake.sources.sinks import read_published
@@ -473,3 +473,27 @@ def stream_late_line_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     late = spark.read.parquet(f"{out}/late_lines").select(*cols)
     on_time = spark.read.parquet(f"{out}/bronze_on_time").select(*cols)
     return late.unionByName(on_time)
+
+
+# --- ingest from landed files ---------------------------------------------------------------------
+
+def _landed_download_dir(spark: SparkSession, base_dir: str) -> str:
+    """Land the latest saved body per file name and return the landing folder."""
+    landing = f"{run_dir(spark, 'landed_downloads')}/files"
+    classified = acquisition.classify_responses(read_raw(spark, base_dir, "fetch_responses"))
+    files.write_landed_files(acquisition.landed_files(classified), landing)
+    return landing
+
+
+def land_fetched_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.ingest_observation_files(spark, _landed_download_dir(spark, base_dir))
+
+
+def land_fetched_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return files.ingest_lookup_files(spark, _landed_download_dir(spark, base_dir))
+
+
+def land_population_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing = f"{run_dir(spark, 'landed_population')}/documents"
+    files.write_valid_documents(read_raw(spark, base_dir, "population_docs"), landing)
+    return files.ingest_population_files(spark, landing)
