@@ -22,22 +22,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.plans import bronze, gold, silver
-from serieslake.sources.sinks import publish, read_published
-
-# Datasets in the order they are written.
-DATASETS = ["bronze_observations", "bronze_registry", "bronze_lookups", "bronze_population",
-            "silver_observations", "silver_series", "silver_population",
-            "gold_population_stats", "gold_series_best_year", "gold_series_vs_population"]
+from serieslake.sources.sinks import publish, publish_table, read_published
+
+# Datasets in the order they are written, with their table comments.
+COMMENTS = {
+    "bronze_observations": "Landed observation lines: trimmed text, release file and ingest time.",
+    "bronze_registry": "Landed series registry lines: trimmed text with lineage.",
+    "bronze_lookups": "The five code lookups as (dim, code, name), bound by position.",
+    "bronze_population": "One row per record of every valid population document.",
+    "silver_observations": "Typed observations passing the drop rules; NULL values kept.",
+    "silver_series": "Registered series with decoded codes and a readable label.",
+    "silver_population": "Population records with a year and a positive population.",
+    "gold_population_stats": "Mean, sample deviation and count of a nation's population.",
+    "gold_series_best_year": "Per series, the year with the largest sum of quarterly values.",
+    "gold_series_vs_population": "One series' value per year beside that year's population.",
+}
+DATASETS = list(COMMENTS)
 
 
 def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
-                       ingest_ts: _dt.datetime | None = None) -> DataFrame:
-    """Write all ten datasets under ``out_dir``; return (dataset, row_count) per dataset."""
+                       ingest_ts: _dt.datetime | None = None,
+                       database: str | None = None) -> DataFrame:
+    """Write all ten datasets under ``out_dir``; return (dataset, row_count) per dataset.
+
+    With ``database``, each dataset is also registered as a commented catalog
+    table ``<database>.<dataset>`` reading its current version.
+    """
     ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{name}"
-        publish(df, path)
+        if database:
+            publish_table(df, path, f"{database}.{name}", COMMENTS[name])
+        else:
+            publish(df, path)
         return read_published(spark, path)
 
     b_obs = write("bronze_observations",

@@ -64,3 +64,19 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no published version under {path}")
     return spark.read.parquet(f"{path}/{current}")
+
+
+def register_table(spark: SparkSession, name: str, path: str, comment: str) -> None:
+    """Point catalog table ``name`` at the Parquet folder ``path``, with a comment.
+
+    The table is external: re-registering replaces only catalog metadata, never data.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", description=comment)
+
+
+def publish_table(df: DataFrame, path: str, name: str, comment: str) -> str:
+    """Publish ``df`` as a new version at ``path`` and make catalog table ``name`` read it."""
+    version = publish(df, path)
+    register_table(df.sparkSession, name, version, comment)
+    return version

@@ -200,3 +200,20 @@ def test_forecast_recovers_a_linear_trend_and_beats_naive(spark):
     assert max(err_model) < 1e-6 < np.mean(err_naive)
     one = forecast_annual_value(df.filter("series_id = 'ONE'")).collect()[0]
     assert one["method"] == "naive" and one["forecast_value"] == 5.0
+
+
+def test_refresh_registers_commented_tables(spark, root):
+    base = f"{root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="serieslake-test-")
+    db = "serieslake_refresh_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{out}/db'")
+    raw = {n: read_raw(spark, base, n) for n in ["series_values", "releases", "series_registry",
+                                                  "code_lookups", "population_docs"]}
+    counts = {r[0]: r[1] for r in
+              refresh.refresh_all_layers(spark, raw, f"{out}/data", database=db).collect()}
+    tables = {t.name: t for t in spark.catalog.listTables(db)}
+    assert set(tables) == set(refresh.DATASETS)
+    assert tables["silver_series"].description == refresh.COMMENTS["silver_series"]
+    assert spark.table(f"{db}.gold_series_best_year").count() == counts["gold_series_best_year"]
+    refresh.refresh_all_layers(spark, raw, f"{out}/data", database=db)
+    assert spark.table(f"{db}.bronze_observations").count() == counts["bronze_observations"]
