@@ -141,6 +141,20 @@ def series_vs_population(spark: SparkSession, base_dir: str) -> DataFrame:
                                      silver_population(spark, base_dir))
 
 
+def population_range_stats_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gold.population_range_stats_sql(spark, silver_population(spark, base_dir))
+
+
+def series_best_year_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gold.series_best_year_sql(spark, silver_observations(spark, base_dir),
+                                     silver_series(spark, base_dir))
+
+
+def series_vs_population_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gold.series_vs_population_sql(spark, silver_observations(spark, base_dir),
+                                         silver_population(spark, base_dir))
+
+
 def parity_diff_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.parity_diff_gold(spark, silver_observations(spark, base_dir),
                                  silver_series(spark, base_dir),

@@ -16,6 +16,7 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_rejected_rows": silver.QUARANTINE_REJECTED_ROWS_SQL,
     "yearly_quarter_sums": gold.YEARLY_QUARTER_SUMS_SQL,
     "series_best_year": gold.SERIES_BEST_YEAR_SQL,
+    "series_best_year_sql": gold.SERIES_BEST_YEAR_SQL,
     "best_year_latest_tie": gold.BEST_YEAR_LATEST_TIE_SQL,
     "best_year_all_ties": gold.BEST_YEAR_ALL_TIES_SQL,
     "current_values_upsert": revisions.CURRENT_VALUES_UPSERT_SQL,
