@@ -131,6 +131,8 @@ def publish_by_year(df: DataFrame, path: str, part_col: str = "year") -> list[in
             fs.mkdirs(archive)
             fs.rename(target, Path(f"{path}/_archive/{run}/{part_col}={year}"))
         fs.rename(Path(f"{staging}/{part_col}={year}"), target)
+    # The staging folder was made by this run and is now empty of data.
+    fs.delete(Path(staging), True)
     publish(fresh, f"{path}/_fingerprints")
     return changed
 

@@ -217,3 +217,19 @@ def test_refresh_registers_commented_tables(spark, root):
     assert spark.table(f"{db}.gold_series_best_year").count() == counts["gold_series_best_year"]
     refresh.refresh_all_layers(spark, raw, f"{out}/data", database=db)
     assert spark.table(f"{db}.bronze_observations").count() == counts["bronze_observations"]
+
+
+def test_stream_merge_ignores_late_arrivals_of_older_releases(spark, root):
+    """Newer releases land first; older ones arrive in a later run and must not win."""
+    base = f"{root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="serieslake-test-")
+    lines = read_raw(spark, base, "series_values")
+    releases = read_raw(spark, base, "releases")
+    newest = [r[0] for r in releases.orderBy(F.col("published_at").desc()).limit(3).collect()]
+    lines.filter(F.col("release_id").isin(newest)).write.parquet(f"{work}/landing/a")
+    stream = streams.line_stream(spark, f"{work}/landing/*", lines.schema)
+    streams.run_current_values(stream, releases, f"{work}/current", f"{work}/ck")
+    lines.filter(~F.col("release_id").isin(newest)).write.parquet(f"{work}/landing/b")
+    streams.run_current_values(stream, releases, f"{work}/current", f"{work}/ck")
+    from serieslake.sources.sinks import read_published
+    _same(read_published(spark, f"{work}/current"), jobs.current_values_upsert(spark, base))
