@@ -50,18 +50,19 @@ def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     """
     ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
 
-    def write(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         path = f"{out_dir}/{name}"
         if database:
-            publish_table(df, path, f"{database}.{name}", COMMENTS[name])
+            publish_table(df, path, f"{database}.{name}", COMMENTS[name], partition_by)
         else:
-            publish(df, path)
+            publish(df, path, partition_by)
         return read_published(spark, path)
 
     b_obs = write("bronze_observations",
                   bronze.land_observations(raw["series_values"], raw["releases"], ts))
     b_reg = write("bronze_registry", bronze.land_registry(raw["series_registry"], ts))
-    b_lkp = write("bronze_lookups", bronze.land_code_lookups(raw["code_lookups"], ts))
+    # One folder (table) per lookup dimension, readable together as the stacked lookups.
+    b_lkp = write("bronze_lookups", bronze.land_code_lookups(raw["code_lookups"], ts), ["dim"])
     b_pop = write("bronze_population", bronze.land_population(raw["population_docs"], ts))
     s_obs = write("silver_observations", silver.clean_observations(b_obs))
     s_ser = write("silver_series", silver.describe_series(b_reg, b_lkp))
@@ -98,6 +99,15 @@ def year_fingerprints(df: DataFrame, part_col: str = "year") -> DataFrame:
 def publish_by_year(df: DataFrame, path: str, part_col: str = "year") -> list[int]:
     """Bring the partitioned folder at ``path`` in line with ``df``; return years rewritten."""
     spark = df.sparkSession
+    # The rows feed both the fingerprints and the rewrite; keep them for both.
+    df = df.persist()
+    try:
+        return _publish_by_year(spark, df, path, part_col)
+    finally:
+        df.unpersist()
+
+
+def _publish_by_year(spark: SparkSession, df: DataFrame, path: str, part_col: str) -> list[int]:
     fresh = year_fingerprints(df, part_col)
     try:
         old = read_published(spark, f"{path}/_fingerprints")

@@ -70,13 +70,21 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str) -> N
     """Point catalog table ``name`` at the Parquet folder ``path``, with a comment.
 
     The table is external: re-registering replaces only catalog metadata, never data.
+    Partition folders are discovered from the data.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet", description=comment)
+    if _is_partitioned(spark, name):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
-def publish_table(df: DataFrame, path: str, name: str, comment: str) -> str:
+def publish_table(df: DataFrame, path: str, name: str, comment: str,
+                  partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as a new version at ``path`` and make catalog table ``name`` read it."""
-    version = publish(df, path)
+    version = publish(df, path, partition_by)
     register_table(df.sparkSession, name, version, comment)
     return version
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(name))

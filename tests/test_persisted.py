@@ -215,6 +215,8 @@ def test_refresh_registers_commented_tables(spark, root):
     assert set(tables) == set(refresh.DATASETS)
     assert tables["silver_series"].description == refresh.COMMENTS["silver_series"]
     assert spark.table(f"{db}.gold_series_best_year").count() == counts["gold_series_best_year"]
+    assert spark.table(f"{db}.bronze_lookups").count() == counts["bronze_lookups"]
+    assert spark.table(f"{db}.bronze_lookups").select("dim").distinct().count() == 5
     refresh.refresh_all_layers(spark, raw, f"{out}/data", database=db)
     assert spark.table(f"{db}.bronze_observations").count() == counts["bronze_observations"]
 
