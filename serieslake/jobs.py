@@ -393,8 +393,18 @@ def build_download_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return acquisition.build_download_manifest(extract_anchor_links(spark, base_dir))
 
 
+def _land_saved_bytes(spark: SparkSession, responses: DataFrame) -> str:
+    """Land the latest saved body per file name and return the landing folder."""
+    landing = f"{run_dir(spark, 'landed_bytes')}/files"
+    classified = acquisition.classify_responses(responses)
+    acquisition.write_landed_bytes(acquisition.landed_files(classified), landing)
+    return landing
+
+
 def land_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return acquisition.land_responses(read_raw(spark, base_dir, "fetch_responses"))
+    responses = read_raw(spark, base_dir, "fetch_responses")
+    _land_saved_bytes(spark, responses)
+    return acquisition.land_responses(responses)
 
 
 def parse_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,8 +412,9 @@ def parse_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def acquire_and_land(spark: SparkSession, base_dir: str) -> DataFrame:
-    return acquisition.acquire_and_land(read_raw(spark, base_dir, "listing_pages"),
-                                        read_raw(spark, base_dir, "fetch_responses"))
+    responses = read_raw(spark, base_dir, "fetch_responses")
+    _land_saved_bytes(spark, responses)
+    return acquisition.acquire_and_land(read_raw(spark, base_dir, "listing_pages"), responses)
 
 
 def fetch_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,7 +427,9 @@ def listing_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_population_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return acquisition.validate_population_json(read_raw(spark, base_dir, "population_docs"))
+    docs = read_raw(spark, base_dir, "population_docs")
+    files.write_valid_documents(docs, f"{run_dir(spark, 'landed_population')}/documents")
+    return acquisition.validate_population_json(docs)
 
 
 def population_json_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,6 +84,16 @@ def landed_files(classified: DataFrame) -> DataFrame:
                       F.col("_w.content").alias("content"))
 
 
+def write_landed_bytes(files: DataFrame, landing_dir: str) -> None:
+    """Land each file's exact bytes under ``file_name=<name>/`` (one row per name).
+
+    ``files`` is the output of ``landed_files``; the latest saved body wins.
+    """
+    (files.select("file_name", "response_id", "fetched_at", "byte_count", "content")
+     .repartition("file_name")
+     .write.mode("overwrite").partitionBy("file_name").parquet(landing_dir))
+
+
 def parse_landed_lines(responses: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Observation rows from fetched tab-delimited data file bodies.
 

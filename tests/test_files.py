@@ -57,3 +57,22 @@ def test_population_files_equal_in_table_landing(spark, root, scale):
     assert not a and not b, (a[:3], b[:3])
     docs = pq.read_table(f"{base}/population_docs.parquet").num_rows
     assert got.select("doc_id").distinct().count() < docs
+
+
+def test_landed_bytes_are_exact_and_latest(spark, root):
+    import tempfile
+    base = f"{root}/sf0.01"
+    responses = read_raw(spark, base, "fetch_responses")
+    landing = tempfile.mkdtemp(prefix="serieslake-test-") + "/files"
+    acquisition.write_landed_bytes(_winners(spark, base), landing)
+    got = {r["file_name"]: (r["response_id"], bytes(r["content"]))
+           for r in spark.read.parquet(landing).collect()}
+    rows = pq.read_table(f"{base}/fetch_responses.parquet").to_pylist()
+    saved = [r for r in rows if r["error"] is None and r["status"] == 200]
+    exp = {}
+    for r in saved:
+        name = r["url"].rsplit("/", 1)[-1]
+        if name not in exp or (r["fetched_at"], r["response_id"]) > exp[name][0]:
+            exp[name] = ((r["fetched_at"], r["response_id"]), r["response_id"], r["content"] or b"")
+    assert got == {n: (rid, c) for n, (_, rid, c) in exp.items()}
+    assert responses.count() > len(got)
