@@ -68,7 +68,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def land_responses(responses: DataFrame) -> DataFrame:
-    """Classified attempts with the saved bytes (the contract columns)."""
+    """Classified attempts with the saved bytes, as published."""
     return classify_responses(responses).drop("fetched_at", "url")
 
 
