@@ -44,18 +44,18 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for persisted intermediates.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset is a
-    fresh local folder made and registered as the checkpoint directory.
+    Reads ``spark.checkpoint.dir`` from the session (or a checkpoint folder set
+    on the context).  Only when neither exists is a fresh local folder made and
+    registered as the checkpoint directory, as in tests on one machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or sc.getConf().get("spark.checkpoint.dir", None)
+                  or sc.getCheckpointDir())
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="serieslake-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
