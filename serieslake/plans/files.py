@@ -101,17 +101,20 @@ def underscore_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({c: c.replace(" ", "_") for c in df.columns if " " in c})
 
 
-def explode_records(df: DataFrame, field: str = "data") -> DataFrame:
-    """One row per element of the ``field`` array, one column per struct field."""
-    return df.select(*[c for c in df.columns if c != field and c == "doc_id"],
-                     F.inline(F.col(field)))
+def explode_records(df: DataFrame, field: str = "data", keep: list[str] | None = None
+                    ) -> DataFrame:
+    """One row per element of the ``field`` array, one column per struct field.
+
+    Other columns are dropped unless listed in ``keep``.
+    """
+    return df.select(*(keep or []), F.inline(F.col(field)))
 
 
 def ingest_population_files(spark: SparkSession, landing_dir: str,
                             ingest_ts: _dt.datetime | None = None) -> DataFrame:
     """Records of the landed population documents, read as multi-line JSON."""
     docs = read_json_document(spark, landing_dir, POPULATION_DOCUMENT)
-    records = underscore_names(explode_records(docs.select("doc_id", "data")))
+    records = underscore_names(explode_records(docs, "data", keep=["doc_id"]))
     return records.select("doc_id", "Nation", "Nation_ID", "Population", "Year", "Nation_Slug",
                           F.lit("population.json").alias("_source_file"),
                           ingest_time(ingest_ts).alias("_ingest_ts"))
