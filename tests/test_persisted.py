@@ -235,3 +235,28 @@ def test_stream_merge_ignores_late_arrivals_of_older_releases(spark, root):
     streams.run_current_values(stream, releases, f"{work}/current", f"{work}/ck")
     from serieslake.sources.sinks import read_published
     _same(read_published(spark, f"{work}/current"), jobs.current_values_upsert(spark, base))
+
+
+def test_stream_counts_and_dedup_keep_state_across_runs(spark, root):
+    """Lines arrive in landing order over two runs; the second run also carries
+    redeliveries of lines from the first.  Counts keep their window state, and no
+    line passes the dedup twice."""
+    from serieslake.sources.sinks import read_published
+    base = f"{root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="serieslake-test-")
+    lines = read_raw(spark, base, "series_values")
+    releases = read_raw(spark, base, "releases")
+    cut = sorted(r[0] for r in lines.select("landed_at").distinct().collect())[2]
+    first = lines.filter(F.col("landed_at") < cut)
+    first.write.parquet(f"{work}/landing/a")
+    stream = streams.line_stream(spark, f"{work}/landing/*", lines.schema)
+    streams.run_daily_landing_counts(stream, releases, f"{work}/counts", f"{work}/ck_counts")
+    streams.run_dedup(stream, f"{work}/dedup", f"{work}/ck_dedup")
+    lines.filter(F.col("landed_at") >= cut).unionByName(first).write.parquet(f"{work}/landing/b")
+    streams.run_daily_landing_counts(stream, releases, f"{work}/counts", f"{work}/ck_counts")
+    streams.run_dedup(stream, f"{work}/dedup", f"{work}/ck_dedup")
+    counts = read_published(spark, f"{work}/counts")
+    assert counts.agg(F.sum("lines")).collect()[0][0] == lines.count() + first.count()
+    dedup = spark.read.parquet(f"{work}/dedup")
+    assert dedup.count() == lines.select("line_id").distinct().count()
+    assert dedup.groupBy("line_id").count().filter("count > 1").count() == 0
