@@ -146,11 +146,14 @@ def default_release_pair(releases: DataFrame, kind: str = "full") -> DataFrame:
         F.col("old_release").isNotNull())
 
 
-def release_diff(lines: DataFrame, pair: DataFrame) -> DataFrame:
+def release_diff(lines: DataFrame, pair: DataFrame | tuple[int, int]) -> DataFrame:
     """Keys added, removed or changed in value between two releases.
 
-    ``pair`` is a one-row DataFrame of (old_release, new_release).
+    ``pair`` is (old_release, new_release), as a tuple or a one-row DataFrame
+    (such as ``default_release_pair``).
     """
+    if isinstance(pair, tuple):
+        pair = lines.sparkSession.createDataFrame([pair], "old_release long, new_release long")
     per_release = release_values(lines).select(*KEY, "release_id", "value")
     p = F.broadcast(pair.limit(1))
     old = (per_release.join(p, F.col("release_id") == F.col("old_release"))

@@ -6,6 +6,7 @@ All rows are made up for the test.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from serieslake.plans import gold, silver
 
@@ -120,3 +121,18 @@ def test_series_vs_population(frames):
 def test_sql_forms_agree(spark, frames):
     _, clean, series, pop = frames
     assert gold.parity_diff_gold(spark, clean, series, pop).count() == 0
+
+
+def test_release_diff_with_explicit_pair(spark):
+    from serieslake.plans import revisions
+    # Made-up lines of two releases.
+    rows = [(1, 1, 1, "S", 2000, "Q01", 1.0, None), (2, 1, 2, "S", 2000, "Q02", 2.0, None),
+            (3, 2, 1, "S", 2000, "Q01", 1.0, None), (4, 2, 2, "S", 2000, "Q02", None, None),
+            (5, 2, 3, "S", 2000, "Q03", 3.0, None), (6, 1, 3, "T", 2000, "Q01", 9.0, None)]
+    lines = spark.createDataFrame(rows, "line_id long, release_id long, line_no int, "
+                                        "series_id string, year int, period string, "
+                                        "value double, footnote_codes string")
+    lines = lines.withColumn("published_at", F.timestamp_seconds(F.col("release_id")))
+    got = sorted(tuple(r) for r in revisions.release_diff(lines, (1, 2)).collect())
+    assert got == [("S", 2000, "Q02", "changed", 2.0, None), ("S", 2000, "Q03", "added", None, 3.0),
+                   ("T", 2000, "Q01", "removed", 9.0, None)]
