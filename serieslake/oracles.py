@@ -8,7 +8,8 @@ only gathers them by job name.
 
 from __future__ import annotations
 
-from serieslake.plans import acquisition, analytics, gold, lines, registry, revisions, silver
+from serieslake.plans import (acquisition, analytics, gold, lines, population, registry, revisions,
+                              silver)
 
 ORACLE_SQL: dict[str, str] = {
     "clean_observations": silver.CLEAN_OBSERVATIONS_SQL,
@@ -58,4 +59,16 @@ ORACLE_SQL: dict[str, str] = {
     "land_responses": acquisition.LAND_RESPONSES_SQL,
     "fetch_failure_summary": acquisition.FETCH_FAILURE_SUMMARY_SQL,
     "parse_landed_lines": acquisition.PARSE_LANDED_LINES_SQL,
+    "clean_population": population.CLEAN_POPULATION_SQL,
+    "population_range_stats": population.POPULATION_RANGE_STATS_SQL,
+    "population_range_stats_sql": population.POPULATION_RANGE_STATS_SQL,
+    "population_stats_by_nation": population.POPULATION_STATS_BY_NATION_SQL,
+    "population_latest": population.POPULATION_LATEST_SQL,
+    "population_growth_rate": population.POPULATION_GROWTH_RATE_SQL,
+    "per_capita_values": population.PER_CAPITA_VALUES_SQL,
+    "series_population_correlation": population.SERIES_POPULATION_CORRELATION_SQL,
+    "series_vs_nation_population": population.SERIES_VS_NATION_POPULATION_SQL,
+    "validate_population_json": population.VALIDATE_POPULATION_JSON_SQL,
+    "series_vs_population": gold.SERIES_VS_POPULATION_SQL,
+    "series_vs_population_sql": gold.SERIES_VS_POPULATION_SQL,
 }

@@ -22,6 +22,7 @@ from serieslake.operators.calendar import QUARTERS
 from serieslake.operators.diff import surplus_rows
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.ranking import top_per_group
+from serieslake.plans.population import CLEAN_POPULATION_SQL
 from serieslake.plans.silver import CLEAN_LINES_SQL, DESCRIBE_SERIES_SQL
 
 UNKNOWN_SERIES = "Unknown series"
@@ -232,3 +233,10 @@ FROM (SELECT *, max(exact_sum) OVER (PARTITION BY series_id) AS top
       FROM ({_QUARTER_SUMS}) s) b
 WHERE exact_sum = top OR (top IS NULL)
 """
+
+SERIES_VS_POPULATION_SQL = f"""
+SELECT o.year, o.value AS q1_value, p.population
+FROM ({CLEAN_LINES_SQL}) o
+LEFT JOIN ({CLEAN_POPULATION_SQL}) p ON p.year = o.year
+WHERE o.series_id = 'PXS00000000' AND o.period = 'Q01'
+"""
