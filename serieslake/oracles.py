@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from serieslake.plans import (acquisition, analytics, gold, lines, population, registry, revisions,
                               silver)
+from serieslake.streaming import lines as streams
 
 ORACLE_SQL: dict[str, str] = {
     "clean_observations": silver.CLEAN_OBSERVATIONS_SQL,
@@ -71,4 +72,11 @@ ORACLE_SQL: dict[str, str] = {
     "validate_population_json": population.VALIDATE_POPULATION_JSON_SQL,
     "series_vs_population": gold.SERIES_VS_POPULATION_SQL,
     "series_vs_population_sql": gold.SERIES_VS_POPULATION_SQL,
+    "quality_rule_report": population.QUALITY_RULE_REPORT_SQL,
+    "acquire_and_land": acquisition.ACQUIRE_AND_LAND_SQL,
+    "publish_current_values_by_year": revisions.CURRENT_VALUES_UPSERT_SQL,
+    "stream_current_values": revisions.CURRENT_VALUES_UPSERT_SQL,
+    "stream_dedup_redeliveries": streams.DEDUPLICATED_LINES_SQL,
+    "stream_late_line_routing": streams.LATE_LINE_ROUTING_SQL,
+    "stream_daily_landing_counts": streams.DAILY_LANDING_COUNTS_SQL,
 }

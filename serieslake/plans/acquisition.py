@@ -297,3 +297,30 @@ SELECT response_id, CAST(line_no AS INTEGER) AS line_no,
        CASE WHEN x[5] <> '' THEN trim(x[5], ' ') END AS footnote_codes
 FROM f
 """
+
+ACQUIRE_AND_LAND_SQL = rf"""
+WITH pages AS (
+  SELECT page_id, regexp_extract_all(html, '(?i)<a href="([^"]+)">', 1) AS anchors,
+         regexp_extract_all(html, '(?:^|\s)(pr\.[^\s<]*)', 1) AS tokens
+  FROM listing_pages),
+names AS (
+  SELECT DISTINCT page_id, name FROM (
+    SELECT page_id, unnest(CASE WHEN len(anchors) > 0
+      THEN list_transform(list_filter(anchors, lambda t: NOT suffix(t, '/') AND NOT prefix(t, '?')),
+                          lambda t: string_split(t, '/')[-1])
+      ELSE tokens END) AS name
+    FROM pages) t),
+tries AS (
+  SELECT n.page_id, n.name, r.response_id, r.fetched_at, {_OUTCOME} AS outcome,
+         octet_length(coalesce(r.content, ''::BLOB)) AS bytes
+  FROM names n LEFT JOIN fetch_responses r
+    ON r.page_id = n.page_id AND suffix(r.url, '/' || n.name))
+SELECT page_id, name AS file_name, CAST(count(response_id) AS INTEGER) AS attempts,
+       CASE WHEN bool_or(outcome = 'saved' AND response_id IS NOT NULL) THEN 'saved'
+            WHEN bool_or(outcome = 'failed' AND response_id IS NOT NULL) THEN 'failed'
+            WHEN bool_or(outcome = 'skipped' AND response_id IS NOT NULL) THEN 'skipped'
+            ELSE 'not_attempted' END AS outcome,
+       CAST(arg_max(bytes, (fetched_at, response_id))
+              FILTER (WHERE outcome = 'saved' AND response_id IS NOT NULL) AS BIGINT) AS bytes
+FROM tries GROUP BY page_id, name
+"""

@@ -165,3 +165,23 @@ LEFT JOIN lk d ON d.dim = 'duration' AND d.code = r.duration_code
 LEFT JOIN lk e ON e.dim = 'seasonal' AND e.code = r.seasonal
 WHERE r.series_id <> ''
 """
+
+
+def _rule_counts(dataset: str, rule: str, action: str, passes: str, source: str) -> str:
+    return (f"SELECT '{dataset}' AS dataset, '{rule}' AS rule, '{action}' AS action, "
+            f"count(*) FILTER (WHERE coalesce({passes}, false)) AS passed, "
+            f"count(*) FILTER (WHERE NOT coalesce({passes}, false)) AS failed FROM ({source}) s")
+
+
+# The registry lines and typed population records the series and population rules see.
+_REGISTRY_IDS = "SELECT trim(series_id, ' ') AS series_id FROM series_registry"
+
+# Observation and registry rule counts; the population rules are added beside the
+# population SQL (``population.QUALITY_RULE_REPORT_SQL``).
+DATA_AND_SERIES_RULES_SQL = "\nUNION ALL\n".join([
+    _rule_counts("data", "valid_series_id", "drop", "series_id <> ''", TYPED_LINES_SQL),
+    _rule_counts("data", "valid_year", "drop", "year IS NOT NULL", TYPED_LINES_SQL),
+    _rule_counts("data", "valid_period", "drop", "period <> ''", TYPED_LINES_SQL),
+    _rule_counts("data", "valid_value", "warn", "value IS NOT NULL", TYPED_LINES_SQL),
+    _rule_counts("series", "valid_series_id", "drop", "series_id <> ''", _REGISTRY_IDS),
+])

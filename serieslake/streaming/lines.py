@@ -190,3 +190,28 @@ def run_late_routing(lines: DataFrame, releases: DataFrame, late_dir: str, on_ti
     writer = routed_lines(lines, releases, max_delay).writeStream.foreachBatch(write)
     _run(writer, checkpoint)
     return checkpoint
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+# Each landed line once, whatever was delivered twice.
+DEDUPLICATED_LINES_SQL = """
+SELECT DISTINCT line_id, release_id, line_no, series_id, year, period, value, footnote_codes,
+       landed_at
+FROM series_values
+"""
+
+LATE_LINE_ROUTING_SQL = """
+SELECT v.line_id, v.release_id,
+       (epoch_us(v.landed_at) - epoch_us(r.published_at)) / 3600000000.0 AS delay_hours,
+       v.landed_at - r.published_at > INTERVAL 7 DAY AS is_late
+FROM series_values v LEFT JOIN releases r ON r.release_id = v.release_id
+"""
+
+DAILY_LANDING_COUNTS_SQL = """
+SELECT date_trunc('day', v.landed_at AT TIME ZONE 'UTC') AS window_start,
+       date_trunc('day', v.landed_at AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS window_end,
+       r.release_kind, count(*) AS lines, count(DISTINCT v.release_id) AS releases
+FROM series_values v LEFT JOIN releases r ON r.release_id = v.release_id
+GROUP BY ALL
+"""
