@@ -8,8 +8,8 @@ only gathers them by job name.
 
 from __future__ import annotations
 
-from serieslake.plans import (acquisition, analytics, gold, lines, population, registry, revisions,
-                              silver)
+from serieslake.plans import (acquisition, analytics, gold, lines, population, refresh, registry,
+                              revisions, silver)
 from serieslake.streaming import lines as streams
 
 ORACLE_SQL: dict[str, str] = {
@@ -79,4 +79,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_dedup_redeliveries": streams.DEDUPLICATED_LINES_SQL,
     "stream_late_line_routing": streams.LATE_LINE_ROUTING_SQL,
     "stream_daily_landing_counts": streams.DAILY_LANDING_COUNTS_SQL,
+    "sector_hierarchy_paths": registry.SECTOR_HIERARCHY_PATHS_SQL,
+    "refresh_all_layers": refresh.REFRESH_ROW_COUNTS_SQL,
+    "parity_diff_gold": gold.PARITY_DIFF_GOLD_SQL,
 }

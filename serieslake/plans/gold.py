@@ -240,3 +240,10 @@ FROM ({CLEAN_LINES_SQL}) o
 LEFT JOIN ({CLEAN_POPULATION_SQL}) p ON p.year = o.year
 WHERE o.series_id = 'PXS00000000' AND o.period = 'Q01'
 """
+
+# Two correct forms of the three answers disagree on no row.
+PARITY_DIFF_GOLD_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS dataset, CAST(NULL AS VARCHAR) AS side,
+       CAST(NULL AS VARCHAR) AS row_json, CAST(NULL AS BIGINT) AS surplus
+WHERE false
+"""

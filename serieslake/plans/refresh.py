@@ -150,3 +150,28 @@ def _publish_by_year(spark: SparkSession, df: DataFrame, path: str, part_col: st
 def read_by_year(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read the published partitioned folder back with columns in ``columns`` order."""
     return spark.read.option("basePath", path).parquet(f"{path}/year=*").select(*columns)
+
+
+# --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
+
+def _refresh_counts_sql() -> str:
+    from serieslake.plans import gold, population, silver
+    sources = {
+        "bronze_observations": "SELECT 1 FROM series_values",
+        "bronze_registry": "SELECT 1 FROM series_registry",
+        "bronze_lookups": "SELECT 1 FROM code_lookups",
+        "bronze_population": population.LANDED_POPULATION_SQL,
+        "silver_observations": silver.CLEAN_OBSERVATIONS_SQL,
+        "silver_series": silver.DESCRIBE_SERIES_SQL,
+        "silver_population": population.CLEAN_POPULATION_SQL,
+        "gold_population_stats": population.POPULATION_RANGE_STATS_SQL,
+        "gold_series_best_year": gold.SERIES_BEST_YEAR_SQL,
+        "gold_series_vs_population": gold.SERIES_VS_POPULATION_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS dataset, count(*) AS row_count FROM ({sql}) t"
+        for name, sql in sources.items())
+
+
+# Row count of each refreshed dataset, as its own definition gives it.
+REFRESH_ROW_COUNTS_SQL = _refresh_counts_sql()

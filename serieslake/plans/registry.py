@@ -233,3 +233,29 @@ FROM ({DESCRIBE_SERIES_SQL}) d
 WHERE series_id NOT IN (SELECT series_id FROM ({CLEAN_OBSERVATIONS_SQL}) o)
 GROUP BY series_id
 """
+
+SECTOR_HIERARCHY_PATHS_SQL = """
+WITH RECURSIVE n AS (
+  SELECT DISTINCT trim(code, ' ') AS code, trim(name, ' ') AS name,
+         coalesce(display_level, 0) AS lvl, selectable, sort_sequence, source_file
+  FROM code_lookups WHERE dim = 'sector'),
+p AS (
+  SELECT a.code, a.name, a.sort_sequence,
+         (SELECT arg_max({'c': b.code, 'n': b.name, 'q': b.sort_sequence},
+                         {'q': b.sort_sequence, 'c': b.code, 'n': b.name})
+          FROM n b
+          WHERE b.lvl < a.lvl
+            AND (b.sort_sequence < a.sort_sequence
+                 OR (b.sort_sequence = a.sort_sequence
+                     AND (b.code < a.code OR (b.code = a.code AND b.name < a.name))))) AS up
+  FROM n a),
+walk AS (
+  SELECT code, name, sort_sequence, [code] AS path, up, 0 AS depth FROM p
+  UNION ALL
+  SELECT w.code, w.name, w.sort_sequence, list_prepend(w.up.c, w.path), q.up, w.depth + 1
+  FROM walk w JOIN p q ON q.code = w.up.c AND q.sort_sequence = w.up.q
+                      AND q.name IS NOT DISTINCT FROM w.up.n)
+SELECT code, sort_sequence, name, CAST(depth AS INTEGER) AS depth,
+       array_to_string(path, '/') AS path, path[1] AS root_code
+FROM walk WHERE up IS NULL
+"""
