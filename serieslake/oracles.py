@@ -82,4 +82,6 @@ ORACLE_SQL: dict[str, str] = {
     "sector_hierarchy_paths": registry.SECTOR_HIERARCHY_PATHS_SQL,
     "refresh_all_layers": refresh.REFRESH_ROW_COUNTS_SQL,
     "parity_diff_gold": gold.PARITY_DIFF_GOLD_SQL,
+    "listing_file_changes": acquisition.LISTING_FILE_CHANGES_SQL,
+    "population_json_schema_drift": population.POPULATION_JSON_SCHEMA_DRIFT_SQL,
 }

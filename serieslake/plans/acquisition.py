@@ -324,3 +324,40 @@ SELECT page_id, name AS file_name, CAST(count(response_id) AS INTEGER) AS attemp
               FILTER (WHERE outcome = 'saved' AND response_id IS NOT NULL) AS BIGINT) AS bytes
 FROM tries GROUP BY page_id, name
 """
+
+_ENTRY_RE2 = (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) +([0-9]{1,2}):([0-9]{2}) (AM|PM) +"
+              r"([0-9]+) (?:<[aA](?:\s[^>]*)?>([^<]*)|([^<\s]*))")
+
+LISTING_FILE_CHANGES_SQL = rf"""
+WITH m AS (
+  SELECT page_id, fetched_at, unnest(regexp_extract_all(html, '{_ENTRY_RE2}', 0)) AS e
+  FROM listing_pages),
+entries AS (
+  SELECT page_id, fetched_at,
+         CASE WHEN regexp_matches(e, '^\S+ +\S+ [AP]M +[0-9]+ <[aA](\s[^>]*)?>')
+              THEN regexp_extract(e, '{_ENTRY_RE2}', 8) ELSE regexp_extract(e, '{_ENTRY_RE2}', 9)
+         END AS file_name,
+         make_timestamp(CAST(regexp_extract(e, '{_ENTRY_RE2}', 3) AS BIGINT),
+                        CAST(regexp_extract(e, '{_ENTRY_RE2}', 1) AS BIGINT),
+                        CAST(regexp_extract(e, '{_ENTRY_RE2}', 2) AS BIGINT),
+                        CAST(regexp_extract(e, '{_ENTRY_RE2}', 4) AS BIGINT) % 12
+                          + CASE WHEN regexp_extract(e, '{_ENTRY_RE2}', 6) = 'PM' THEN 12 ELSE 0 END,
+                        CAST(regexp_extract(e, '{_ENTRY_RE2}', 5) AS BIGINT), 0) AS modified_at,
+         CAST(regexp_extract(e, '{_ENTRY_RE2}', 7) AS BIGINT) AS size
+  FROM m),
+per_name AS (
+  SELECT page_id, fetched_at, file_name, min({{'m': modified_at, 's': size}}) AS v
+  FROM entries GROUP BY ALL),
+seq AS (
+  SELECT page_id, row_number() OVER (ORDER BY fetched_at, page_id) AS n
+  FROM (SELECT DISTINCT page_id, fetched_at FROM per_name) t),
+cur AS (SELECT s.n, p.page_id, p.file_name, p.v FROM per_name p JOIN seq s USING (page_id)),
+prev AS (SELECT n + 1 AS n, file_name, v FROM cur)
+SELECT s.page_id, coalesce(c.file_name, p.file_name) AS file_name,
+       CASE WHEN p.file_name IS NULL THEN 'new' WHEN c.file_name IS NULL THEN 'removed'
+            ELSE 'modified' END AS change,
+       c.v.m AS modified_at, c.v.s AS size
+FROM cur c FULL OUTER JOIN prev p ON p.n = c.n AND p.file_name = c.file_name
+JOIN seq s ON s.n = coalesce(c.n, p.n)
+WHERE p.file_name IS NULL OR c.file_name IS NULL OR c.v IS DISTINCT FROM p.v
+"""
