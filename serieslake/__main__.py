@@ -3,7 +3,7 @@
     python -m serieslake JOB BASE_DIR [--out PATH] [--show N] [--master URL]
 
 ``BASE_DIR`` holds the raw tables as ``<name>.parquet``.  With ``--out`` the
-result is written as Parquet (replacing what is there); otherwise the first
+result is written as Parquet to a folder that must not exist yet; otherwise the first
 ``--show`` rows are printed.  ``python -m serieslake --list`` lists the jobs.
 """
 
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.base_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -587,7 +587,7 @@ def stream_late_line_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_late_line_routing")
     streams.run_late_routing(_line_stream(spark, base_dir),
                              read_raw(spark, base_dir, "releases"),
-                             f"{out}/late_lines", f"{out}/bronze_on_time")
+                             f"{out}/late_lines", f"{out}/bronze_on_time", f"{out}/_checkpoint")
     cols = ["line_id", "release_id", "delay_hours", "is_late"]
     late = spark.read.parquet(f"{out}/late_lines").select(*cols)
     on_time = spark.read.parquet(f"{out}/bronze_on_time").select(*cols)

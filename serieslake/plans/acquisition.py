@@ -88,10 +88,11 @@ def write_landed_bytes(files: DataFrame, landing_dir: str) -> None:
     """Land each file's exact bytes under ``file_name=<name>/`` (one row per name).
 
     ``files`` is the output of ``landed_files``; the latest saved body wins.
+    ``landing_dir`` must not exist yet; nothing already there is replaced.
     """
     (files.select("file_name", "response_id", "fetched_at", "byte_count", "content")
      .repartition("file_name")
-     .write.mode("overwrite").partitionBy("file_name").parquet(landing_dir))
+     .write.partitionBy("file_name").parquet(landing_dir))
 
 
 def parse_landed_lines(responses: DataFrame, files: list[str] | None = None) -> DataFrame:

@@ -24,10 +24,13 @@ DATA_FILES = ["pr.data.0.Current", "pr.data.1.AllData"]
 
 
 def write_landed_files(files: DataFrame, landing_dir: str) -> None:
-    """Write each (file_name, content) body as text under ``file_name=<name>/``."""
+    """Write each (file_name, content) body as text under ``file_name=<name>/``.
+
+    ``landing_dir`` must not exist yet; nothing already there is replaced.
+    """
     (files.select("file_name", F.decode("content", "UTF-8").alias("value"))
      .repartition("file_name")
-     .write.mode("overwrite").partitionBy("file_name").text(landing_dir))
+     .write.partitionBy("file_name").text(landing_dir))
 
 
 def _file_path(landing_dir: str, file_name: str) -> str:
@@ -88,12 +91,12 @@ def ingest_lookup_files(spark: SparkSession, landing_dir: str,
 
 
 def write_valid_documents(docs: DataFrame, landing_dir: str) -> None:
-    """Write only well-formed documents, one folder per document id."""
+    """Write only well-formed documents, one folder per document id (into a new folder)."""
     gated = docs.select("doc_id", "body", json_gate("body").alias("_g"))
     (gated.filter(F.col("_g.is_valid") & F.col("_g.is_object"))
      .select("doc_id", F.col("body").alias("value"))
      .repartition("doc_id")
-     .write.mode("overwrite").partitionBy("doc_id").text(landing_dir))
+     .write.partitionBy("doc_id").text(landing_dir))
 
 
 def underscore_names(df: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def _publish_by_year(spark: SparkSession, df: DataFrame, path: str, part_col: st
     # several tasks while each task writes files for few years.
     rows = df.filter(F.col(part_col).isin(changed))
     (rows.repartitionByRange(part_col, *[c for c in df.columns if c != part_col][:2])
-     .write.mode("overwrite").partitionBy(part_col).parquet(staging))
+     .write.partitionBy(part_col).parquet(staging))
     fs, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
     for year in changed:

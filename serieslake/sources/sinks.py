@@ -1,13 +1,15 @@
 """Dataset sinks.
 
-``publish`` replaces a dataset's contents atomically from the reader's view:
-each run writes a new version folder and then moves a small pointer file, so a
-rerun replaces rather than appends and a stopped run leaves the previous
-version readable.  Nothing outside the dataset's own folder is touched.
+``publish`` makes a new version of a dataset current without touching the old
+one: each run writes a new version folder, then adds a small pointer file whose
+name sorts after every earlier pointer.  Readers follow the greatest pointer,
+so a rerun replaces the contents readers see, a stopped run leaves the previous
+version readable, and nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +23,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+def _add_pointer(spark: SparkSession, path: str, version: str) -> None:
+    """Add a pointer to ``version``; its name sorts after all earlier pointers."""
+    name = f"{_POINTER}-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    fs, _, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    tmp = Path(f"{path}/.{name}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(version.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    fs.rename(tmp, Path(f"{path}/{name}"))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def _current_version(spark: SparkSession, path: str) -> str | None:
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return None
-    stream = fs.open(hpath)
+    pointers = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                      if st.getPath().getName().startswith(_POINTER + "-"))
+    if not pointers:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/{pointers[-1]}"))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     line = reader.readLine()
     reader.close()
@@ -50,17 +57,17 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     """
     spark = df.sparkSession
     version = f"{path}/v-{uuid.uuid4().hex}"
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _write_text(spark, f"{path}/{_POINTER}", version.rsplit("/", 1)[1])
+    _add_pointer(spark, path, version.rsplit("/", 1)[1])
     return version
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a dataset written by ``publish``."""
-    current = _read_text(spark, f"{path}/{_POINTER}")
+    current = _current_version(spark, path)
     if current is None:
         raise FileNotFoundError(f"no published version under {path}")
     return spark.read.parquet(f"{path}/{current}")
@@ -69,10 +76,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def register_table(spark: SparkSession, name: str, path: str, comment: str) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path``, with a comment.
 
-    The table is external: re-registering replaces only catalog metadata, never data.
+    The table is external: re-registering replaces only catalog metadata, never
+    data.  An existing managed table of that name is refused rather than dropped.
     Partition folders are discovered from the data.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", description=comment)
     if _is_partitioned(spark, name):
         spark.sql(f"MSCK REPAIR TABLE {name}")

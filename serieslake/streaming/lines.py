@@ -3,8 +3,8 @@
 Lines arrive as files in a landing folder.  Each job reads them with a file
 stream source, keeps its progress (and any state) in a checkpoint folder, and
 writes through an exactly-once sink: the file sink's commit log, or a
-``foreachBatch`` that writes one folder per batch id (a replayed batch
-overwrites its own folder, so a restart never adds a copy).
+``foreachBatch`` that publishes a new version of a small table (replaying a
+batch publishes the same contents again, so a restart never adds a copy).
 
 The ``run_*`` helpers drain everything available (``availableNow``) and
 return when done; run them again after new files land and they resume from
@@ -172,24 +172,20 @@ def routed_lines(lines: DataFrame, releases: DataFrame,
 
 
 def run_late_routing(lines: DataFrame, releases: DataFrame, late_dir: str, on_time_dir: str,
-                     max_delay: _dt.timedelta = _dt.timedelta(days=7)) -> str:
-    """Write late lines to the quarantine folder and on-time lines to bronze, per batch.
+                     checkpoint_dir: str,
+                     max_delay: _dt.timedelta = _dt.timedelta(days=7)) -> None:
+    """Write late lines to the quarantine folder and on-time lines to bronze.
 
-    Each batch writes ``batch=<id>`` folders with overwrite, so a replayed batch
-    replaces its own output.  Returns the checkpoint folder used.
+    Two file-sink queries over the same source, each with its own checkpoint
+    and commit log, so every line lands exactly once in exactly one of them.
+    A line whose release is unknown (no delay) goes to quarantine.
     """
-    checkpoint = f"{late_dir}/_checkpoint"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.filter("is_late").write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
-        batch.filter("NOT is_late").write.mode("overwrite").parquet(
-            f"{on_time_dir}/batch={batch_id}")
-        batch.unpersist()
-
-    writer = routed_lines(lines, releases, max_delay).writeStream.foreachBatch(write)
-    _run(writer, checkpoint)
-    return checkpoint
+    routed = routed_lines(lines, releases, max_delay)
+    late = F.coalesce(F.col("is_late"), F.lit(True))
+    for name, target, cond in (("late", late_dir, late), ("on_time", on_time_dir, ~late)):
+        writer = (routed.filter(cond).writeStream.format("parquet").option("path", target)
+                  .outputMode("append"))
+        _run(writer, f"{checkpoint_dir}/{name}")
 
 
 # --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
