@@ -65,13 +65,6 @@ def land_code_lookups(code_lookups: DataFrame, ingest_ts: _dt.datetime | None =
                                ingest_time(ingest_ts).alias("_ingest_ts"))
 
 
-def lookup_table(landed_lookups: DataFrame, dim: str) -> DataFrame:
-    """One dimension's lookup as ``<dim>_code``, ``<dim>_name`` plus lineage."""
-    return (landed_lookups.filter(F.col("dim") == dim)
-            .select(F.col("code").alias(f"{dim}_code"), F.col("name").alias(f"{dim}_name"),
-                    "_source_file", "_ingest_ts"))
-
-
 # Record schema of the population documents.  Year is read as text so that both
 # numeric and quoted years survive; Population is numeric.
 POPULATION_RECORD = StructType([

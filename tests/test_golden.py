@@ -136,3 +136,14 @@ def test_release_diff_with_explicit_pair(spark):
     got = sorted(tuple(r) for r in revisions.release_diff(lines, (1, 2)).collect())
     assert got == [("S", 2000, "Q02", "changed", 2.0, None), ("S", 2000, "Q03", "added", None, 3.0),
                    ("T", 2000, "Q01", "removed", 9.0, None)]
+
+
+def test_warn_rule_is_counted_while_rows_flow(spark, frames):
+    from pyspark.sql import Observation
+    obs, *_ = frames
+    seen = Observation("silver_rules")
+    kept = silver.clean_observations(obs, observation=seen)
+    assert kept.count() == 15
+    counts = seen.get
+    assert counts["valid_value"] == 2 and counts["valid_series_id"] == 1
+    assert counts["valid_year"] == 3 and counts["valid_period"] == 1
