@@ -50,22 +50,40 @@ def current_values(lines: DataFrame, with_preliminary: bool = False) -> DataFram
     """One row per key: the line of the last release in publication order holding it.
 
     ``versions`` counts distinct releases holding the key.  Merging a release
-    twice changes nothing, because a release contributes one row per key.
+    twice changes nothing.
+
+    The winner is the greatest (published_at, release_id, line_no, line_id) -
+    the last release's last line - found in one grouped ``max`` combined on the
+    map side, so the lines are shuffled once.  The release count is the size of
+    the key's set of release ids, which holds at most one entry per published
+    release whatever the data volume.  ``with_preliminary`` adds
+    ``preliminary_releases``, which needs each release's own winning line and
+    so goes through per-release values first.
     """
-    per_release = release_values(lines)
+    if with_preliminary:
+        return _current_from_release_values(release_values(lines))
+    out = lines.groupBy(*KEY).agg(
+        greatest_row(["published_at", "release_id", "line_no", "line_id"],
+                     ["value", "footnote_codes", "release_id", "published_at"]).alias("_w"),
+        F.size(F.collect_set("release_id")).cast("int").alias("versions"))
+    return out.select(*KEY, F.col("_w.value").alias("value"),
+                      F.col("_w.footnote_codes").alias("footnote_codes"),
+                      F.col("_w.release_id").alias("release_id"),
+                      F.col("_w.published_at").alias("published_at"), "versions")
+
+
+def _current_from_release_values(per_release: DataFrame) -> DataFrame:
     out = per_release.groupBy(*KEY).agg(
         greatest_row(["published_at", "release_id"],
                      ["value", "footnote_codes", "release_id", "published_at"]).alias("_w"),
         F.count(F.lit(1)).cast("int").alias("versions"),
         F.count_if(_preliminary(F.col("footnote_codes"))).cast("int")
         .alias("preliminary_releases"))
-    cols = [*KEY, F.col("_w.value").alias("value"),
-            F.col("_w.footnote_codes").alias("footnote_codes"),
-            F.col("_w.release_id").alias("release_id"),
-            F.col("_w.published_at").alias("published_at"), "versions"]
-    if with_preliminary:
-        cols.append("preliminary_releases")
-    return out.select(*cols)
+    return out.select(*KEY, F.col("_w.value").alias("value"),
+                      F.col("_w.footnote_codes").alias("footnote_codes"),
+                      F.col("_w.release_id").alias("release_id"),
+                      F.col("_w.published_at").alias("published_at"), "versions",
+                      "preliminary_releases")
 
 
 def values_as_of(lines: DataFrame, as_of: _dt.datetime | str) -> DataFrame:

@@ -38,15 +38,22 @@ def test_scan_reads_only_needed_columns(spark, root):
     assert read and "footnote_codes" not in read[0] and "landed_at" not in read[0]
 
 
-def test_current_values_combine_before_each_shuffle(spark, root):
-    plan = _plan(jobs.current_values_upsert(spark, f"{root}/sf0.001"))
-    tree = plan.split("\n\n")[0]
+def _exchanges_above_aggregates(df, expected):
+    tree = _plan(df).split("\n\n")[0]
     lines = [ln.strip(" :+-") for ln in tree.splitlines()]
     exchanges = [i for i, ln in enumerate(lines) if ln.startswith("Exchange")]
-    assert len(exchanges) == 2
+    assert len(exchanges) == expected
     for i in exchanges:
-        below = " ".join(lines[i + 1:i + 4])
-        assert "Aggregate" in below
+        assert "Aggregate" in " ".join(lines[i + 1:i + 4])
+
+
+def test_current_values_shuffle_lines_once_after_combining(spark, root):
+    _exchanges_above_aggregates(jobs.current_values_upsert(spark, f"{root}/sf0.001"), 1)
+
+
+def test_revision_history_combines_per_release_before_shuffling(spark, root):
+    # One exchange for the per-release winners, one for the per-key window.
+    _exchanges_above_aggregates(jobs.first_vs_latest_estimate(spark, f"{root}/sf0.001"), 2)
 
 
 def test_lookups_are_broadcast(spark, root):
