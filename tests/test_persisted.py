@@ -135,8 +135,9 @@ def test_publish_by_year_rewrites_only_changed_years(spark, root):
     cur.unpersist()
 
 
-def test_approx_quantiles_within_rank_tolerance(spark, root):
-    base = f"{root}/{BASE_SCALE}"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_tolerance(spark, root, scale):
+    base = f"{root}/{scale}"
     cur = jobs.current_values_upsert(spark, base)
     reg = jobs.registry_current_upsert(spark, base).select("series_id", "measure_code")
     vals = (cur.filter(F.col("period").isin("Q01", "Q02", "Q03", "Q04", "Q05")
@@ -152,11 +153,12 @@ def test_approx_quantiles_within_rank_tolerance(spark, root):
         assert got[m]["n"] == n
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             ranks = [i + 1 for i, x in enumerate(xs) if x == got[m][col]]
-            assert any(abs(r - q * n) <= max(0.01 * n, 1) for r in ranks), (m, col)
+            assert any(abs(r - q * n) <= 0.01 * n for r in ranks), (m, col, n)
 
 
-def test_approx_distinct_series_within_two_percent(spark, root):
-    base = f"{root}/{BASE_SCALE}"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_series_within_two_percent(spark, root, scale):
+    base = f"{root}/{scale}"
     raw = read_raw(spark, base, "series_values")
     sid = F.trim("series_id")
     exact = {r[0]: (r[1], r[2]) for r in raw.groupBy("release_id").agg(
@@ -166,8 +168,9 @@ def test_approx_distinct_series_within_two_percent(spark, root):
         assert abs(approx - exact[rid][1]) <= 0.02 * exact[rid][1]
 
 
-def test_approx_heavy_series_bounds(spark, root):
-    base = f"{root}/{BASE_SCALE}"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_heavy_series_bounds(spark, root, scale):
+    base = f"{root}/{scale}"
     raw = read_raw(spark, base, "series_values")
     total = raw.count()
     sid = F.trim("series_id")
