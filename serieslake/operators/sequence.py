@@ -1,19 +1,38 @@
 """Consecutive numbering of rows in a global order, computed in parallel.
 
-The rows are range-partitioned and sorted by the order (a distributed sort),
-then numbered with ``zipWithIndex``, which counts each partition once and
-offsets the next.  No partition ever holds the whole input.
+The rows are range-partitioned and sorted by the order (a distributed sort).
+``monotonically_increasing_id`` then gives each row its partition number (the
+high bits) and its position inside the partition (the low bits).  Counting
+rows per partition gives a table with one row per partition, whose running
+sum is each partition's offset; a row's number is its partition's offset plus
+its position.  The numbered rows are checkpointed to the shared checkpoint
+folder first, so both uses see the same ids.  No task ever holds the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from serieslake.session import shared_dir
+
+_POSITION_BITS = 33
 
 
 def with_sequence(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
-    """``df`` with a 0-based consecutive number ``name`` following ``order``."""
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField(name, LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    """``df`` with a 0-based consecutive number ``name`` following ``order`` (a total order)."""
+    shared_dir(df.sparkSession)
+    ids = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+           .withColumn("_id", F.monotonically_increasing_id())
+           .checkpoint())
+    part = F.shiftright(F.col("_id"), _POSITION_BITS)
+    pos = F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    counts = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: small, so a running sum over it is cheap.
+    offsets = counts.select("_part", (F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    offsets = offsets.fillna(0, ["_off"])
+    return (ids.withColumn("_part", part).withColumn("_pos", pos)
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_off") + F.col("_pos")).cast("long"))
+            .drop("_part", "_pos", "_off", "_id"))

@@ -80,3 +80,12 @@ def test_hot_key_with_a_third_of_rows(spark):
         best = max(cands, key=lambda x: (x[1], x[1], x[2], x[0]))
         assert (r["release_id"], r["value"]) == (best[1], best[6])
         assert r["versions"] == len({x[1] for x in cands})
+
+
+def test_sequence_numbers_are_consecutive_in_order(spark):
+    from serieslake.operators.sequence import with_sequence
+    df = spark.range(0, 5000, 1, 7).select(((F.col("id") * 7919) % 5000).alias("k"),
+                                           (F.col("id") % 3).alias("g"))
+    got = with_sequence(df, ["k", "g"], "n").orderBy("n").collect()
+    assert [r["n"] for r in got] == list(range(5000))
+    assert [r["k"] for r in got] == sorted(r["k"] for r in got)
