@@ -8,7 +8,8 @@ batch publishes the same contents again, so a restart never adds a copy).
 
 The ``run_*`` helpers drain everything available (``availableNow``) and
 return when done; run them again after new files land and they resume from
-the checkpoint.
+the checkpoint.  Given ``every`` (such as ``"5 minutes"``) they instead start a
+query that keeps running on that interval and return it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,9 +45,17 @@ def _with_release(lines: DataFrame, releases: DataFrame, cols: list[str]) -> Dat
                       "left")
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Drain what is available and stop, or, with ``every``, keep running on that interval.
+
+    A continuously running query is returned to the caller, who stops it.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 # --- incremental bronze ingest ---------------------------------------------------------
@@ -59,11 +69,11 @@ def bronze_stream(lines: DataFrame, releases: DataFrame) -> DataFrame:
 
 
 def run_incremental_ingest(lines: DataFrame, releases: DataFrame, table_dir: str,
-                           checkpoint: str) -> None:
+                           checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Append newly landed lines to the bronze folder (file sink, exactly once)."""
     writer = (bronze_stream(lines, releases).writeStream.format("parquet")
               .option("path", table_dir).outputMode("append"))
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
 # --- daily landing counts ---------------------------------------------------------------
@@ -83,14 +93,14 @@ def daily_landing_counts(lines: DataFrame, releases: DataFrame) -> DataFrame:
 
 
 def run_daily_landing_counts(lines: DataFrame, releases: DataFrame, table_dir: str,
-                             checkpoint: str) -> None:
+                             checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Keep the counts table current: each batch publishes the full (small) result."""
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, table_dir)
 
     writer = daily_landing_counts(lines, releases).writeStream.outputMode("complete") \
         .foreachBatch(write)
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
 # --- current values merge -------------------------------------------------------------------
@@ -134,7 +144,7 @@ def merge_updates(spark: SparkSession, table_dir: str, updates: DataFrame) -> No
 
 
 def run_current_values(lines: DataFrame, releases: DataFrame, table_dir: str,
-                       checkpoint: str) -> None:
+                       checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +152,7 @@ def run_current_values(lines: DataFrame, releases: DataFrame, table_dir: str,
 
     writer = current_value_updates(lines, releases).writeStream.outputMode("update") \
         .foreachBatch(write)
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
 # --- redelivery dedup -----------------------------------------------------------------------
@@ -154,10 +164,10 @@ def dedup_redeliveries(lines: DataFrame, max_lateness: str = "30 days") -> DataF
 
 
 def run_dedup(lines: DataFrame, table_dir: str, checkpoint: str,
-              max_lateness: str = "30 days") -> None:
+              max_lateness: str = "30 days", every: str | None = None) -> StreamingQuery | None:
     writer = (dedup_redeliveries(lines, max_lateness).writeStream.format("parquet")
               .option("path", table_dir).outputMode("append"))
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
 # --- late-line routing -------------------------------------------------------------------------
@@ -173,19 +183,25 @@ def routed_lines(lines: DataFrame, releases: DataFrame,
 
 def run_late_routing(lines: DataFrame, releases: DataFrame, late_dir: str, on_time_dir: str,
                      checkpoint_dir: str,
-                     max_delay: _dt.timedelta = _dt.timedelta(days=7)) -> None:
+                     max_delay: _dt.timedelta = _dt.timedelta(days=7),
+                     every: str | None = None) -> list[StreamingQuery]:
     """Write late lines to the quarantine folder and on-time lines to bronze.
 
     Two file-sink queries over the same source, each with its own checkpoint
     and commit log, so every line lands exactly once in exactly one of them.
-    A line whose release is unknown (no delay) goes to quarantine.
+    A line whose release is unknown (no delay) goes to quarantine.  Returns the
+    running queries when ``every`` is given.
     """
     routed = routed_lines(lines, releases, max_delay)
     late = F.coalesce(F.col("is_late"), F.lit(True))
+    running = []
     for name, target, cond in (("late", late_dir, late), ("on_time", on_time_dir, ~late)):
         writer = (routed.filter(cond).writeStream.format("parquet").option("path", target)
                   .outputMode("append"))
-        _run(writer, f"{checkpoint_dir}/{name}")
+        query = _run(writer, f"{checkpoint_dir}/{name}", every)
+        if query is not None:
+            running.append(query)
+    return running
 
 
 # --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------

@@ -263,3 +263,19 @@ def test_stream_counts_and_dedup_keep_state_across_runs(spark, root):
     dedup = spark.read.parquet(f"{work}/dedup")
     assert dedup.count() == lines.select("line_id").distinct().count()
     assert dedup.groupBy("line_id").count().filter("count > 1").count() == 0
+
+
+def test_current_values_stream_can_run_continuously(spark, root):
+    base = f"{root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="serieslake-test-")
+    lines = read_raw(spark, base, "series_values")
+    lines.write.parquet(f"{work}/landing/a")
+    stream = streams.line_stream(spark, f"{work}/landing/*", lines.schema)
+    query = streams.run_current_values(stream, read_raw(spark, base, "releases"),
+                                       f"{work}/current", f"{work}/ck", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from serieslake.sources.sinks import read_published
+    _same(read_published(spark, f"{work}/current"), jobs.current_values_upsert(spark, base))
