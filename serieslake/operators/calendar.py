@@ -29,11 +29,6 @@ def quarter_index(year: str | Column, period: str | Column) -> Column:
     return y.cast("long") * 4 + quarter_number(period) - 1
 
 
-def is_quarter(period: str | Column) -> Column:
-    p = F.col(period) if isinstance(period, str) else period
-    return p.isin(*QUARTERS)
-
-
 def index_to_year(idx: str | Column) -> Column:
     i = F.col(idx) if isinstance(idx, str) else idx
     return F.floor(i / 4).cast("int")

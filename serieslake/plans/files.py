@@ -37,11 +37,6 @@ def _file_path(landing_dir: str, file_name: str) -> str:
     return f"{landing_dir}/file_name={file_name}"
 
 
-def strip_headers(df: DataFrame) -> DataFrame:
-    """Column names stripped of surrounding whitespace."""
-    return df.toDF(*[c.strip() for c in df.columns])
-
-
 def with_lineage(df: DataFrame, source_file: str,
                  ingest_ts: _dt.datetime | None = None) -> DataFrame:
     """Append the source file label and the run's ingest time."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.operators.joins import broadcast_if_bounded
-from serieslake.operators.latest import greatest_row
+from serieslake.operators.latest import latest_per_key
 from serieslake.plans.silver import CLEAN_OBSERVATIONS_SQL, DESCRIBE_SERIES_SQL
 
 # The eleven registry text columns after series_id, in file order.
@@ -25,11 +25,9 @@ def _registered(landed_registry: DataFrame) -> DataFrame:
 
 def registry_current_upsert(landed_registry: DataFrame) -> DataFrame:
     """One entry per series: the latest-landed line (text columns break ties)."""
-    out = _registered(landed_registry).groupBy("series_id").agg(
-        greatest_row(["landed_at", *ENTRY_COLUMNS], [*ENTRY_COLUMNS, "landed_at"]).alias("_w"),
-        F.count(F.lit(1)).cast("int").alias("registrations"))
-    return out.select("series_id", *[F.col(f"_w.{c}").alias(c) for c in ENTRY_COLUMNS],
-                      F.col("_w.landed_at").alias("landed_at"), "registrations")
+    return latest_per_key(_registered(landed_registry), ["series_id"],
+                          ["landed_at", *ENTRY_COLUMNS], [*ENTRY_COLUMNS, "landed_at"],
+                          {"registrations": F.count(F.lit(1)).cast("int")})
 
 
 def registry_change_log(landed_registry: DataFrame) -> DataFrame:

@@ -19,10 +19,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", **options) -
               .option("inferSchema", "false"))
     for key, value in options.items():
         reader = reader.option(key, value)
-    df = reader.csv(path)
-    names = [c.strip() for c in df.columns]
-    return df.select(*[F.trim(F.col(f"`{old}`")).alias(new)
-                       for old, new in zip(df.columns, names)])
+    return trim_strings(strip_headers(reader.csv(path)))
+
+
+def strip_headers(df: DataFrame) -> DataFrame:
+    """Column names stripped of surrounding whitespace (any whitespace, as headers vary)."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def trim_strings(df: DataFrame) -> DataFrame:
+    """Every value trimmed of spaces (U+0020); NULL stays NULL, blanks become ''."""
+    return df.select(*[F.trim(F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
 def read_json_document(spark: SparkSession, path: str,
