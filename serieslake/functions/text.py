@@ -47,6 +47,11 @@ def exact_decimal(c: str | Column) -> Column:
     return col_of(c).try_cast(EXACT_DECIMAL)
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean taken exactly in decimal (as a double), so cancelling values give exactly 0."""
+    return F.avg(exact_decimal(c))
+
+
 def build_label(*names: str | Column, sep: str = LABEL_SEPARATOR) -> Column:
     """Join the non-NULL names in order; '' when all are NULL."""
     return F.concat_ws(sep, *[col_of(n) for n in names])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.text import percent_change
+from serieslake.functions.text import exact_mean, percent_change
 from serieslake.operators.calendar import (ANNUAL, PERIODS, QUARTERS, index_to_period,
                                            index_to_year, quarter_index)
 from serieslake.plans.registry import REGISTRY_CURRENT_UPSERT_SQL as _REG_SQL
@@ -66,7 +66,7 @@ def rolling_four_quarter_mean(current: DataFrame) -> DataFrame:
     """Mean over each quarter and the three calendar quarters before it."""
     w = Window.partitionBy("series_id").orderBy("_q").rangeBetween(-3, 0)
     q = _quarterly(current)
-    return q.select(*KEY, F.avg("value").over(w).alias("rolling_mean"),
+    return q.select(*KEY, exact_mean("value").over(w).cast("double").alias("rolling_mean"),
                     F.count("value").over(w).cast("int").alias("quarters_used"))
 
 
@@ -75,7 +75,8 @@ def rebase_index_to_year(current: DataFrame, base_year: int = 2017) -> DataFrame
     w = Window.partitionBy("series_id")
     q = (current.filter(F.col("period").isin(*QUARTERS))
          .withColumn("base_mean",
-                     F.avg(F.when(F.col("year") == base_year, F.col("value"))).over(w)))
+                     exact_mean(F.when(F.col("year") == base_year, F.col("value")))
+                     .over(w).cast("double")))
     rebased = F.when(F.col("base_mean") != 0,
                      F.lit(100.0) * F.col("value") / F.col("base_mean"))
     return (q.filter(F.col("base_mean").isNotNull())
@@ -90,12 +91,13 @@ def annual_average_check(current: DataFrame, tol: float = 0.001) -> DataFrame:
                F.count_if(F.col("period") == ANNUAL).alias("_annual_keys"),
                F.max(F.when(F.col("period") == ANNUAL, F.col("value"))).alias("annual_value"),
                F.count(F.when(is_q, F.col("value"))).alias("_quarters"),
-               F.avg(F.when(is_q, F.col("value"))).alias("_mean")))
-    quarter_mean = F.when(F.col("_quarters") == 4, F.col("_mean"))
-    diff = F.col("annual_value") - F.col("quarter_mean")
+               exact_mean(F.when(is_q, F.col("value"))).alias("_mean")))
+    # The mean is exact (rounded once to a double); the difference and the
+    # tolerance test are taken on the published double columns, as defined.
+    mean = F.when(F.col("_quarters") == 4, F.col("_mean")).cast("double")
     return (out.filter(F.col("_annual_keys") > 0)
-            .withColumn("quarter_mean", quarter_mean)
-            .withColumn("difference", diff)
+            .withColumn("quarter_mean", mean)
+            .withColumn("difference", F.col("annual_value") - F.col("quarter_mean"))
             .select("series_id", "year", "annual_value", "quarter_mean", "difference",
                     (F.abs(F.col("difference")) <= F.lit(tol)).alias("consistent")))
 
@@ -121,7 +123,8 @@ def sector_measure_rollup(current: DataFrame, registry_current: DataFrame,
     vals = _annual(current, non_null=True).select("series_id", "year", "value")
     joined = vals.join(reg, "series_id", "inner")
     out = joined.rollup("year", "sector_code", "measure_code").agg(
-        F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("key_count"),
+        exact_mean("value").cast("double").alias("mean_value"),
+        F.count(F.lit(1)).alias("key_count"),
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
              .when(F.col("_gid") == 3, 2).otherwise(3))
@@ -311,6 +314,11 @@ FROM ({_CUR_SQL}) c WHERE period IN {_Q}
 """
 _PCT = "CASE WHEN b.value <> 0 THEN 100.0 * (a.value / b.value - 1) END"
 
+
+def _dec(col: str) -> str:
+    """A double as the exact decimal of its shortest text."""
+    return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 15))"
+
 SERIES_COVERAGE_SQL = f"""
 SELECT series_id, min(year) AS first_year, max(year) AS last_year,
        count(*) FILTER (WHERE period IN {_Q}) AS quarter_keys,
@@ -337,7 +345,7 @@ FROM c a LEFT JOIN c b
 
 ROLLING_FOUR_QUARTER_MEAN_SQL = f"""
 WITH q AS ({_QUARTERLY})
-SELECT a.series_id, a.year, a.period, avg(b.value) AS rolling_mean,
+SELECT a.series_id, a.year, a.period, CAST(avg({_dec("b.value")}) AS DOUBLE) AS rolling_mean,
        CAST(count(b.value) AS INTEGER) AS quarters_used
 FROM q a JOIN q b ON b.series_id = a.series_id AND b.qi BETWEEN a.qi - 3 AND a.qi
 GROUP BY a.series_id, a.year, a.period
@@ -345,7 +353,8 @@ GROUP BY a.series_id, a.year, a.period
 
 REBASE_INDEX_TO_YEAR_SQL = f"""
 WITH q AS ({_QUARTERLY}),
-base AS (SELECT series_id, avg(value) AS base_mean FROM q WHERE year = 2017 GROUP BY series_id)
+base AS (SELECT series_id, CAST(avg({_dec("value")}) AS DOUBLE) AS base_mean
+         FROM q WHERE year = 2017 GROUP BY series_id)
 SELECT q.series_id, q.year, q.period, q.value, base.base_mean,
        CASE WHEN base.base_mean <> 0 THEN 100.0 * q.value / base.base_mean END AS rebased_value
 FROM q JOIN base ON base.series_id = q.series_id
@@ -354,7 +363,9 @@ WHERE base.base_mean IS NOT NULL
 
 ANNUAL_AVERAGE_CHECK_SQL = f"""
 WITH c AS ({_CUR_SQL}),
-qm AS (SELECT series_id, year, CASE WHEN count(value) = 4 THEN avg(value) END AS quarter_mean
+qm AS (SELECT series_id, year,
+              CASE WHEN count(value) = 4 THEN CAST(sum({_dec("value")}) * 0.25 AS DOUBLE) END
+                AS quarter_mean
        FROM c WHERE period IN {_Q} GROUP BY series_id, year)
 SELECT a.series_id, a.year, a.value AS annual_value, qm.quarter_mean,
        a.value - qm.quarter_mean AS difference,
@@ -379,7 +390,8 @@ WITH v AS (
   WHERE c.period = 'Q05' AND c.value IS NOT NULL AND r.duration_code = '1')
 SELECT CAST(CASE grouping_id(year, sector_code, measure_code) WHEN 0 THEN 0 WHEN 1 THEN 1
                  WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS grouping_level,
-       sector_code, measure_code, year, avg(value) AS mean_value, count(*) AS key_count
+       sector_code, measure_code, year, CAST(avg({_dec("value")}) AS DOUBLE) AS mean_value,
+       count(*) AS key_count
 FROM v GROUP BY ROLLUP (year, sector_code, measure_code)
 """
 
