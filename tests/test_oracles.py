@@ -21,3 +21,18 @@ def test_job_matches_reference_sql(spark, root, name, scale):
     assert df.columns == cols
     only_spark, only_sql = multiset_diff(rows_of_spark(df), expected)
     assert not only_spark and not only_sql, (only_spark[:5], only_sql[:5])
+
+
+# The larger scale, for the jobs where ties and cancelling sums are most likely.
+LARGE = ["current_values_upsert", "series_best_year", "best_year_all_ties", "revision_history",
+         "annual_average_check", "rolling_four_quarter_mean", "quality_rule_report"]
+
+
+@pytest.mark.parametrize("name", LARGE)
+def test_core_jobs_match_reference_sql_at_larger_scale(spark, root, name):
+    base = f"{root}/sf0.1"
+    df = getattr(jobs, name)(spark, base)
+    cols, expected = rows_of_duckdb(duckdb_views(base), ORACLE_SQL[name])
+    assert df.columns == cols
+    only_spark, only_sql = multiset_diff(rows_of_spark(df), expected)
+    assert not only_spark and not only_sql, (only_spark[:5], only_sql[:5])
