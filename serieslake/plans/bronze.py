@@ -74,7 +74,26 @@ POPULATION_RECORD = StructType([
     StructField("Population", DoubleType()),
     StructField("Year", StringType()),
 ])
-POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(POPULATION_RECORD))])
+# A document's record array with each element kept as raw JSON text, so one
+# element that is not an object cannot void the others.
+POPULATION_DOCUMENT = StructType([StructField("data", ArrayType(StringType()))])
+
+
+def parse_records(elements: DataFrame, element_col: str = "_e") -> DataFrame:
+    """Each raw JSON element parsed on its own with the record schema.
+
+    An element that is not an object gives a row of NULL fields; a field of
+    the wrong type is NULL while the record's other fields are kept.
+    """
+    keep = [c for c in elements.columns if c != element_col]
+    records = elements.select(*keep, F.from_json(F.col(element_col), POPULATION_RECORD).alias("_r"))
+    fields = underscore_names(records.select(*keep, "_r.*"))
+    return fields.select(*keep, "Nation", "Nation_ID", "Population", "Year", "Nation_Slug")
+
+
+def underscore_names(df: DataFrame) -> DataFrame:
+    """Spaces in column names become underscores (``Nation ID`` → ``Nation_ID``)."""
+    return df.withColumnsRenamed({c: c.replace(" ", "_") for c in df.columns if " " in c})
 
 
 def land_population(population_docs: DataFrame,
@@ -88,12 +107,5 @@ def land_population(population_docs: DataFrame,
     gated = population_docs.select("doc_id", "body", json_gate("body").alias("_g"))
     valid = gated.filter(F.col("_g.is_valid") & F.col("_g.is_object"))
     parsed = valid.select("doc_id", F.from_json("body", POPULATION_DOCUMENT).alias("_doc"))
-    records = parsed.select("doc_id", F.explode("_doc.data").alias("_r"))
-    return records.select(
-        "doc_id",
-        F.col("_r.Nation").alias("Nation"),
-        F.col("_r.`Nation ID`").alias("Nation_ID"),
-        F.col("_r.Population").alias("Population"),
-        F.col("_r.Year").alias("Year"),
-        F.col("_r.`Nation Slug`").alias("Nation_Slug"),
-        ingest_time(ingest_ts).alias("_ingest_ts"))
+    elements = parsed.select("doc_id", F.explode("_doc.data").alias("_e"))
+    return parse_records(elements).withColumn("_ingest_ts", ingest_time(ingest_ts))

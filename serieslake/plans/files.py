@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.jsondoc import json_gate
-from serieslake.plans.bronze import LOOKUP_DIMS, POPULATION_DOCUMENT, ingest_time
+from serieslake.plans.bronze import LOOKUP_DIMS, POPULATION_DOCUMENT, ingest_time, parse_records
 from serieslake.sources.files import read_delimited, read_json_document
 
 # Data files holding observation lines.
@@ -94,25 +94,11 @@ def write_valid_documents(docs: DataFrame, landing_dir: str) -> None:
      .write.partitionBy("doc_id").text(landing_dir))
 
 
-def underscore_names(df: DataFrame) -> DataFrame:
-    """Spaces in column names become underscores."""
-    return df.withColumnsRenamed({c: c.replace(" ", "_") for c in df.columns if " " in c})
-
-
-def explode_records(df: DataFrame, field: str = "data", keep: list[str] | None = None
-                    ) -> DataFrame:
-    """One row per element of the ``field`` array, one column per struct field.
-
-    Other columns are dropped unless listed in ``keep``.
-    """
-    return df.select(*(keep or []), F.inline(F.col(field)))
-
-
 def ingest_population_files(spark: SparkSession, landing_dir: str,
                             ingest_ts: _dt.datetime | None = None) -> DataFrame:
     """Records of the landed population documents, read as multi-line JSON."""
     docs = read_json_document(spark, landing_dir, POPULATION_DOCUMENT)
-    records = underscore_names(explode_records(docs, "data", keep=["doc_id"]))
-    return records.select("doc_id", "Nation", "Nation_ID", "Population", "Year", "Nation_Slug",
-                          F.lit("population.json").alias("_source_file"),
-                          ingest_time(ingest_ts).alias("_ingest_ts"))
+    elements = docs.select("doc_id", F.explode("data").alias("_e"))
+    return parse_records(elements).select(
+        "doc_id", "Nation", "Nation_ID", "Population", "Year", "Nation_Slug",
+        F.lit("population.json").alias("_source_file"), ingest_time(ingest_ts).alias("_ingest_ts"))

@@ -147,3 +147,19 @@ def test_warn_rule_is_counted_while_rows_flow(spark, frames):
     counts = seen.get
     assert counts["valid_value"] == 2 and counts["valid_series_id"] == 1
     assert counts["valid_year"] == 3 and counts["valid_period"] == 1
+
+
+def test_population_document_keeps_records_around_a_bad_element(spark):
+    from serieslake.plans import bronze
+    # Made-up documents: a number and a null inside the record array, a text population.
+    docs = spark.createDataFrame(
+        [(1, '{"data": [{"Nation": "A", "Year": 2013, "Population": 5}, 7,'
+             ' {"Nation ID": "B1", "Nation": "B", "Year": "2014", "Population": 6.5}, null]}'),
+         (2, '{"data": [{"Nation": "C", "Year": 2015, "Population": "x"}], "source": []}'),
+         (3, '{"data": [{"Nation": "D"}]} trailing')],
+        "doc_id long, body string")
+    got = sorted((tuple(r) for r in bronze.land_population(docs).drop("_ingest_ts").collect()),
+                 key=repr)
+    assert got == sorted([(1, "A", None, 5.0, "2013", None), (1, None, None, None, None, None),
+                          (1, "B", "B1", 6.5, "2014", None), (1, None, None, None, None, None),
+                          (2, "C", None, None, "2015", None)], key=repr)
