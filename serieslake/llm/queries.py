@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm import (
+    attention_lm,
     byte_bpe,
     decontaminate,
     language_id,
     quality_outliers,
+    repeated_passages,
     secret_ledger,
     simhash,
+    site_quality,
     token_blocks,
 )
 from serieslake.llm.storage import Workspace
@@ -75,3 +78,24 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     network = language_id.train_network(docs.where(~held_out))
     found = language_id.predict_languages(docs, network, ["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word-frequency and attention-model scores of every document; a fifth is held out."""
+    docs = read_raw(spark, base_dir, "documents")
+    return attention_lm.score_documents(
+        docs, language_id.is_held_out(parts=5), Workspace(spark, "language-model"))
+
+
+def document_site_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, with its source as the host and its language as the path."""
+    return site_quality.site_quality(
+        read_raw(spark, base_dir, "documents"), read_raw(spark, base_dir, "labels"),
+        Workspace(spark, "site-quality"), host="source", path="lang")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the long passages that occur more than once."""
+    found = repeated_passages.remove_repeats(
+        read_raw(spark, base_dir, "documents"), Workspace(spark, "repeats"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
