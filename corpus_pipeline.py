@@ -9,7 +9,6 @@ work of those before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from serieslake.llm import byte_bpe, decontaminate, quality_outliers, secret_ledger, simhash
 from serieslake.llm.storage import Workspace
@@ -36,12 +35,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     """Replace secrets in the texts; other texts stay as they are."""
     ledger = Workspace(spark, "secrets").path("ledger")
     secret_ledger.scan_unseen(docs, ledger)
-    found = secret_ledger.with_findings(docs, ledger)
-    clean = found.withColumn("text", secret_ledger.redacted("text", "spans"))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("spans") == "", F.col("n_chars")).otherwise(
-            F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return clean.select(*docs.columns)
+    return secret_ledger.redact_documents(docs, ledger)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -100,3 +100,17 @@ def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
                 a["out"], F.substring(body, a["at"] + 1, e["start"] - a["at"]), F.lit(mark))).alias("out")),
         lambda a: F.concat(a["out"], F.substring(body, a["at"] + 1, F.length(body))))
     return F.when(F.col(spans) == "", body).otherwise(cut)
+
+
+def redact_documents(docs: DataFrame, ledger_path: str) -> DataFrame:
+    """``docs`` with the secrets in its texts replaced; ``n_chars`` follows where there is one.
+
+    Other columns may have any names and come back as they are.
+    """
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("__row"), docs["text"])
+    clean = with_findings(rows, ledger_path).withColumn("text", redacted("text", "spans"))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("spans") == "", F.col("__row.n_chars")).otherwise(
+            F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*[changed.get(c, F.col("__row").getField(c)).alias(c) for c in docs.columns])

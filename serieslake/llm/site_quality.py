@@ -56,7 +56,7 @@ class Classifier:
         size = BUCKETS + 64
         self.weights, self.bias = np.zeros(size), 0.0
         good = np.asarray(good, float)
-        share = good.mean() if len(good) else 0.5
+        share = good.mean() if len(good) else 0.0
         if not 0 < share < 1:  # one class only, or none: nothing to tell apart
             self.bias = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
             return
