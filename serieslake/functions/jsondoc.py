@@ -34,12 +34,17 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+def _any_integer(digits: str) -> int:
+    """Stands for an integer of any length, which Python would refuse to convert."""
+    return 0
+
+
 def inspect_document(text: str | None) -> tuple[bool, bool, bool, int | None]:
     """(is_valid, top level is an object, has a data array, number of records)."""
     if text is None:
         return False, False, False, None
     try:
-        doc = json.loads(text, parse_constant=_reject_constant)
+        doc = json.loads(text, parse_constant=_reject_constant, parse_int=_any_integer)
     except (ValueError, RecursionError):
         return False, False, False, None
     is_object = isinstance(doc, dict)
@@ -91,7 +96,7 @@ def field_type_counts(text: str | None) -> list[tuple[str, str, int]]:
     if text is None:
         return []
     try:
-        doc = json.loads(text, parse_constant=_reject_constant)
+        doc = json.loads(text, parse_constant=_reject_constant, parse_int=_any_integer)
     except (ValueError, RecursionError):
         return []
     data = doc.get("data") if isinstance(doc, dict) else None

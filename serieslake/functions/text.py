@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 LABEL_SEPARATOR = " — "
 
 # A base-10 integer with an optional sign and nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Precision used when sums must compare as exact decimal sums of the input values.
 EXACT_DECIMAL = "decimal(38,15)"

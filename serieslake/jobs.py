@@ -17,7 +17,7 @@ from serieslake.plans import (acquisition, analytics, bronze, files, gold, lines
                               refresh, registry, revisions, silver)
 from serieslake.session import run_dir
 from serieslake.sources.raw import RAW_TABLES, read_raw
-from serieslake.sources.sinks import read_published
+from serieslake.sources.sinks import is_folder, read_published
 from serieslake.streaming import lines as streams
 
 
@@ -543,6 +543,9 @@ def publish_current_values_by_year(spark: SparkSession, base_dir: str) -> DataFr
 def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """A stream over the landed observation files of ``base_dir``."""
     schema = read_raw(spark, base_dir, "series_values").schema
+    table = f"{base_dir.rstrip('/')}/series_values.parquet"
+    if is_folder(spark, table):
+        return streams.line_stream(spark, table, schema)
     return streams.line_stream(spark, base_dir, schema, glob="series_values.parquet")
 
 
@@ -576,7 +579,7 @@ def stream_current_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streamed lines with redeliveries dropped; dedup state bounded by landing time."""
+    """Streamed lines with redeliveries dropped, however late they come."""
     out = run_dir(spark, "stream_dedup_redeliveries")
     streams.run_dedup(_line_stream(spark, base_dir), f"{out}/lines", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/lines").select(*RAW_TABLES["series_values"])

@@ -109,7 +109,7 @@ def parse_landed_lines(responses: DataFrame, files: list[str] | None = None) ->
         ends = c if ends is None else ends | c
     ok = responses.filter((F.col("status") == 200) & F.col("error").isNull() & ends
                           & F.col("content").isNotNull())
-    lines = F.split(F.decode(F.col("content"), "UTF-8"), r"\r?\n", -1)
+    lines = F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n", -1)
     exploded = ok.select("response_id", F.posexplode(lines).alias("_pos", "_line"))
     body = exploded.filter((F.col("_pos") > 0) & (F.col("_line") != ""))
     fields = F.split(F.col("_line"), "\t", -1)
@@ -182,7 +182,7 @@ def listing_entries(pages: DataFrame) -> DataFrame:
     hour = F.pmod(g(4).cast("int"), F.lit(12)) + F.when(g(6) == "PM", 12).otherwise(0)
     name = F.when(F.regexp_extract("_m", r"(?U)^\S+ +\S+ [AP]M +[0-9]+ <[aA](\s[^>]*)?>", 0) != "",
                   g(8)).otherwise(g(9))
-    modified = F.make_timestamp(g(3).cast("int"), g(1).cast("int"), g(2).cast("int"), hour,
+    modified = F.try_make_timestamp(g(3).cast("int"), g(1).cast("int"), g(2).cast("int"), hour,
                                 g(5).cast("int"), F.lit(0), F.lit("UTC"))
     return matches.select("page_id", "fetched_at", name.alias("file_name"),
                           modified.alias("modified_at"), g(7).cast("long").alias("size"))

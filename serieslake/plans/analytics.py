@@ -274,31 +274,33 @@ def series_linear_trend(current: DataFrame) -> DataFrame:
                F.col("_r") * F.col("_r")).alias("r_squared"))
 
 
-def forecast_annual_value(current: DataFrame, horizon: int = 1, window_years: int = 10,
-                          ) -> DataFrame:
+def forecast_annual_value(current: DataFrame, horizon: int = 1,
+                          half_life: float = 3.0) -> DataFrame:
     """Forecast each series' annual value ``horizon`` years past its last annual value.
 
-    The method is a local linear trend: an ordinary least-squares line
-    over the series' last ``window_years`` annual values, extrapolated from the
-    last observed year.  Series with one value fall back to that value (naive).
-    The fit is an aggregate per series, so no series history leaves Spark.
+    The method is a least-squares line through all of the series' annual values, each
+    counting half as much as one ``half_life`` years later.  A series with one value
+    falls back to that value (naive).  The fit is an aggregate per series, so no series
+    history leaves Spark.
     """
     a = _annual(current, non_null=True).select("series_id", "year", "value")
     last = a.groupBy("series_id").agg(F.max(F.struct("year", "value")).alias("_last"))
-    recent = (a.join(last, "series_id")
-              .filter(F.col("year") > F.col("_last.year") - F.lit(window_years))
-              .withColumn("_x", F.col("year").cast("double")))
-    fit = recent.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.regr_slope("value", "_x").alias("_slope"),
-        F.regr_intercept("value", "_x").alias("_intercept"),
-        F.first("_last").alias("_last"))
-    target = F.col("_last.year") + F.lit(horizon)
-    trend = F.col("_intercept") + F.col("_slope") * target.cast("double")
-    use_trend = (F.col("n_years") >= 2) & F.col("_slope").isNotNull()
+    # Years count from the last one, which keeps the sums small.
+    rows = a.join(last, "series_id").withColumn("_x", (F.col("year") - F.col("_last.year")).cast("double"))
+    w, x, y = F.pow(F.lit(2.0), F.col("_x") / half_life), F.col("_x"), F.col("value")
+    fit = rows.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_years"), F.first("_last").alias("_last"),
+        F.sum(w).alias("_w"), (F.sum(w * x) / F.sum(w)).alias("_mx"),
+        (F.sum(w * y) / F.sum(w)).alias("_my"), F.sum(w * x * x).alias("_xx"),
+        F.sum(w * x * y).alias("_xy"))
+    spread = F.col("_xx") - F.col("_w") * F.col("_mx") * F.col("_mx")
+    slope = (F.col("_xy") - F.col("_w") * F.col("_mx") * F.col("_my")) / F.nullif(spread, F.lit(0.0))
+    trend = F.col("_my") + slope * (F.lit(float(horizon)) - F.col("_mx"))
+    use_trend = (F.col("n_years") >= 2) & trend.isNotNull()
     return fit.select(
         "series_id", F.col("_last.year").alias("last_year"),
-        F.col("_last.value").alias("last_value"), target.cast("int").alias("forecast_year"),
+        F.col("_last.value").alias("last_value"),
+        (F.col("_last.year") + F.lit(horizon)).cast("int").alias("forecast_year"),
         F.when(use_trend, trend).otherwise(F.col("_last.value")).alias("forecast_value"),
         F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("naive")).alias("method"),
         "n_years")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.jsondoc import json_gate
 from serieslake.plans.bronze import LOOKUP_DIMS, POPULATION_DOCUMENT, ingest_time, parse_records
-from serieslake.sources.files import read_delimited, read_json_document
+from serieslake.sources.files import read_delimited, read_json_document, trim_strings
+from serieslake.sources.sinks import folder_exists
 
 # Data files holding observation lines.
 DATA_FILES = ["pr.data.0.Current", "pr.data.1.AllData"]
@@ -28,7 +29,7 @@ def write_landed_files(files: DataFrame, landing_dir: str) -> None:
 
     ``landing_dir`` must not exist yet; nothing already there is replaced.
     """
-    (files.select("file_name", F.decode("content", "UTF-8").alias("value"))
+    (files.select("file_name", F.make_valid_utf8(F.col("content").cast("string")).alias("value"))
      .repartition("file_name")
      .write.partitionBy("file_name").text(landing_dir))
 
@@ -44,16 +45,6 @@ def with_lineage(df: DataFrame, source_file: str,
                            "_ingest_ts": ingest_time(ingest_ts)})
 
 
-def as_lookup(df: DataFrame, code_col: str = "code", name_col: str = "name") -> DataFrame:
-    """The first two data columns as code and name, whatever their header says."""
-    data_cols = [c for c in df.columns if c not in ("_source_file", "_ingest_ts")]
-    if len(data_cols) < 2:
-        raise ValueError(f"a lookup needs two columns, got {data_cols}")
-    return df.select(F.col(f"`{data_cols[0]}`").alias(code_col),
-                     F.col(f"`{data_cols[1]}`").alias(name_col),
-                     *[c for c in ("_source_file", "_ingest_ts") if c in df.columns])
-
-
 def ingest_delimited(spark: SparkSession, landing_dir: str, file_name: str,
                      ingest_ts: _dt.datetime | None = None) -> DataFrame:
     """A landed headed tab-delimited file as trimmed text with lineage."""
@@ -67,21 +58,24 @@ def ingest_observation_files(spark: SparkSession, landing_dir: str,
     """Observation lines of the landed data files, bound by header."""
     cols = ["series_id", "year", "period", "value", "footnote_codes", "_source_file",
             "_ingest_ts"]
-    out = None
+    out = with_lineage(spark.createDataFrame([], "series_id string, year string, period string, "
+                       "value string, footnote_codes string"), "", ingest_ts)
     for name in file_names or DATA_FILES:
-        df = ingest_delimited(spark, landing_dir, name, ingest_ts).select(*cols)
-        out = df if out is None else out.unionByName(df)
+        if folder_exists(spark, _file_path(landing_dir, name)):  # some were never saved
+            out = out.unionByName(ingest_delimited(spark, landing_dir, name, ingest_ts).select(*cols))
     return out
 
 
 def ingest_lookup_files(spark: SparkSession, landing_dir: str,
                         ingest_ts: _dt.datetime | None = None) -> DataFrame:
     """The five landed lookup files as (dim, code, name) bound by position, with lineage."""
-    out = None
+    fields = "code string, name string"  # the reader binds them by position
+    out = with_lineage(spark.createDataFrame([], f"dim string, {fields}"), "", ingest_ts)
     for dim in LOOKUP_DIMS:
-        df = as_lookup(ingest_delimited(spark, landing_dir, f"pr.{dim}", ingest_ts))
-        df = df.select(F.lit(dim).alias("dim"), "code", "name", "_source_file", "_ingest_ts")
-        out = df if out is None else out.unionByName(df)
+        path = _file_path(landing_dir, f"pr.{dim}")
+        if folder_exists(spark, path):  # some were never saved
+            rows = trim_strings(spark.read.schema(fields).csv(path, sep="\t", header=True))
+            out = out.unionByName(with_lineage(rows.withColumn("dim", F.lit(dim)), f"pr.{dim}", ingest_ts))
     return out
 
 

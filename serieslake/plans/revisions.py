@@ -168,16 +168,21 @@ def release_diff(lines: DataFrame, pair: DataFrame | tuple[int, int]) -> DataFra
     """Keys added, removed or changed in value between two releases.
 
     ``pair`` is (old_release, new_release), as a tuple or a one-row DataFrame
-    (such as ``default_release_pair``).
+    (such as ``default_release_pair``); more than one row is an error, and none
+    gives an empty result.  Only the lines of the two releases are read and grouped.
     """
-    if isinstance(pair, tuple):
-        pair = lines.sparkSession.createDataFrame([pair], "old_release long, new_release long")
-    per_release = release_values(lines).select(*KEY, "release_id", "value")
-    p = F.broadcast(pair.limit(1))
-    old = (per_release.join(p, F.col("release_id") == F.col("old_release"))
-           .select(*KEY, F.col("value").alias("old_value"), F.lit(True).alias("_in_old")))
-    new = (per_release.join(p, F.col("release_id") == F.col("new_release"))
-           .select(*KEY, F.col("value").alias("new_value"), F.lit(True).alias("_in_new")))
+    if not isinstance(pair, tuple):
+        found = pair.select("old_release", "new_release").take(2)
+        if len(found) > 1:
+            raise ValueError("release_diff compares one pair of releases")
+        pair = tuple(found[0]) if found else (None, None)
+
+    def side(release: int | None, name: str) -> DataFrame:
+        own = lines.filter(F.col("release_id") == F.lit(release).cast("long"))
+        return release_values(own).select(*KEY, F.col("value").alias(f"{name}_value"),
+                                          F.lit(True).alias(f"_in_{name}"))
+
+    old, new = side(pair[0], "old"), side(pair[1], "new")
     both = old.join(new, KEY, "full_outer")
     status = (F.when(F.col("_in_old").isNull(), F.lit("added"))
               .when(F.col("_in_new").isNull(), F.lit("removed"))

@@ -23,6 +23,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system it names."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of many part files."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _add_pointer(spark: SparkSession, path: str, version: str) -> None:
     """Add a pointer to ``version``; its name sorts after all earlier pointers."""
     name = f"{_POINTER}-{time.time_ns():020d}-{uuid.uuid4().hex}"

@@ -25,7 +25,7 @@ from serieslake.functions.text import blank_to_null, parse_double, parse_int, tr
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.plans.bronze import OBSERVATION_TEXT
 from serieslake.plans.revisions import CURRENT_COLUMNS, KEY
-from serieslake.sources.sinks import publish, read_published
+from serieslake.sources.sinks import folder_exists, publish, read_published
 
 
 def line_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -157,17 +157,30 @@ def run_current_values(lines: DataFrame, releases: DataFrame, table_dir: str,
 
 # --- redelivery dedup -----------------------------------------------------------------------
 
-def dedup_redeliveries(lines: DataFrame, max_lateness: str = "30 days") -> DataFrame:
-    """Lines with a line_id not seen before; dedup state is bounded by landing time."""
-    return lines.withWatermark("landed_at", max_lateness).dropDuplicatesWithinWatermark(
-        ["line_id"])
+def append_new_lines(batch: DataFrame, table_dir: str) -> None:
+    """Append the lines of ``batch`` whose line_id the table doesn't have yet.
+
+    Copies of a line share its landing time, so only the folders of the batch's own
+    landing days are compared, however late a line comes.  A batch that is run again
+    finds what it wrote before and adds the rest.
+    """
+    spark = batch.sparkSession
+    new = batch.withColumn("landing_day", F.to_date("landed_at")).dropDuplicates(["line_id"])
+    if folder_exists(spark, table_dir):
+        written = spark.read.schema(new.schema).parquet(table_dir).select("landing_day", "line_id")
+        days = new.select("landing_day").distinct()
+        new = new.join(written.join(days, "landing_day", "left_semi"), ["landing_day", "line_id"],
+                       "left_anti")
+    new.write.mode("append").partitionBy("landing_day").parquet(table_dir)
 
 
 def run_dedup(lines: DataFrame, table_dir: str, checkpoint: str,
-              max_lateness: str = "30 days", every: str | None = None) -> StreamingQuery | None:
-    writer = (dedup_redeliveries(lines, max_lateness).writeStream.format("parquet")
-              .option("path", table_dir).outputMode("append"))
-    return _run(writer, checkpoint, every)
+              every: str | None = None) -> StreamingQuery | None:
+    """Write each line once, in folders by landing day."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new_lines(batch, table_dir)
+
+    return _run(lines.writeStream.foreachBatch(write), checkpoint, every)
 
 
 # --- late-line routing -------------------------------------------------------------------------
