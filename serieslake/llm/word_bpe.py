@@ -19,6 +19,10 @@ RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Beyond these characters a chunk is given to the library whole.
 LATIN = regex.compile(r"[!-~¡-ɏ]*")
 REMEMBERED = 500_000
+#: The tokenizer's alphabet: visible Latin-1 bytes stand for themselves, the other bytes
+#: for the characters from U+0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+ALPHABET = {byte: 0x100 + n for n, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
 class WordEncoder:
@@ -28,6 +32,8 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        # The library finds the vocabulary's special tokens in plain texts too.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
         self.runs: dict[str, bytes] = {}
 
@@ -35,15 +41,15 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _run(self, run: str) -> bytes:
-        if run.isascii():
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(run)])
-        else:
-            ids = self._whole(run)
+        letters = run if run.isascii() else run.encode().decode("latin-1").translate(ALPHABET)
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         if len(self.runs) < REMEMBERED:
             self.runs[run] = ids
         return ids
 
     def _new(self, chunk: str) -> bytes:
+        if "<" in chunk and any(t in chunk for t in self.special):
+            return self._whole(chunk)
         if chunk.isascii() and chunk.isprintable():
             plain = chunk.lower()
         elif LATIN.fullmatch(chunk):
