@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Separator of the readable series label: space, EM DASH (U+2014), space.
@@ -43,13 +43,29 @@ def parse_double(c: str | Column) -> Column:
 
 
 def exact_decimal(c: str | Column) -> Column:
-    """Exact decimal image of a value parsed from short decimal text (for exact sums)."""
-    return col_of(c).try_cast(EXACT_DECIMAL)
+    """A double as the decimal of its shortest text; NULL if too large or too fine for one."""
+    found = col_of(c).try_cast(EXACT_DECIMAL)
+    return F.when(found.cast("double") == col_of(c), found)
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean taken exactly in decimal (as a double), so cancelling values give exactly 0."""
-    return F.avg(exact_decimal(c))
+def exact_sum(c: str | Column) -> Column:
+    """Exact decimal sum of the non-NULL values; NULL if one of them or the sum has no exact decimal."""
+    exact = exact_decimal(c)
+    return F.when(F.count(exact) == F.count(col_of(c)), F.try_sum(exact))
+
+
+def exact_mean(c: str | Column, window: WindowSpec | None = None) -> Column:
+    """Mean taken exactly in decimal (as a double), so cancelling values give exactly 0.
+
+    Where a value is too large or too fine for an exact decimal, the mean of the doubles.
+    """
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
+    exact = exact_decimal(c)
+    return F.coalesce(
+        F.when(over(F.count(exact)) == over(F.count(col_of(c))), over(F.try_avg(exact)).cast("double")),
+        over(F.avg(col_of(c))))
 
 
 def build_label(*names: str | Column, sep: str = LABEL_SEPARATOR) -> Column:

@@ -66,7 +66,7 @@ def rolling_four_quarter_mean(current: DataFrame) -> DataFrame:
     """Mean over each quarter and the three calendar quarters before it."""
     w = Window.partitionBy("series_id").orderBy("_q").rangeBetween(-3, 0)
     q = _quarterly(current)
-    return q.select(*KEY, exact_mean("value").over(w).cast("double").alias("rolling_mean"),
+    return q.select(*KEY, exact_mean("value", w).alias("rolling_mean"),
                     F.count("value").over(w).cast("int").alias("quarters_used"))
 
 
@@ -75,8 +75,7 @@ def rebase_index_to_year(current: DataFrame, base_year: int = 2017) -> DataFrame
     w = Window.partitionBy("series_id")
     q = (current.filter(F.col("period").isin(*QUARTERS))
          .withColumn("base_mean",
-                     exact_mean(F.when(F.col("year") == base_year, F.col("value")))
-                     .over(w).cast("double")))
+                     exact_mean(F.when(F.col("year") == base_year, F.col("value")), w)))
     rebased = F.when(F.col("base_mean") != 0,
                      F.lit(100.0) * F.col("value") / F.col("base_mean"))
     return (q.filter(F.col("base_mean").isNotNull())
@@ -145,17 +144,16 @@ def longest_growth_streak(current: DataFrame) -> DataFrame:
     q = _quarterly(current)
     prev = Window.partitionBy("series_id").orderBy("_q").rangeBetween(-1, -1)
     q = q.withColumn("_prev", F.first("value").over(prev))
-    rises = q.filter(F.col("value").isNotNull() & F.col("_prev").isNotNull()
-                     & (F.col("value") > F.col("_prev")))
-    order = Window.partitionBy("series_id").orderBy("_q")
-    runs = (rises.withColumn("_grp", F.col("_q") - F.row_number().over(order))
+    # Quarters that did not rise stay, as a run of length 0, so that every series has a row.
+    rise = F.when(F.col("value") > F.col("_prev"), F.col("_q"))
+    order = Window.partitionBy("series_id").orderBy("_q").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (q.withColumn("_rise", rise)
+            .withColumn("_grp", F.col("_rise") - F.count("_rise").over(order))
             .groupBy("series_id", "_grp")
-            .agg(F.count(F.lit(1)).alias("_len"), F.max("_q").alias("_end")))
+            .agg(F.count("_rise").alias("_len"), F.max("_rise").alias("_end")))
     best = runs.groupBy("series_id").agg(F.max(F.struct("_len", "_end")).alias("_b"))
-    series = q.select("series_id").distinct()
-    return (series.join(best, "series_id", "left")
-            .select("series_id",
-                    F.coalesce(F.col("_b._len"), F.lit(0)).cast("int").alias("streak_quarters"),
+    return (best.select("series_id",
+                    F.col("_b._len").cast("int").alias("streak_quarters"),
                     index_to_year("_b._end").alias("streak_end_year"),
                     F.when(F.col("_b._end").isNotNull(), index_to_period("_b._end"))
                     .alias("streak_end_period")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.functions.text import EXACT_DECIMAL
+from serieslake.functions.text import exact_sum
 from serieslake.operators.calendar import QUARTERS
 from serieslake.operators.diff import surplus_rows
 from serieslake.operators.joins import broadcast_if_bounded
@@ -68,15 +68,17 @@ def yearly_quarter_sums(observations: DataFrame, periods: list[str] | None = Non
     """Per (series_id, year): sum of non-NULL values over ``periods``, with counts.
 
     The sum is taken exactly in decimal and returned as a double; with
-    ``exact=True`` the decimal sum is kept as ``exact_sum`` for ranking.
+    ``exact=True`` the decimal sum is kept as ``exact_sum`` for ranking.  It is NULL
+    where a value is too large or too fine for it; the sum is then that of the doubles.
     """
     periods = periods or QUARTERS
     rows = observations.filter(F.col("period").isin(*periods))
     out = rows.groupBy("series_id", "year").agg(
-        F.sum(F.col("value").cast(EXACT_DECIMAL)).alias("exact_sum"),
+        exact_sum("value").alias("exact_sum"),
+        F.sum("value").alias("_sum"),
         F.count(F.lit(1)).alias("row_count"),
         F.count("value").alias("value_count"))
-    out = out.withColumn("summed_value", F.col("exact_sum").cast("double"))
+    out = out.withColumn("summed_value", F.coalesce(F.col("exact_sum").cast("double"), "_sum"))
     cols = ["series_id", "year", "summed_value", "row_count", "value_count"]
     return out.select(*cols, "exact_sum") if exact else out.select(*cols)
 
@@ -87,8 +89,10 @@ def best_years(observations: DataFrame, ties: str = "earliest",
 
     ``ties`` is ``earliest``, ``latest`` or ``all``.
     """
-    sums = yearly_quarter_sums(observations, periods, exact=True)
-    best = top_per_group(sums, ["series_id"], "exact_sum", "year", ties=ties,
+    # Doubles keep the order of the exact sums, which decide where two doubles are equal.
+    sums = yearly_quarter_sums(observations, periods, exact=True).withColumn(
+        "_rank", F.struct("summed_value", "exact_sum"))
+    best = top_per_group(sums, ["series_id"], "_rank", "year", ties=ties,
                          carry=["summed_value"])
     return best.select("series_id", F.col("year").alias("best_year"), "summed_value")
 
@@ -112,10 +116,13 @@ def series_best_year(observations: DataFrame, series: DataFrame, ties: str = "ea
 SERIES_BEST_YEAR_SPARK_SQL = """
 SELECT series_id, ifnull(series_label, 'Unknown series') AS series_label,
        -top.before AS best_year, double(top.total) AS summed_value
-FROM (SELECT series_id, max(named_struct('total', total, 'before', -year)) AS top
-      FROM (SELECT series_id, year, sum(value :: DECIMAL(38, 15)) AS total
-            FROM {observations} WHERE period BETWEEN 'Q01' AND 'Q04' AND length(period) = 3
-            GROUP BY ALL)
+FROM (SELECT series_id, max(named_struct('total', ifnull(double(exact), about), 'exact', exact,
+                                             'before', -year)) AS top
+      FROM (SELECT series_id, year, sum(value) AS about,
+                   if(count(value) = count_if(double(fine) = value), try_sum(fine), NULL) AS exact
+            FROM (SELECT *, try_cast(value AS DECIMAL(38, 15)) AS fine FROM {observations}
+                  WHERE period BETWEEN 'Q01' AND 'Q04' AND length(period) = 3)
+            GROUP BY series_id, year)
       GROUP BY series_id)
 LEFT JOIN (SELECT series_id, series_label FROM {series}) USING (series_id)
 """

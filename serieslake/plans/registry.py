@@ -117,20 +117,20 @@ def sector_hierarchy_paths(code_lookups: DataFrame, dim: str = "sector") -> Data
             .select(F.trim("code").alias("code"), F.trim("name").alias("name"),
                     F.coalesce(F.col("display_level"), F.lit(0)).alias("level"),
                     "selectable", "sort_sequence", "source_file")
-            .distinct()
-            .select("code", "name", "level", "sort_sequence"))
-    levels = sorted(r[0] for r in rows.select("level").distinct().collect())
-    before = (Window.partitionBy(F.lit(dim)).orderBy("sort_sequence", "code", "name")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    node = F.struct("sort_sequence", "code", "name")
+            .distinct())
+    levels = sorted(r[0] for r in rows.select("level").distinct().collect()) or [0]
+    # One partition: a code list is short.  The number tells rows with the same code apart.
+    place = Window.partitionBy(F.lit(dim)).orderBy("sort_sequence", "code", "name", "selectable", "source_file", "level")
+    rows = rows.withColumn("_n", F.row_number().over(place))
+    before = Window.partitionBy(F.lit(dim)).orderBy("_n").rowsBetween(Window.unboundedPreceding, -1)
+    node = F.struct("_n", "code")
     for lv in levels:
         rows = rows.withColumn(f"_last{lv}",
                                F.last(F.when(F.col("level") == lv, node), ignorenulls=True)
                                .over(before))
-    parent = F.greatest(*[F.when(F.col("level") > lv, F.col(f"_last{lv}")) for lv in levels]) \
-        if len(levels) > 1 else F.lit(None)
+    parent = F.array_max(F.array(*[F.when(F.col("level") > lv, F.col(f"_last{lv}")) for lv in levels]))
     nodes = rows.select("code", "name", "sort_sequence",
-                        F.struct("sort_sequence", "code", "name").alias("_self"),
+                        node.alias("_self"),
                         parent.alias("_parent"))
     links = nodes.select(F.col("_self").alias("_child"), F.col("_parent").alias("_up"))
     walk = nodes.select("code", "name", "sort_sequence",

@@ -7,7 +7,6 @@ folder is only created when that setting is absent (for example in tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
                   or sc.getCheckpointDir())
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="serieslake-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -61,6 +62,6 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     path = f"{shared_dir(spark)}/serieslake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from serieslake import jobs
 from serieslake.functions.jsondoc import inspect_document
 from serieslake.functions.text import parse_double, parse_int
-from serieslake.plans import acquisition, files, revisions
+from serieslake.plans import acquisition, analytics, files, gold, registry, revisions
 from serieslake.session import run_dir
 from serieslake.sources import read_raw
 from serieslake.streaming import lines as streams
@@ -77,3 +77,39 @@ def test_streams_read_a_table_of_many_files(spark, root):
     for job in (jobs.stream_dedup_redeliveries, jobs.stream_daily_landing_counts):
         one, many = job(spark, f"{root}/sf0.001"), job(spark, work)
         assert one.count() > 0 and one.exceptAll(many).count() == many.exceptAll(one).count() == 0
+
+
+def test_sums_and_means_of_very_large_and_very_small_values(spark):
+    rows = [("A", 2014, "Q01", 1e30), ("A", 2015, "Q01", 2.5), ("B", 2014, "Q01", 1e-16),
+            ("B", 2015, "Q01", 3e-16), ("C", 2014, "Q01", 0.1), ("C", 2014, "Q02", 0.2),
+            ("C", 2015, "Q01", 0.3), ("D", 2014, "Q01", None), ("D", 2015, "Q01", -1e30)]
+    obs = spark.createDataFrame(rows, "series_id string, year int, period string, value double")
+    want = {("A", 2014, 1e30), ("B", 2015, 3e-16), ("C", 2014, 0.3), ("D", 2015, -1e30)}
+    assert {tuple(r) for r in gold.best_years(obs).collect()} == want
+    assert {tuple(r) for r in gold.best_years(obs, "all").collect()} == want | {("C", 2015, 0.3)}
+    series = spark.createDataFrame([], "series_id string, series_label string")
+    found = gold.series_best_year_sql(spark, obs, series).select("series_id", "best_year", "summed_value")
+    assert {tuple(r) for r in found.collect()} == want
+    means = {(r["series_id"], r["year"]): r["rolling_mean"]
+             for r in analytics.rolling_four_quarter_mean(obs).where("period = 'Q01'").collect()}
+    assert means["A", 2014] == 1e30 and means["B", 2014] == 1e-16 and means["C", 2014] == 0.1
+    assert {r["base_mean"] for r in analytics.rebase_index_to_year(obs, 2014).collect()} == {1e30, 1e-16, 0.15}
+
+
+def test_sector_paths_with_one_level_and_with_a_repeated_parent(spark):
+    schema = ("dim string, code string, name string, display_level int, selectable string, "
+              "sort_sequence int, source_file string")
+    flat = spark.createDataFrame([("sector", c, c, 0, "T", n, "f") for n, c in enumerate("ab")], schema)
+    assert sorted(r["path"] for r in registry.sector_hierarchy_paths(flat).collect()) == ["a", "b"]
+    twice = spark.createDataFrame([("sector", "a", "a", 0, "T", 1, "f"), ("sector", "a", "a", 0, "F", 1, "f"),
+                                   ("sector", "b", "b", 1, "T", 2, "f")], schema)
+    assert sorted(r["path"] for r in registry.sector_hierarchy_paths(twice).collect()) == ["a", "a", "a/b"]
+    assert registry.sector_hierarchy_paths(flat.limit(0)).count() == 0
+
+
+def test_a_series_without_growth_has_a_streak_of_length_zero(spark):
+    rows = [("A", 2014, q, v) for q, v in (("Q01", 1.0), ("Q02", 2.0), ("Q03", 3.0), ("Q04", 2.0))]
+    rows += [("B", 2014, "Q01", 2.0), ("B", 2014, "Q02", None)]
+    obs = spark.createDataFrame(rows, "series_id string, year int, period string, value double")
+    assert {tuple(r) for r in analytics.longest_growth_streak(obs).collect()} == {
+        ("A", 2, 2014, "Q03"), ("B", 0, None, None)}
