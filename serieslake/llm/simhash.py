@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.arrow import with_text_columns
@@ -139,6 +139,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         lambda batches: _links_of_sorted(batches, max_bits), "a bigint, b bigint").distinct()
 
 
+def _first_of_components(fingerprints: DataFrame, first: Column, work: Workspace, max_bits: int) -> DataFrame:
+    """(root, fp, first) for each distinct fp: its component, and the smallest ``first`` among its rows."""
+    by_fp = work.keep(fingerprints.groupBy("fp").agg(F.min(first).alias("first")), "fingerprints")
+    roots = work.keep(connected_components(fingerprint_links(by_fp.select("fp"), max_bits), work), "roots")
+    return by_fp.join(roots, by_fp["fp"] == roots["node"], "left").select(
+        F.coalesce("root", "fp").alias("root"), "fp", "first")
+
+
 def near_duplicates(fingerprints: DataFrame, work: Workspace, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) for each row of (doc_id, fp).
 
@@ -146,24 +154,22 @@ def near_duplicates(fingerprints: DataFrame, work: Workspace, max_bits: int = MA
     included.  Documents without words share fingerprint 0 and so a component.  A NULL
     doc_id is never the smallest unless its component has no other.
     """
-    by_fp = work.keep(fingerprints.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = work.keep(connected_components(fingerprint_links(by_fp.select("fp"), max_bits), work), "roots")
-    placed = by_fp.join(roots, by_fp["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    placed = _first_of_components(fingerprints, F.col("doc_id"), work, max_bits)
     least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     component = placed.join(least, "root").select("fp", "component_id")
     return fingerprints.join(component, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, work: Workspace) -> DataFrame:
-    """The documents with the smallest doc_id of their component, with all their columns.
+    """One document of each component, with all its columns: the one with the smallest doc_id.
 
-    Rows that repeat a whole document are reduced to one.  Rows without a doc_id stay
-    when nothing else is in their component.
+    Rows are told apart by a key of their own, so different texts stay when they share a
+    doc_id or have none.  A row without a doc_id stands for its component only when no
+    other row there has one.
     """
-    fps = work.keep(add_fingerprints(docs, ["doc_id"]), "documents")
-    chosen = near_duplicates(fps, work).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = chosen.select(F.col("doc_id").alias("__id")).distinct()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["__id"]), "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return kept.withColumn("__n", first).where("__n = 1").drop("__n")
+    keyed = work.keep(docs.withColumn("__key", F.monotonically_increasing_id()), "keyed")
+    fps = work.keep(add_fingerprints(
+        keyed.withColumn("__hash", F.xxhash64("text")), ["doc_id", "__hash", "__key"]), "documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__hash", "__key")
+    chosen = _first_of_components(fps, order, work, MAX_BITS).groupBy("root").agg(F.min("first").alias("first"))
+    return keyed.join(chosen.select("first.__key"), "__key", "left_semi").drop("__key")
