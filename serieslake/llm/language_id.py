@@ -118,18 +118,19 @@ def is_held_out(doc_id: str = "doc_id", parts: int = 3) -> Column:
 def train_network(labelled: DataFrame, per_language: int = 400) -> ByteNetwork:
     """A network for the languages of ``labelled`` (doc_id, text, lang).
 
-    The sample depends only on the ids.  Rows without a language or text teach nothing;
-    without any labelled row the network knows no language.
+    The sample depends only on the documents, whatever their order.  Rows without a
+    language or text teach nothing; without any labelled row the network knows no language.
     """
     known = labelled.where("lang is not null and length(text) > 0")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    ident = F.col("doc_id").cast("string")
     # A passage of one window from a place that the id decides.
-    place = F.pmod(F.xxhash64(F.lit("place"), F.col("doc_id").cast("string")), F.greatest(
+    place = F.pmod(F.xxhash64(F.lit("place"), ident), F.greatest(
         F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1
-    passages = known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "lang", F.substring(F.col("text"), place, F.lit(WINDOW)).alias("passage"))
-    rows = passages.orderBy("lang", "passage").limit(10_000).collect()
+    passages = known.select("lang", F.xxhash64(ident, "text").alias("h"),
+                            F.substring(F.col("text"), place, F.lit(WINDOW)).alias("passage"))
+    order = Window.partitionBy("lang").orderBy("h", "passage")
+    chosen = passages.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    rows = chosen.select("lang", "passage").orderBy("lang", "passage").collect()
     network = ByteNetwork(sorted({r["lang"] for r in rows}))
     if rows:
         index = {name: i for i, name in enumerate(network.languages)}
