@@ -15,11 +15,13 @@ documents change nothing; an empty benchmark leaves every document clean.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from serieslake.llm.arrow import with_text_columns
 from serieslake.llm.storage import Workspace
 
 WINDOW = 13
+#: A longer run of hit words is cut from a text, however little of the text it is.
+LONGEST_RUN = 50
 #: Words of test items in one automaton; it has at most twice as many states.
 PORTION_WORDS = 100_000
 #: A-Z become a-z; digits, letters and all bytes of other characters stay; the rest parts words.
@@ -209,3 +213,35 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, work: Workspace) ->
     held = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("__row"), docs["text"])
     found = with_hits(held, ["__row"], benchmark, work).withColumn("n_hit", F.size("hit_words"))
     return found.where(~contaminated()).select("__row.*")
+
+
+def cut_runs(text: str | None, hit: np.ndarray, longest: int = LONGEST_RUN) -> str | None:
+    """The text without its runs of more than ``longest`` hit words.
+
+    All runs go when at least one in twenty words is hit.  What stands between other words
+    stays as it is.
+    """
+    if text is None or not len(hit):
+        return text
+    data = text.encode("utf-8", "surrogatepass")
+    words = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(WORD_BYTES))]
+    least = 1 if 20 * len(hit) >= len(words) else longest + 1
+    hit = np.sort(hit)
+    left, at = [], 0
+    for run in np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1):
+        if len(run) >= least:
+            left.append(data[at:words[run[0]][0]])
+            at = words[run[-1]][1]
+    return b"".join([*left, data[at:]]).decode("utf-8", "surrogatepass")
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, work: Workspace,
+                     longest: int = LONGEST_RUN) -> DataFrame:
+    """All documents, with benchmark passages cut from their texts as ``cut_runs`` does."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
+        return pd.Series([cut_runs(t, h, longest) for t, h in zip(texts, hits, strict=True)], dtype=object)
+
+    held = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("__row"), docs["text"])
+    found = with_hits(held, ["__row"], benchmark, work)
+    return found.withColumn("__row", F.col("__row").withField("text", cut("__row.text", "hit_words"))).select("__row.*")
