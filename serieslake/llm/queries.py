@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from serieslake.llm import (
     attention_lm,
     byte_bpe,
+    centroids,
     decontaminate,
     language_id,
     quality_outliers,
@@ -18,6 +19,7 @@ from serieslake.llm import (
     simhash,
     site_quality,
     token_blocks,
+    whitening,
 )
 from serieslake.llm.storage import Workspace
 from serieslake.session import shared_dir
@@ -99,3 +101,31 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeats(
         read_raw(spark, base_dir, "documents"), Workspace(spark, "repeats"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings after ten rounds, with the squared distances to their centroids."""
+    work = Workspace(spark, "centroids")
+    order = F.sha2(F.concat(F.lit("3:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
+    found = centroids.Clustering(read_raw(spark, base_dir, "embeddings"), work, order)
+    for _ in range(10):
+        found.move()
+    rows = work.keep(found.assigned(), "assigned")
+    sums = {r.cluster: r.total for r in rows.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in found.centroids]
+    each = spark.createDataFrame(
+        [(j, int(total), int(sum(sums.values())), digests[j]) for j, total in sums.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(each), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their eight leading components, scaled to unit variance."""
+    rows = whitening.whitened(
+        read_raw(spark, base_dir, "embeddings"), Workspace(spark, "whitening"), offset=100_000)
+    each = F.posexplode(F.arrays_zip("values", "explained"))
+    return rows.select("id", "n", "deviation", "identity_error", each.alias("at", "c")).select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation",
+        F.col("c.values").alias("whitened"), F.col("c.explained").alias("explained"), "identity_error")
