@@ -13,6 +13,7 @@ from serieslake.llm import (
     centroids,
     decontaminate,
     language_id,
+    personal_data,
     quality_outliers,
     repeated_passages,
     secret_ledger,
@@ -129,3 +130,15 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("id", "n", "deviation", "identity_error", each.alias("at", "c")).select(
         F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation",
         F.col("c.values").alias("whitened"), F.col("c.explained").alias("explained"), "identity_error")
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document, by fixed rules and by votes of labelers."""
+    found = personal_data.find(read_raw(spark, base_dir, "documents"), Workspace(spark, "personal-data"))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long")
+    return found.select(
+        F.col("id").alias("doc_id"), *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
