@@ -3,8 +3,9 @@
 ``base_dir`` is the folder holding the raw tables as ``<name>.parquet``.  Every
 job reads the raw tables, derives the layers it needs with the library
 operators, applies its default parameters and returns a DataFrame.  Jobs that
-persist data (refresh, publish, streaming, landing) write under the session's
-shared folder (``spark.checkpoint.dir``).
+persist data keep it under the session's shared folder (``spark.checkpoint.dir``),
+in a place that belongs to ``base_dir``: running a job again replaces its table,
+or goes on where the last run stopped.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ import datetime as _dt
 from serieslake.plans import (acquisition, analytics, bronze, files, gold, lines, population,
                               refresh, registry, revisions, silver)
 from serieslake.session import run_dir
-from serieslake.sources.raw import RAW_TABLES, read_raw
+from serieslake.sources.raw import read_raw
 from serieslake.sources.sinks import is_folder, read_published
+from serieslake.sources.tables import PartedTable, TableStore
 from serieslake.streaming import lines as streams
 
 
@@ -97,44 +99,44 @@ def latest_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def land_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed data line as trimmed text, with its release file and the run time."""
-    return landed_observations(spark, base_dir)
+    return TableStore(spark, base_dir).replace("bronze_observations", landed_observations(spark, base_dir))
 
 
 def land_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every registry line as trimmed text, with lineage."""
-    return landed_registry(spark, base_dir)
+    return TableStore(spark, base_dir).replace("bronze_registry", landed_registry(spark, base_dir))
 
 
 def land_code_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five code lookups stacked as (dim, code, name), with lineage."""
-    return landed_lookups(spark, base_dir)
+    return TableStore(spark, base_dir).replace("bronze_lookups", landed_lookups(spark, base_dir), ["dim"])
 
 
 def land_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """One bronze row per record of every valid population document."""
-    return landed_population(spark, base_dir)
+    return TableStore(spark, base_dir).replace("bronze_population", landed_population(spark, base_dir))
 
 
 # --- silver ------------------------------------------------------------------
 
 def clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed observation lines passing the silver drop rules."""
-    return silver_observations(spark, base_dir)
+    return TableStore(spark, base_dir).replace("silver_observations", silver_observations(spark, base_dir))
 
 
 def describe_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered series with decoded codes and a readable label."""
-    return silver_series(spark, base_dir)
+    return TableStore(spark, base_dir).replace("silver_series", silver_series(spark, base_dir))
 
 
 def clean_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population records with a year and a positive population."""
-    return silver_population(spark, base_dir)
+    return TableStore(spark, base_dir).replace("silver_population", silver_population(spark, base_dir))
 
 
 def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed lines that the silver drop rules reject, with the failing rule names."""
-    return silver.quarantine_rejected_rows(trimmed_observations(spark, base_dir))
+    return TableStore(spark, base_dir).replace("rejected_observations", silver.quarantine_rejected_rows(trimmed_observations(spark, base_dir)))
 
 
 def quality_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,19 +150,20 @@ def quality_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def population_range_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, sample deviation and count of United States population, 2013-2018."""
-    return gold.population_range_stats(silver_population(spark, base_dir))
+    return TableStore(spark, base_dir).replace(
+        "gold_population_stats", gold.population_range_stats(silver_population(spark, base_dir)))
 
 
 def series_best_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best year per series with its label; unregistered series are 'Unknown series'."""
-    return gold.series_best_year(silver_observations(spark, base_dir),
-                                 silver_series(spark, base_dir))
+    return TableStore(spark, base_dir).replace("gold_series_best_year", gold.series_best_year(
+        silver_observations(spark, base_dir), silver_series(spark, base_dir)))
 
 
 def series_vs_population(spark: SparkSession, base_dir: str) -> DataFrame:
     """The headline series' Q01 value per year beside every population row of that year."""
-    return gold.series_vs_population(silver_observations(spark, base_dir),
-                                     silver_population(spark, base_dir))
+    return TableStore(spark, base_dir).replace("gold_series_vs_population", gold.series_vs_population(
+        silver_observations(spark, base_dir), silver_population(spark, base_dir))).orderBy("year")
 
 
 def population_range_stats_sql(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,8 +208,15 @@ def best_year_latest_tie(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- revisions -------------------------------------------------------------------
 
 def current_values_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current value per observation key, later publications winning."""
-    return current(spark, base_dir)
+    """One current value per observation key, later publications winning.
+
+    Releases that were merged by an earlier run are not read again.
+    """
+    lines = read_raw(spark, base_dir, "series_values")
+    clean = silver.clean_observations(bronze.trim_observations(lines), keep=["release_id", "line_no", "line_id"])
+    table = PartedTable(spark, TableStore(spark, base_dir).path("current_values"), "years")
+    return revisions.merge_releases(
+        table, clean, revisions.published_releases(read_raw(spark, base_dir, "releases"), lines))
 
 
 def values_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,8 +351,12 @@ def forecast_annual_value(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- registry and lookups ------------------------------------------------------------
 
 def registry_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current registry entry per series, the latest landed line winning."""
-    return registry_current(spark, base_dir)
+    """One current registry entry per series, the latest landed line winning.
+
+    Registry batches that were merged by an earlier run are not read again.
+    """
+    table = PartedTable(spark, TableStore(spark, base_dir).path("current_registry"), "bucket")
+    return registry.merge_registrations(table, landed_registry(spark, base_dir))
 
 
 def registry_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -528,12 +542,12 @@ def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = {name: read_raw(spark, base_dir, name)
            for name in ["series_values", "releases", "series_registry", "code_lookups",
                         "population_docs"]}
-    return refresh.refresh_all_layers(spark, raw, run_dir(spark, "refresh_all_layers"))
+    return refresh.refresh_all_layers(spark, raw, TableStore(spark, base_dir).folder)
 
 
 def publish_current_values_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current values published as a year-partitioned folder, rewriting changed years only."""
-    path = run_dir(spark, "publish_current_values_by_year")
+    path = TableStore(spark, base_dir).path("publish_current_values_by_year")
     refresh.publish_by_year(current(spark, base_dir), path)
     return refresh.read_by_year(spark, path, revisions.CURRENT_COLUMNS)
 
@@ -551,7 +565,7 @@ def _line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze observation lines appended run by run from a file stream, exactly once."""
-    out = run_dir(spark, "incremental_observation_ingest")
+    out = TableStore(spark, base_dir).path("incremental_observation_ingest")
     streams.run_incremental_ingest(_line_stream(spark, base_dir),
                                    read_raw(spark, base_dir, "releases"),
                                    f"{out}/bronze_observations", f"{out}/_checkpoint")
@@ -562,7 +576,7 @@ def incremental_observation_ingest(spark: SparkSession, base_dir: str) -> DataFr
 
 def stream_daily_landing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and releases per UTC landing day and release kind, kept by a stateful stream."""
-    out = run_dir(spark, "stream_daily_landing_counts")
+    out = TableStore(spark, base_dir).path("stream_daily_landing_counts")
     streams.run_daily_landing_counts(_line_stream(spark, base_dir),
                                      read_raw(spark, base_dir, "releases"),
                                      f"{out}/counts", f"{out}/_checkpoint")
@@ -571,7 +585,7 @@ def stream_daily_landing_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stream_current_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current values kept by a stateful stream; later publications win in any arrival order."""
-    out = run_dir(spark, "stream_current_values")
+    out = TableStore(spark, base_dir).path("stream_current_values")
     streams.run_current_values(_line_stream(spark, base_dir),
                                read_raw(spark, base_dir, "releases"),
                                f"{out}/current_values", f"{out}/_checkpoint")
@@ -580,14 +594,15 @@ def stream_current_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed lines with redeliveries dropped, however late they come."""
-    out = run_dir(spark, "stream_dedup_redeliveries")
+    out = TableStore(spark, base_dir).path("stream_dedup_redeliveries")
     streams.run_dedup(_line_stream(spark, base_dir), f"{out}/lines", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/lines").select(*RAW_TABLES["series_values"])
+    schema = read_raw(spark, base_dir, "series_values").schema
+    return spark.read.schema(schema).parquet(f"{out}/lines").select(*schema.names)
 
 
 def stream_late_line_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each streamed line's landing delay; late lines to quarantine, the rest to bronze."""
-    out = run_dir(spark, "stream_late_line_routing")
+    out = TableStore(spark, base_dir).path("stream_late_line_routing")
     streams.run_late_routing(_line_stream(spark, base_dir),
                              read_raw(spark, base_dir, "releases"),
                              f"{out}/late_lines", f"{out}/bronze_on_time", f"{out}/_checkpoint")

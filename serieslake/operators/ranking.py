@@ -21,7 +21,8 @@ def top_per_group(df: DataFrame, keys: list[str], metric: str, tiebreak: str,
     """
     carry = [c for c in (carry or []) if c not in (metric, tiebreak)]
     if ties in ("earliest", "latest"):
-        tb = -F.col(tiebreak) if ties == "earliest" else F.col(tiebreak)
+        # As a long, so that the smallest int can be negated.
+        tb = -F.col(tiebreak).cast("long") if ties == "earliest" else F.col(tiebreak)
         best = df.groupBy(*keys).agg(F.max(F.struct(
             F.col(metric).alias("_m"), tb.alias("_t"), F.col(tiebreak).alias(tiebreak),
             F.col(metric).alias(metric), *[F.col(c) for c in carry])).alias("_w"))

@@ -7,22 +7,22 @@ replaces rather than appends and a restart after a stop simply rewrites.
 
 ``publish_by_year`` keeps a year-partitioned folder in step with a table while
 rewriting only the partitions whose content changed.  A per-year fingerprint
-(row count and an order-free sum of row hashes) decides what changed; changed
-years are written to a staging folder first and then swapped in whole, so a
-reader never sees a partly written partition.  Superseded partition folders
-are moved under ``_archive/<run>/`` (ignored by readers), not deleted.
+(row count and an order-free sum of row hashes) decides what changed.  A manifest
+names the current folder of each year, so readers see the old state or the new
+one, and a year that has no rows any more is gone from it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.plans import bronze, gold, silver
 from serieslake.sources.sinks import publish, publish_table, read_published
+from serieslake.sources.tables import PartedTable
 
 # Datasets in the order they are written, with their table comments.
 COMMENTS = {
@@ -49,6 +49,7 @@ def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     table ``<database>.<dataset>`` reading its current version.
     """
     ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
+    written = {}
 
     def write(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         path = f"{out_dir}/{name}"
@@ -56,7 +57,8 @@ def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
             publish_table(df, path, f"{database}.{name}", COMMENTS[name], partition_by)
         else:
             publish(df, path, partition_by)
-        return read_published(spark, path)
+        written[name] = read_published(spark, path, df.schema)
+        return written[name]
 
     b_obs = write("bronze_observations",
                   bronze.land_observations(raw["series_values"], raw["releases"], ts))
@@ -70,23 +72,14 @@ def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     write("gold_population_stats", gold.population_range_stats(s_pop))
     write("gold_series_best_year", gold.series_best_year(s_obs, s_ser))
     write("gold_series_vs_population", gold.series_vs_population(s_obs, s_pop))
-    return written_row_counts(spark, out_dir)
+    return row_counts(written)
 
 
-def written_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(dataset, row_count) of the current version of each refreshed dataset."""
-    counts = None
-    for name in DATASETS:
-        c = read_published(spark, f"{out_dir}/{name}").agg(
-            F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+def row_counts(datasets: dict[str, DataFrame]) -> DataFrame:
+    """(dataset, row_count) of each dataset."""
+    counts = [df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count"))
+              for name, df in datasets.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def year_fingerprints(df: DataFrame, part_col: str = "year") -> DataFrame:
@@ -97,7 +90,7 @@ def year_fingerprints(df: DataFrame, part_col: str = "year") -> DataFrame:
 
 
 def publish_by_year(df: DataFrame, path: str, part_col: str = "year") -> list[int]:
-    """Bring the partitioned folder at ``path`` in line with ``df``; return years rewritten."""
+    """Bring the partitioned folder at ``path`` in line with ``df``; return years that changed."""
     spark = df.sparkSession
     # The rows feed both the fingerprints and the rewrite; keep them for both.
     df = df.persist()
@@ -108,48 +101,20 @@ def publish_by_year(df: DataFrame, path: str, part_col: str = "year") -> list[in
 
 
 def _publish_by_year(spark: SparkSession, df: DataFrame, path: str, part_col: str) -> list[int]:
+    table = PartedTable(spark, path, part_col)
     fresh = year_fingerprints(df, part_col)
-    try:
-        old = read_published(spark, f"{path}/_fingerprints")
-    except FileNotFoundError:
-        old = None
-    if old is None:
-        changed_df = fresh.select(part_col)
-    else:
-        changed_df = (fresh.join(old.withColumnsRenamed({"rows": "_orows", "hash": "_ohash"}),
-                                 part_col, "left")
-                      .filter(~(F.col("rows").eqNullSafe(F.col("_orows"))
-                                & F.col("hash").eqNullSafe(F.col("_ohash"))))
-                      .select(part_col))
+    old = table.side("fingerprints")
+    changed_df = fresh if old is None else fresh.subtract(old).unionByName(old.subtract(fresh))
     # One row per calendar year: small and bounded, so it is read on the driver.
-    changed = sorted(r[0] for r in changed_df.collect())
-    if not changed:
-        return []
-    run = uuid.uuid4().hex
-    staging = f"{path}/_staging/{run}"
-    # Range partitioning on the year and the row key spreads a busy year over
-    # several tasks while each task writes files for few years.
-    rows = df.filter(F.col(part_col).isin(changed))
-    (rows.repartitionByRange(part_col, *[c for c in df.columns if c != part_col][:2])
-     .write.partitionBy(part_col).parquet(staging))
-    fs, jvm = _fs(spark, path)
-    Path = jvm.org.apache.hadoop.fs.Path
-    for year in changed:
-        target = Path(f"{path}/{part_col}={year}")
-        if fs.exists(target):
-            archive = Path(f"{path}/_archive/{run}")
-            fs.mkdirs(archive)
-            fs.rename(target, Path(f"{path}/_archive/{run}/{part_col}={year}"))
-        fs.rename(Path(f"{staging}/{part_col}={year}"), target)
-    # The staging folder was made by this run and is now empty of data.
-    fs.delete(Path(staging), True)
-    publish(fresh, f"{path}/_fingerprints")
+    changed = sorted(r[0] for r in changed_df.select(part_col).distinct().collect())
+    if changed or old is None:
+        table.replace(df.filter(F.col(part_col).isin(changed)), changed, fingerprints=fresh)
     return changed
 
 
-def read_by_year(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_by_year(spark: SparkSession, path: str, columns: list[str], part_col: str = "year") -> DataFrame:
     """Read the published partitioned folder back with columns in ``columns`` order."""
-    return spark.read.option("basePath", path).parquet(f"{path}/year=*").select(*columns)
+    return PartedTable(spark, path, part_col).read().select(*columns)
 
 
 # --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.latest import latest_per_key
+from serieslake.operators.merge import merge_batches
 from serieslake.plans.silver import CLEAN_OBSERVATIONS_SQL, DESCRIBE_SERIES_SQL
+from serieslake.sources.tables import PartedTable
 
 # The eleven registry text columns after series_id, in file order.
 ENTRY_COLUMNS = ["sector_code", "class_code", "measure_code", "duration_code", "seasonal",
@@ -30,6 +32,24 @@ def registry_current_upsert(landed_registry: DataFrame) -> DataFrame:
                           {"registrations": F.count(F.lit(1)).cast("int")})
 
 
+def merge_registrations(table: PartedTable, landed_registry: DataFrame) -> DataFrame:
+    """Current entries kept in ``table``, into which only new registry batches are merged.
+
+    A batch is what landed at one time.
+    """
+    lines = _registered(landed_registry)
+    batches = lines.groupBy("landed_at").agg(F.count(F.lit(1)).alias("lines"))
+
+    def rows_of(new: DataFrame) -> DataFrame:
+        own = lines.join(broadcast_if_bounded(new.select("landed_at")), "landed_at", "left_semi")
+        return own.groupBy(F.pmod(F.hash("series_id"), F.lit(64)).alias(table.column), "series_id").agg(
+            F.max(F.struct("landed_at", *ENTRY_COLUMNS)).alias("best"), F.count(F.lit(1)).alias("n"))
+
+    rows = merge_batches(table, batches, rows_of, ["series_id"])
+    return rows.select("series_id", *[F.col(f"best.{c}").alias(c) for c in [*ENTRY_COLUMNS, "landed_at"]],
+                       F.col("n").cast("int").alias("registrations"))
+
+
 def registry_change_log(landed_registry: DataFrame) -> DataFrame:
     """Insert and update events per series in landing order, with the changed columns."""
     per_time = _registered(landed_registry).groupBy("series_id", "landed_at").agg(

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.latest import greatest_row, least_row
+from serieslake.operators.merge import merge_batches
 from serieslake.plans.silver import CLEAN_LINES_SQL as _CLEAN_LINES_SQL
+from serieslake.sources.tables import PartedTable
 
 KEY = ["series_id", "year", "period"]
 CURRENT_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "release_id",
@@ -72,6 +74,34 @@ def current_values(lines: DataFrame, with_preliminary: bool = False) -> DataFram
                       F.col("_w.published_at").alias("published_at"), "versions")
 
 
+def published_releases(releases: DataFrame, series_values: DataFrame) -> DataFrame:
+    """Each release with lines: its id, publication time and number of lines."""
+    counts = series_values.groupBy("release_id").agg(F.count(F.lit(1)).alias("lines"))
+    return releases.select("release_id", "published_at").join(counts, "release_id")
+
+
+def merge_releases(table: PartedTable, clean_lines: DataFrame, releases: DataFrame) -> DataFrame:
+    """Current values kept in ``table``, into which only releases new to it are merged.
+
+    ``clean_lines`` carry release_id, line_no and line_id; ``releases`` is as returned by
+    ``published_releases``.  The table is cut by year, so a release of recent years leaves
+    the folders of older ones alone.
+    """
+    def rows_of(new: DataFrame) -> DataFrame:
+        # The range reaches the scan; the join then picks the releases themselves.
+        first, last = new.agg(F.min("release_id"), F.max("release_id")).first()
+        lines = clean_lines.filter(F.col("release_id").between(first, last)).join(
+            broadcast_if_bounded(new.select("release_id", "published_at")), "release_id")
+        return lines.groupBy(F.pmod("year", F.lit(128)).alias(table.column), *KEY).agg(
+            greatest_row(["published_at", "release_id", "line_no", "line_id"],
+                         ["value", "footnote_codes", "release_id", "published_at"]).alias("best"),
+            F.size(F.collect_set("release_id")).cast("long").alias("n"))
+
+    rows = merge_batches(table, releases, rows_of, KEY)
+    return rows.select(*KEY, *[F.col(f"best.{c}").alias(c) for c in CURRENT_COLUMNS[3:7]],
+                       F.col("n").cast("int").alias("versions"))
+
+
 def _current_from_release_values(per_release: DataFrame) -> DataFrame:
     out = per_release.groupBy(*KEY).agg(
         greatest_row(["published_at", "release_id"],

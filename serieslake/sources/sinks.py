@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _POINTER = "_CURRENT"
 
@@ -77,12 +78,17 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return version
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a dataset written by ``publish``."""
+def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current version of a dataset written by ``publish``.
+
+    With ``schema``, columns come in its order; an empty partitioned dataset can only be read so.
+    """
     current = _current_version(spark, path)
     if current is None:
         raise FileNotFoundError(f"no published version under {path}")
-    return spark.read.parquet(f"{path}/{current}")
+    if schema is None:
+        return spark.read.parquet(f"{path}/{current}")
+    return spark.read.schema(schema).parquet(f"{path}/{current}").select(*schema.names)
 
 
 def register_table(spark: SparkSession, name: str, path: str, comment: str) -> None:
