@@ -9,10 +9,12 @@ even for the busiest series.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.text import exact_mean, percent_change
+from serieslake.functions.text import exact_decimal, exact_mean, exact_sum, percent_change
 from serieslake.operators.calendar import (ANNUAL, PERIODS, QUARTERS, index_to_period,
                                            index_to_year, quarter_index)
 from serieslake.plans.registry import REGISTRY_CURRENT_UPSERT_SQL as _REG_SQL
@@ -38,7 +40,7 @@ def series_coverage(current: DataFrame) -> DataFrame:
         F.count_if(F.col("period").isin(*QUARTERS)).alias("quarter_keys"),
         F.count_if(F.col("period") == ANNUAL).alias("annual_keys"),
         F.count_if(F.col("value").isNull()).alias("null_values"))
-    expected = (F.lit(4) * (F.col("last_year") - F.col("first_year") + 1)).cast("long")
+    expected = F.lit(4) * (F.col("last_year").cast("long") - F.col("first_year") + 1)
     return out.select("series_id", "first_year", "last_year", "quarter_keys", "annual_keys",
                       expected.alias("expected_quarters"),
                       (expected - F.col("quarter_keys")).alias("missing_quarters"),
@@ -83,22 +85,28 @@ def rebase_index_to_year(current: DataFrame, base_year: int = 2017) -> DataFrame
 
 
 def annual_average_check(current: DataFrame, tol: float = 0.001) -> DataFrame:
-    """Each published annual average against the mean of its four quarters."""
-    is_q = F.col("period").isin(*QUARTERS)
+    """Each published annual average against the mean of its four quarters.
+
+    Numbers are compared as the decimals that were published, so a difference of exactly
+    ``tol`` is consistent.  Values beyond 10**14 are compared as doubles.
+    """
+    quarter = F.when(F.col("period").isin(*QUARTERS), F.col("value"))
+    annual = F.max(F.when(F.col("period") == ANNUAL, F.col("value")))
+    complete = F.count(quarter) == 4
+    # Four times the difference has no more decimals than the values.
+    fourfold = exact_decimal("annual_value").try_cast("decimal(29,15)") * 4 - F.col("_sum").try_cast("decimal(33,15)")
     out = (current.filter(F.col("period").isin(*PERIODS))
            .groupBy("series_id", "year").agg(
-               F.count_if(F.col("period") == ANNUAL).alias("_annual_keys"),
-               F.max(F.when(F.col("period") == ANNUAL, F.col("value"))).alias("annual_value"),
-               F.count(F.when(is_q, F.col("value"))).alias("_quarters"),
-               exact_mean(F.when(is_q, F.col("value"))).alias("_mean")))
-    # The mean is exact (rounded once to a double); the difference and the
-    # tolerance test are taken on the published double columns, as defined.
-    mean = F.when(F.col("_quarters") == 4, F.col("_mean")).cast("double")
-    return (out.filter(F.col("_annual_keys") > 0)
-            .withColumn("quarter_mean", mean)
-            .withColumn("difference", F.col("annual_value") - F.col("quarter_mean"))
-            .select("series_id", "year", "annual_value", "quarter_mean", "difference",
-                    (F.abs(F.col("difference")) <= F.lit(tol)).alias("consistent")))
+               F.count_if(F.col("period") == ANNUAL).alias("_annual_keys"), annual.alias("annual_value"),
+               F.when(complete, exact_sum(quarter)).alias("_sum"),
+               F.when(complete, exact_mean(quarter)).alias("quarter_mean"))
+           .filter(F.col("_annual_keys") > 0)
+           .withColumn("_fourfold", fourfold))
+    rounded = F.col("annual_value") - F.col("quarter_mean")
+    return out.select(
+        "series_id", "year", "annual_value", "quarter_mean",
+        F.coalesce(F.col("_fourfold").cast("double") / 4, rounded).alias("difference"),
+        F.coalesce(F.abs("_fourfold") <= F.lit(4 * Decimal(str(tol))), F.abs(rounded) <= tol).alias("consistent"))
 
 
 def pivot_quarters(current: DataFrame) -> DataFrame:
@@ -363,15 +371,15 @@ WHERE base.base_mean IS NOT NULL
 
 ANNUAL_AVERAGE_CHECK_SQL = f"""
 WITH c AS ({_CUR_SQL}),
-qm AS (SELECT series_id, year,
-              CASE WHEN count(value) = 4 THEN CAST(sum({_dec("value")}) * 0.25 AS DOUBLE) END
-                AS quarter_mean
-       FROM c WHERE period IN {_Q} GROUP BY series_id, year)
-SELECT a.series_id, a.year, a.value AS annual_value, qm.quarter_mean,
-       a.value - qm.quarter_mean AS difference,
-       abs(a.value - qm.quarter_mean) <= 0.001 AS consistent
-FROM c a LEFT JOIN qm ON qm.series_id = a.series_id AND qm.year = a.year
-WHERE a.period = 'Q05'
+qm AS (SELECT series_id, year, CASE WHEN count(value) = 4 THEN sum({_dec("value")}) END AS total
+       FROM c WHERE period IN {_Q} GROUP BY series_id, year),
+d AS (SELECT a.series_id, a.year, a.value AS annual_value, qm.total,
+             {_dec("a.value")} + {_dec("a.value")} + {_dec("a.value")} + {_dec("a.value")} - qm.total AS fourfold
+      FROM c a LEFT JOIN qm ON qm.series_id = a.series_id AND qm.year = a.year
+      WHERE a.period = 'Q05')
+SELECT series_id, year, annual_value, CAST(total AS DOUBLE) / 4 AS quarter_mean,
+       CAST(fourfold AS DOUBLE) / 4 AS difference, abs(fourfold) <= 0.004 AS consistent
+FROM d
 """
 
 PIVOT_QUARTERS_SQL = f"""

@@ -43,13 +43,11 @@ def population_range_stats(population: DataFrame, nation: str = "United States",
                         F.count(F.lit(1)).alias("num_years"))
 
 
-# Rows outside the selection give NULL, which the aggregates skip.
 POPULATION_RANGE_STATS_SPARK_SQL = """
-SELECT mean(people) AS mean_population, stddev(people) AS stddev_population,
-       count_if(chosen) AS num_years
-FROM (SELECT chosen, if(chosen, population, NULL) AS people
-      FROM (SELECT population, nation <=> :nation AND year >= :first_year AND year <= :last_year AS chosen
-            FROM {population}))
+SELECT avg(population) AS mean_population, stddev_samp(population) AS stddev_population,
+       count(*) AS num_years
+FROM {population}
+WHERE nation = :nation AND year BETWEEN :first_year AND :last_year
 """
 
 
@@ -112,19 +110,25 @@ def series_best_year(observations: DataFrame, series: DataFrame, ties: str = "ea
 
 
 # The greatest (sum, -year) is the largest sum and, among equals, the earliest year; a
-# NULL sum is smaller than any number.
+# NULL sum is smaller than any number.  Sums are exact unless a value has no exact decimal.
 SERIES_BEST_YEAR_SPARK_SQL = """
-SELECT series_id, ifnull(series_label, 'Unknown series') AS series_label,
-       -top.before AS best_year, double(top.total) AS summed_value
-FROM (SELECT series_id, max(named_struct('total', ifnull(double(exact), about), 'exact', exact,
-                                             'before', -year)) AS top
-      FROM (SELECT series_id, year, sum(value) AS about,
-                   if(count(value) = count_if(double(fine) = value), try_sum(fine), NULL) AS exact
-            FROM (SELECT *, try_cast(value AS DECIMAL(38, 15)) AS fine FROM {observations}
-                  WHERE period BETWEEN 'Q01' AND 'Q04' AND length(period) = 3)
-            GROUP BY series_id, year)
-      GROUP BY series_id)
-LEFT JOIN (SELECT series_id, series_label FROM {series}) USING (series_id)
+WITH quarters AS (
+  SELECT series_id, year, value, try_cast(value AS DECIMAL(38, 15)) AS exact_value
+  FROM {observations}
+  WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04')
+), sums AS (
+  SELECT series_id, year, sum(value) AS rounded,
+         if(count(value) = count_if(double(exact_value) = value), try_sum(exact_value), NULL) AS exact
+  FROM quarters
+  GROUP BY series_id, year
+), best AS (
+  SELECT series_id, max(struct(coalesce(double(exact), rounded) AS total, exact, -bigint(year) AS before)) AS top
+  FROM sums
+  GROUP BY series_id
+)
+SELECT series_id, coalesce(series_label, 'Unknown series') AS series_label,
+       int(-top.before) AS best_year, top.total AS summed_value
+FROM best LEFT JOIN (SELECT series_id, series_label FROM {series}) USING (series_id)
 """
 
 
@@ -150,11 +154,10 @@ def series_vs_population(observations: DataFrame, population: DataFrame,
 
 
 SERIES_VS_POPULATION_SPARK_SQL = """
-FROM (SELECT year, value AS q1_value FROM {observations}
-      WHERE (series_id, period) = (:series_id, :period))
-LEFT JOIN (SELECT year, population FROM {population}) USING (year)
-SELECT year, q1_value, population
-ORDER BY year
+SELECT o.year, o.value AS q1_value, p.population
+FROM {observations} o LEFT JOIN {population} p ON p.year = o.year
+WHERE o.series_id = :series_id AND o.period = :period
+ORDER BY o.year
 """
 
 
@@ -169,10 +172,11 @@ def series_vs_population_sql(spark: SparkSession, observations: DataFrame,
 # --- parity ---------------------------------------------------------------------
 
 def parity_diff_gold(spark: SparkSession, observations: DataFrame, series: DataFrame,
-                     population: DataFrame, round_digits: int = 6) -> DataFrame:
+                     population: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Rows on which the SQL and DataFrame forms of the three answers disagree.
 
-    Compares both directions with multiplicity; two correct forms give no rows.
+    Compares both directions with multiplicity; two correct forms give no rows.  Doubles
+    are equal when they differ by ``tolerance`` times the larger one at most.
     """
     pairs = [
         ("population_range_stats", population_range_stats_sql(spark, population),
@@ -184,7 +188,7 @@ def parity_diff_gold(spark: SparkSession, observations: DataFrame, series: DataF
     ]
     out = None
     for name, sql_form, df_form in pairs:
-        d = (surplus_rows(sql_form, df_form, "sql_only", "dataframe_only", round_digits)
+        d = (surplus_rows(sql_form, df_form, "sql_only", "dataframe_only", tolerance)
              .select(F.lit(name).alias("dataset"), "side", "row_json", "surplus"))
         out = d if out is None else out.unionByName(d)
     return out

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from serieslake import jobs
 from serieslake.plans import revisions
+from serieslake.sources.tables import TableStore
 
 
 def _plan(df) -> str:
@@ -20,7 +21,13 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-CORE = ["clean_observations", "series_best_year", "current_values_upsert", "revision_history",
+@pytest.fixture(autouse=True)
+def plans_before_writing(monkeypatch):
+    """Jobs return what they would write, so that its plan can be read."""
+    monkeypatch.setattr(TableStore, "replace", lambda self, name, df, partition_by=None: df)
+
+
+CORE = ["clean_observations", "series_best_year", "current", "revision_history",
         "quarter_over_quarter_change", "sector_measure_rollup", "duplicate_observation_keys",
         "parse_landed_lines", "discover_listing_files"]
 
@@ -48,7 +55,7 @@ def _exchanges_above_aggregates(df, expected):
 
 
 def test_current_values_shuffle_lines_once_after_combining(spark, root):
-    _exchanges_above_aggregates(jobs.current_values_upsert(spark, f"{root}/sf0.001"), 1)
+    _exchanges_above_aggregates(jobs.current(spark, f"{root}/sf0.001"), 1)
 
 
 def test_revision_history_combines_per_release_before_shuffling(spark, root):
