@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as _dt
 
 from serieslake.plans import (acquisition, analytics, bronze, files, gold, lines, population,
-                              refresh, registry, revisions, silver)
+                              refresh, registry, release_checks, revisions, silver)
+from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.session import run_dir
+from serieslake.sources.files import write_bytes
 from serieslake.sources.raw import read_raw
 from serieslake.sources.sinks import is_folder, read_published
 from serieslake.sources.tables import PartedTable, TableStore
@@ -146,6 +148,13 @@ def quality_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                       landed_population(spark, base_dir))
 
 
+def load_silver_with_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the silver observations together with counts, per release, of what the rules did."""
+    landed = trimmed_observations(spark, base_dir)
+    return TableStore(spark, base_dir).replace_together(
+        "silver_load", observations=silver.clean_observations(landed), audit=release_checks.load_audit(landed))["audit"]
+
+
 # --- gold --------------------------------------------------------------------
 
 def population_range_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,7 +181,7 @@ def population_range_stats_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_best_year_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Best year per series written as Spark SQL with a CTE and a row_number window."""
+    """Best year per series written as Spark SQL with chained common table expressions."""
     return gold.series_best_year_sql(spark, silver_observations(spark, base_dir),
                                      silver_series(spark, base_dir))
 
@@ -258,6 +267,18 @@ def pending_preliminary_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return revisions.pending_preliminary_values(release_lines(spark, base_dir))
 
 
+def withdrawn_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current values that a later full release no longer carries."""
+    return release_checks.withdrawn_observations(
+        current(spark, base_dir), read_raw(spark, base_dir, "releases"), read_raw(spark, base_dir, "series_values"))
+
+
+def release_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release, the share of registered series and of expected quarterly keys it carries."""
+    return release_checks.release_completeness(
+        release_lines(spark, base_dir), read_raw(spark, base_dir, "releases"), registry_current(spark, base_dir))
+
+
 # --- analyses over current values ------------------------------------------------------
 
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -344,10 +365,22 @@ def series_linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_annual_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next year's annual value per series from a linear trend over its last ten years."""
+    """Next year's annual value per series from a trend that counts recent years more."""
     return analytics.forecast_annual_value(current(spark, base_dir))
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every annual value beside its forecast from earlier years alone."""
+    return analytics.forecast_backtest(current(spark, base_dir))
+
+
+def latest_figures_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each series' newest quarterly figure with label and changes, from the published current values."""
+    published = publish_current_values_by_year(spark, base_dir)
+    return TableStore(spark, base_dir).replace(
+        "gold_latest_figures", analytics.latest_figures(published, registry_label_history(spark, base_dir)))
+
+
 # --- registry and lookups ------------------------------------------------------------
 
 def registry_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,6 +397,11 @@ def registry_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.registry_change_log(landed_registry(spark, base_dir))
 
 
+def registry_label_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every readable label a series has carried, with the time it took effect."""
+    return registry.registry_label_history(landed_registry(spark, base_dir), landed_lookups(spark, base_dir))
+
+
 def unknown_codes_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes used by registered series that no lookup row of their dimension decodes."""
     return registry.unknown_codes_report(landed_registry(spark, base_dir),
@@ -511,6 +549,16 @@ def acquire_and_land(spark: SparkSession, base_dir: str) -> DataFrame:
     return acquisition.acquire_and_land(read_raw(spark, base_dir, "listing_pages"), responses)
 
 
+def mirror_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep a folder with the last saved bytes of every downloaded file, and report their versions."""
+    store = TableStore(spark, base_dir)
+    responses = acquisition.classify_responses(read_raw(spark, base_dir, "fetch_responses"))
+    versions = store.replace("file_versions", acquisition.file_versions(responses))
+    last = broadcast_if_bounded(versions.select("file_name", "response_id"))
+    store.replace("file_mirror_log", write_bytes(responses.join(last, ["file_name", "response_id"]), store.path("files")))
+    return versions
+
+
 def fetch_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file name, attempts by outcome, failure statuses and last save."""
     return acquisition.fetch_failure_summary(

@@ -1,4 +1,4 @@
-"""Consecutive numbering of rows in a global order, computed in parallel.
+"""Consecutive numbers and running totals over rows in a global order, computed in parallel.
 
 The rows are range-partitioned and sorted by the order (a distributed sort).
 ``monotonically_increasing_id`` then gives each row its partition number (the
@@ -36,3 +36,21 @@ def with_sequence(df: DataFrame, order: list[str], name: str = "seq") -> DataFra
             .join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_off") + F.col("_pos")).cast("long"))
             .drop("_part", "_pos", "_off", "_id"))
+
+
+def with_running_totals(df: DataFrame, order: list[str], values: list[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum over all rows up to this one.
+
+    ``order`` should be a total order.  Each partition of the sorted rows adds up its own;
+    the totals of the partitions before it are added to that.
+    """
+    shared_dir(df.sparkSession)
+    rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("_id", F.monotonically_increasing_id())
+            .checkpoint().withColumn("_part", F.shiftright(F.col("_id"), _POSITION_BITS)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values])  # one row per partition
+    offsets = sums.select("_part", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    own = Window.partitionBy("_part").orderBy("_id")
+    return rows.join(F.broadcast(offsets), "_part").withColumns(
+        {v: F.coalesce(F.sum(v).over(own), F.lit(0)) + F.col(f"_before_{v}") for v in values}).select(*df.columns)

@@ -9,7 +9,7 @@ only gathers them by job name.
 from __future__ import annotations
 
 from serieslake.plans import (acquisition, analytics, gold, lines, population, refresh, registry,
-                              revisions, silver)
+                              release_checks, revisions, silver)
 from serieslake.streaming import lines as streams
 
 ORACLE_SQL: dict[str, str] = {
@@ -83,5 +83,11 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_all_layers": refresh.REFRESH_ROW_COUNTS_SQL,
     "parity_diff_gold": gold.PARITY_DIFF_GOLD_SQL,
     "listing_file_changes": acquisition.LISTING_FILE_CHANGES_SQL,
+    "load_silver_with_audit": release_checks.LOAD_AUDIT_SQL,
+    "withdrawn_observations": release_checks.WITHDRAWN_OBSERVATIONS_SQL,
+    "release_completeness": release_checks.RELEASE_COMPLETENESS_SQL,
+    "registry_label_history": registry.REGISTRY_LABEL_HISTORY_SQL,
+    "latest_figures_bulletin": analytics.LATEST_FIGURES_SQL,
+    "mirror_downloads": acquisition.FILE_VERSIONS_SQL,
     "population_json_schema_drift": population.POPULATION_JSON_SCHEMA_DRIFT_SQL,
 }

@@ -84,6 +84,25 @@ def landed_files(classified: DataFrame) -> DataFrame:
                       F.col("_w.content").alias("content"))
 
 
+def file_versions(classified: DataFrame) -> DataFrame:
+    """Per file name, its last saved response, how often its content changed, and when it last did.
+
+    Names that no file can have are left out.  Only digests are sorted, and neighbours are found
+    by consecutive numbers, so a file with most of the responses is no burden.
+    """
+    saved = classified.filter((F.col("outcome") == "saved") & ~F.col("file_name").isin("", ".", "..")).select(
+        "file_name", "fetched_at", "response_id", "byte_count", F.sha2("content", 256).alias("sha256"))
+    numbered = with_sequence(saved, ["file_name", "fetched_at", "response_id"], "_seq")
+    before = numbered.select((F.col("_seq") + 1).alias("_seq"), F.struct("file_name", "sha256").alias("_before"))
+    changed = ~F.struct("file_name", "sha256").eqNullSafe(F.col("_before"))
+    out = numbered.join(before, "_seq", "left").groupBy("file_name").agg(
+        F.max(F.struct("_seq", "response_id", "fetched_at", "byte_count", "sha256")).alias("_w"),
+        F.count_if(changed).alias("versions"),
+        F.max(F.when(changed, F.struct("_seq", "fetched_at"))).alias("_c"))
+    return out.select("file_name", *[f"_w.{c}" for c in ("response_id", "fetched_at", "byte_count", "sha256")],
+                      "versions", F.col("_c.fetched_at").alias("changed_at"))
+
+
 def write_landed_bytes(files: DataFrame, landing_dir: str) -> None:
     """Land each file's exact bytes under ``file_name=<name>/`` (one row per name).
 
@@ -362,3 +381,18 @@ FROM cur c FULL OUTER JOIN prev p ON p.n = c.n AND p.file_name = c.file_name
 JOIN seq s ON s.n = coalesce(c.n, p.n)
 WHERE p.file_name IS NULL OR c.file_name IS NULL OR c.v IS DISTINCT FROM p.v
 """
+
+FILE_VERSIONS_SQL = r"""
+WITH s AS (
+  SELECT regexp_extract(url, '[^/]*$') AS file_name, response_id, fetched_at, coalesce(content, ''::BLOB) AS body
+  FROM fetch_responses WHERE error IS NULL AND status = 200),
+c AS (
+  SELECT *, (lag(body) OVER w IS NULL OR lag(body) OVER w <> body) AS changed
+  FROM s WHERE file_name NOT IN ('', '.', '..')
+  WINDOW w AS (PARTITION BY file_name ORDER BY fetched_at, response_id))
+SELECT file_name, arg_max(response_id, (fetched_at, response_id)) AS response_id, max(fetched_at) AS fetched_at,
+       octet_length(arg_max(body, (fetched_at, response_id))) AS byte_count,
+       sha256(arg_max(body, (fetched_at, response_id))) AS sha256,
+       count(*) FILTER (WHERE changed) AS versions, max(fetched_at) FILTER (WHERE changed) AS changed_at
+FROM c GROUP BY file_name
+"""

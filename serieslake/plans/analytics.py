@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from serieslake.functions.text import exact_decimal, exact_mean, exact_sum, percent_change
 from serieslake.operators.calendar import (ANNUAL, PERIODS, QUARTERS, index_to_period,
                                            index_to_year, quarter_index)
+from serieslake.operators.latest import latest_per_key
 from serieslake.plans.registry import REGISTRY_CURRENT_UPSERT_SQL as _REG_SQL
+from serieslake.plans.registry import REGISTRY_LABEL_HISTORY_SQL as _LABEL_SQL
 from serieslake.plans.revisions import CURRENT_VALUES_UPSERT_SQL as _CUR_SQL
 
 KEY = ["series_id", "year", "period"]
@@ -312,6 +314,49 @@ def forecast_annual_value(current: DataFrame, horizon: int = 1,
         "n_years")
 
 
+def forecast_backtest(current: DataFrame, half_life: float = 3.0) -> DataFrame:
+    """Every annual value beside its forecast from the earlier years of its series alone.
+
+    The forecast is that of ``forecast_annual_value``: a line through the earlier values, each
+    counting half as much as one ``half_life`` years later.  One window pass keeps the sums
+    that the line follows from.  Years count from the first of the series, which no later year can
+    change; where gaps of thousands of years leave no finite line, the last value is taken.
+    """
+    series = Window.partitionBy("series_id").orderBy("year")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    rows = _annual(current, non_null=True).select("series_id", "year", "value").withColumn(
+        "_x", (F.col("year").cast("long") - F.first("year").over(series)).cast("double"))
+    w = F.pow(F.lit(2.0), F.col("_x") / half_life)
+    sums = {"_w": w, "_wx": w * F.col("_x"), "_wy": w * F.col("value"), "_wxx": w * F.col("_x") * F.col("_x"),
+            "_wxy": w * F.col("_x") * F.col("value")}
+    rows = rows.select("series_id", "year", F.col("value").alias("actual"), "_x",
+                       F.count(F.lit(1)).over(earlier).alias("history_years"),
+                       F.last("value").over(earlier).alias("naive_forecast"),
+                       *[F.sum(c).over(earlier).alias(name) for name, c in sums.items()]).filter("history_years > 0")
+    mean_x, mean_y = F.col("_wx") / F.col("_w"), F.col("_wy") / F.col("_w")
+    slope = (F.col("_wxy") / F.col("_w") - mean_x * mean_y) / F.nullif(F.col("_wxx") / F.col("_w") - mean_x * mean_x, F.lit(0.0))
+    line = mean_y + slope * (F.col("_x") - mean_x)
+    usable = (F.col("history_years") > 1) & (F.abs(line) < float("inf"))
+    forecast = F.when(usable, line).otherwise(F.col("naive_forecast"))
+    return rows.select("series_id", "year", "history_years", "actual", "naive_forecast", forecast.alias("forecast"),
+                       (forecast - F.col("actual")).alias("error"),
+                       (F.col("naive_forecast") - F.col("actual")).alias("naive_error"))
+
+
+def latest_figures(current: DataFrame, label_history: DataFrame, unknown: str = "Unknown series") -> DataFrame:
+    """Each series' newest quarterly figure, with its latest label and its changes on the quarter and year before."""
+    order = Window.partitionBy("series_id").orderBy("_q")
+    ago = lambda quarters: F.first("value").over(order.rangeBetween(-quarters, -quarters))
+    figures = _quarterly(current).withColumns({
+        "quarter_change_pct": percent_change("value", ago(1)), "year_change_pct": percent_change("value", ago(4)),
+        "is_preliminary": F.coalesce(F.col("footnote_codes").contains("P"), F.lit(False))})
+    carried = ["year", "period", "value", "quarter_change_pct", "year_change_pct", "is_preliminary", "published_at"]
+    newest = latest_per_key(figures.filter(F.col("value").isNotNull()), ["series_id"], ["_q"], carried)
+    labels = latest_per_key(label_history, ["series_id"], ["effective_from"], ["series_label"])
+    return newest.join(labels, "series_id", "left").select(
+        "series_id", F.coalesce("series_label", F.lit(unknown)).alias("series_label"), *carried)
+
+
 # --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
 
 _Q = "('Q01', 'Q02', 'Q03', 'Q04')"
@@ -509,3 +554,16 @@ SELECT series_id, count(*) AS n_years,
 FROM ({_CUR_SQL}) c WHERE period = 'Q05' AND value IS NOT NULL
 GROUP BY series_id
 """
+
+LATEST_FIGURES_SQL = f"""
+WITH q AS ({_QUARTERLY}),
+top AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY qi DESC) AS rn FROM q WHERE value IS NOT NULL),
+lb AS (SELECT series_id, arg_max(series_label, effective_from) AS series_label FROM ({_LABEL_SQL}) h GROUP BY series_id)
+SELECT a.series_id, coalesce(lb.series_label, 'Unknown series') AS series_label, a.year, a.period, a.value,
+       {_PCT} AS quarter_change_pct, {_PCT.replace("b.", "y.")} AS year_change_pct,
+       contains(coalesce(a.footnote_codes, ''), 'P') AS is_preliminary, a.published_at
+FROM top a LEFT JOIN q b ON b.series_id = a.series_id AND b.qi = a.qi - 1
+LEFT JOIN q y ON y.series_id = a.series_id AND y.qi = a.qi - 4
+LEFT JOIN lb ON lb.series_id = a.series_id
+WHERE a.rn = 1
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.operators.joins import broadcast_if_bounded
+from serieslake.functions.text import build_label
+from serieslake.operators.joins import broadcast_if_bounded, decode
 from serieslake.operators.latest import latest_per_key
 from serieslake.operators.merge import merge_batches
 from serieslake.plans.silver import CLEAN_OBSERVATIONS_SQL, DESCRIBE_SERIES_SQL
@@ -69,6 +70,24 @@ def registry_change_log(landed_registry: DataFrame) -> DataFrame:
             .select("series_id", "landed_at", "change", "changed_columns"))
 
 
+def registry_label_history(landed_registry: DataFrame, landed_lookups: DataFrame) -> DataFrame:
+    """Per series, each readable label it has carried, with the landing time it took effect.
+
+    A line that leaves the label as it was gives no row.
+    """
+    lines = _registered(landed_registry).groupBy("series_id", "landed_at").agg(
+        F.max(F.struct(*ENTRY_COLUMNS)).alias("_e"))
+    lines = lines.select("series_id", "landed_at", *[F.col(f"_e.{column}") for _, column in DIM_COLUMNS])
+    names = broadcast_if_bounded(landed_lookups.groupBy("dim", "code").agg(F.min("name").alias("name")))
+    for dim, column in DIM_COLUMNS:
+        own = names.filter(F.col("dim") == dim).select("code", "name")
+        lines = decode(lines, own, column, f"{dim}_name", bounded=True)
+    lines = lines.select("series_id", "landed_at", build_label(*[f"{dim}_name" for dim, _ in DIM_COLUMNS]).alias("series_label"))
+    before = F.lag("series_label").over(Window.partitionBy("series_id").orderBy("landed_at"))
+    return lines.withColumn("_before", before).filter(~F.col("series_label").eqNullSafe(F.col("_before"))).select(
+        "series_id", F.col("landed_at").alias("effective_from"), "series_label")
+
+
 def unknown_codes_report(landed_registry: DataFrame, landed_lookups: DataFrame) -> DataFrame:
     """Codes used by registered series that no lookup row of their dimension decodes."""
     used = _registered(landed_registry).select(
@@ -277,3 +296,22 @@ SELECT code, sort_sequence, name, CAST(depth AS INTEGER) AS depth,
        array_to_string(path, '/') AS path, path[1] AS root_code
 FROM walk WHERE up IS NULL
 """
+
+REGISTRY_LABEL_HISTORY_SQL = f"""
+WITH per_time AS (
+  SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY series_id, landed_at
+                                                ORDER BY {_ENTRY_DESC}) AS rn
+                 FROM ({REGISTERED_LINES_SQL}) r) t WHERE rn = 1),
+lk AS (SELECT dim, trim(code, ' ') AS code, min(trim(name, ' ')) AS name FROM code_lookups GROUP BY ALL),
+named AS (
+  SELECT p.series_id, p.landed_at, concat_ws(' — ', a.name, b.name, c.name, d.name, e.name) AS series_label
+  FROM per_time p
+  LEFT JOIN lk a ON a.dim = 'sector' AND a.code = p.sector_code
+  LEFT JOIN lk b ON b.dim = 'class' AND b.code = p.class_code
+  LEFT JOIN lk c ON c.dim = 'measure' AND c.code = p.measure_code
+  LEFT JOIN lk d ON d.dim = 'duration' AND d.code = p.duration_code
+  LEFT JOIN lk e ON e.dim = 'seasonal' AND e.code = p.seasonal)
+SELECT series_id, landed_at AS effective_from, series_label
+FROM (SELECT *, lag(series_label) OVER (PARTITION BY series_id ORDER BY landed_at) AS before FROM named) n
+WHERE before IS DISTINCT FROM series_label
+"""

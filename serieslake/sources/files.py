@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,3 +48,43 @@ def read_json_document(spark: SparkSession, path: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path on it."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file" or not rest:
+        return fs.LocalFileSystem(), "/" + (rest or folder).lstrip("/")
+    return fs.FileSystem.from_uri(folder)
+
+
+def write_bytes(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` unchanged as the file ``file_name`` in a shared folder.
+
+    A file is replaced whole, so readers never see half of one, and a task that runs again
+    writes the same bytes.  Returns (file_name, error), with error NULL where all went well; one
+    failed file stops no other.  Files are written when the result is computed.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = _file_system(folder)
+        system.create_dir(path)
+        for batch in batches:
+            errors = []
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                try:
+                    if not name or "/" in name or name in (".", ".."):
+                        raise ValueError(f"not a file name: {name!r}")
+                    part = f"{path}/.{uuid.uuid4().hex}.part"
+                    with system.open_output_stream(part, compression=None) as out:
+                        out.write(content.as_buffer() or b"")
+                    try:
+                        system.move(part, f"{path}/{name}")
+                    except OSError:
+                        system.delete_file(part)  # written just above
+                        raise
+                    errors.append(None)
+                except (OSError, ValueError) as error:
+                    errors.append(str(error))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(errors, pa.string())], ["file_name", "error"])
+
+    return files.select("file_name", "content").mapInArrow(run, "file_name string, error string")

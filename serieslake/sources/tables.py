@@ -36,9 +36,24 @@ class TableStore:
         publish(df, self.path(name), partition_by)
         return read_published(self.spark, self.path(name), df.schema)
 
+    def replace_together(self, name: str, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write several tables that belong together; readers see all of them change at once.
+
+        Each is read as ``<name>/<its own name>``.
+        """
+        version = uuid.uuid4().hex
+        for table, df in tables.items():
+            df.write.parquet(f"{self.path(name)}/v-{version}/{table}")
+        _add_pointer(self.spark, self.path(name), f"v-{version}")
+        return {table: self.read(f"{name}/{table}") for table in tables}
+
     def read(self, name: str) -> DataFrame:
         """The current contents of a table, by its name."""
-        return read_published(self.spark, self.path(name))
+        group, _, table = name.partition("/")
+        version = _current_version(self.spark, self.path(group))
+        if version is None:
+            raise FileNotFoundError(f"no table {name} under {self.folder}")
+        return self.spark.read.parquet("/".join(filter(None, [self.path(group), version, table])))
 
 
 class PartedTable:
