@@ -10,10 +10,11 @@ or goes on where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as _dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from serieslake.plans import (acquisition, analytics, bronze, files, gold, lines, population,
                               refresh, registry, release_checks, revisions, silver)
 from serieslake.operators.joins import broadcast_if_bounded
@@ -267,6 +268,20 @@ def pending_preliminary_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return revisions.pending_preliminary_values(release_lines(spark, base_dir))
 
 
+def retract_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take the last release back out of the current values; report each value that it had set."""
+    lines = release_lines(spark, base_dir)
+    release = revisions.last_release(lines)
+    after = TableStore(spark, base_dir).replace("current_values_retracted", revisions.without_release(lines, release))
+    return revisions.retracted_values(revisions.current_values(lines), after, release)
+
+
+def value_validity_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every observation value with the span of time in which it was the known one."""
+    return TableStore(spark, base_dir).replace(
+        "value_history", revisions.value_validity_history(release_lines(spark, base_dir)))
+
+
 def withdrawn_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current values that a later full release no longer carries."""
     return release_checks.withdrawn_observations(
@@ -374,6 +389,21 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.forecast_backtest(current(spark, base_dir))
 
 
+def seasonal_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean ratio of each quarter's value to its year's annual average, per series."""
+    return analytics.seasonal_factors(current(spark, base_dir))
+
+
+def fill_missing_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly values with gaps of up to four quarters filled on a straight line."""
+    return analytics.fill_missing_quarters(current(spark, base_dir))
+
+
+def downturn_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every downturn of every series, with its peak, trough and recovery."""
+    return analytics.downturn_episodes(current(spark, base_dir))
+
+
 def latest_figures_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' newest quarterly figure with label and changes, from the published current values."""
     published = publish_current_values_by_year(spark, base_dir)
@@ -570,6 +600,13 @@ def listing_file_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return acquisition.listing_file_changes(read_raw(spark, base_dir, "listing_pages"))
 
 
+def plan_next_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which files to download, keep or remove, by the newest listing."""
+    return acquisition.plan_next_downloads(
+        read_raw(spark, base_dir, "listing_pages"),
+        acquisition.classify_responses(read_raw(spark, base_dir, "fetch_responses")))
+
+
 def validate_population_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each population document is well-formed and holds a data array."""
     docs = read_raw(spark, base_dir, "population_docs")
@@ -585,12 +622,27 @@ def population_json_schema_drift(spark: SparkSession, base_dir: str) -> DataFram
 
 # --- persisted datasets ------------------------------------------------------------------------
 
+def _refreshed_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, base_dir, name)
+            for name in ["series_values", "releases", "series_registry", "code_lookups", "population_docs"]}
+
+
 def refresh_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild all ten bronze, silver and gold datasets; report each one's row count."""
-    raw = {name: read_raw(spark, base_dir, name)
-           for name in ["series_values", "releases", "series_registry", "code_lookups",
-                        "population_docs"]}
-    return refresh.refresh_all_layers(spark, raw, TableStore(spark, base_dir).folder)
+    return refresh.refresh_all_layers(spark, _refreshed_tables(spark, base_dir), TableStore(spark, base_dir).folder)
+
+
+def refresh_changed_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the layers as after a new population fetch: only what follows from it is rebuilt.
+
+    The tables are first brought to their state before the last population document, then to
+    the present one, which is reported.
+    """
+    store, raw = TableStore(spark, base_dir, "layers"), _refreshed_tables(spark, base_dir)
+    fetch = F.struct("fetched_at", "doc_id")
+    before = raw["population_docs"].filter(fetch < raw["population_docs"].agg(F.max(fetch)).scalar())
+    refresh.refresh_changed_layers(spark, raw | {"population_docs": before}, store)
+    return refresh.refresh_changed_layers(spark, raw, store)
 
 
 def publish_current_values_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

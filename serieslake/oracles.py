@@ -83,6 +83,11 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_all_layers": refresh.REFRESH_ROW_COUNTS_SQL,
     "parity_diff_gold": gold.PARITY_DIFF_GOLD_SQL,
     "listing_file_changes": acquisition.LISTING_FILE_CHANGES_SQL,
+    "seasonal_factors": analytics.SEASONAL_FACTORS_SQL,
+    "fill_missing_quarters": analytics.FILL_MISSING_QUARTERS_SQL,
+    "downturn_episodes": analytics.DOWNTURN_EPISODES_SQL,
+    "retract_release": revisions.RETRACT_RELEASE_SQL,
+    "plan_next_downloads": acquisition.PLAN_NEXT_DOWNLOADS_SQL,
     "load_silver_with_audit": release_checks.LOAD_AUDIT_SQL,
     "withdrawn_observations": release_checks.WITHDRAWN_OBSERVATIONS_SQL,
     "release_completeness": release_checks.RELEASE_COMPLETENESS_SQL,

@@ -14,6 +14,7 @@ from serieslake.functions.html import (LISTING_ENTRY, PLAIN_ANCHOR, PLAIN_PR_NAM
                                        RELATIVE_HREF, extract_all)
 from serieslake.functions.jsondoc import json_gate, record_field_types
 from serieslake.functions.text import last_segment, trim_spaces
+from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.latest import greatest_row
 from serieslake.operators.sequence import with_sequence
 
@@ -75,13 +76,10 @@ def land_responses(responses: DataFrame) -> DataFrame:
 def landed_files(classified: DataFrame) -> DataFrame:
     """One landed file per name: the saved attempt with the latest fetch (then id)."""
     saved = classified.filter(F.col("outcome") == "saved")
-    out = saved.groupBy("file_name").agg(
-        greatest_row(["fetched_at", "response_id"], ["response_id", "content", "byte_count",
-                                                     "fetched_at"]).alias("_w"))
-    return out.select("file_name", F.col("_w.response_id").alias("response_id"),
-                      F.col("_w.fetched_at").alias("fetched_at"),
-                      F.col("_w.byte_count").alias("byte_count"),
-                      F.col("_w.content").alias("content"))
+    last = saved.groupBy("file_name").agg(greatest_row(["fetched_at", "response_id"], ["response_id"]).alias("_w"))
+    # Only the bodies that are landed are shuffled; a response delivered twice counts once.
+    own = saved.join(broadcast_if_bounded(last.select("file_name", "_w.response_id")), ["file_name", "response_id"])
+    return own.select("file_name", "response_id", "fetched_at", "byte_count", "content").dropDuplicates(["file_name"])
 
 
 def file_versions(classified: DataFrame) -> DataFrame:
@@ -229,6 +227,24 @@ def listing_file_changes(pages: DataFrame) -> DataFrame:
                     F.col("_e.size").alias("size")))
 
 
+def plan_next_downloads(pages: DataFrame, classified: DataFrame) -> DataFrame:
+    """Which files to download, keep or remove, so that the landing folder follows the newest listing.
+
+    Listed times lack seconds, so a copy saved within the minute of the change may be an old one
+    and is downloaded again.  Pages without entries are no listing; without any, nothing is planned.
+    """
+    file_name = lambda: ~F.col("file_name").isin("", ".", "..")
+    entries = listing_entries(pages).withColumn("_page", F.struct("fetched_at", "page_id"))
+    newest = entries.agg(F.max("_page")).scalar()
+    listed = entries.filter((F.col("_page") == newest) & file_name()).groupBy("file_name").agg(
+        F.max("modified_at").alias("modified_at"), F.lit(True).alias("_listed"))
+    saved = classified.filter((F.col("outcome") == "saved") & file_name() & newest.isNotNull()).groupBy("file_name").agg(
+        F.max("fetched_at").alias("last_saved_at"))
+    stale = F.col("last_saved_at").isNull() | (F.col("last_saved_at") < F.col("modified_at") + F.expr("INTERVAL 1 MINUTE"))
+    action = F.when(F.col("_listed").isNull(), "remove").when(stale, "download").otherwise("keep")
+    return listed.join(saved, "file_name", "full_outer").select("file_name", action.alias("action"), "modified_at", "last_saved_at")
+
+
 def validate_population_json(docs: DataFrame) -> DataFrame:
     """Per document: well-formed JSON or not, whether it has a data array, its size."""
     g = docs.select("doc_id", "fetched_at", json_gate("body").alias("_g"))
@@ -348,7 +364,8 @@ FROM tries GROUP BY page_id, name
 _ENTRY_RE2 = (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) +([0-9]{1,2}):([0-9]{2}) (AM|PM) +"
               r"([0-9]+) (?:<[aA](?:\s[^>]*)?>([^<]*)|([^<\s]*))")
 
-LISTING_FILE_CHANGES_SQL = rf"""
+# Each entry of each listing.
+_ENTRIES = rf"""
 WITH m AS (
   SELECT page_id, fetched_at, unnest(regexp_extract_all(html, '{_ENTRY_RE2}', 0)) AS e
   FROM listing_pages),
@@ -364,9 +381,12 @@ entries AS (
                           + CASE WHEN regexp_extract(e, '{_ENTRY_RE2}', 6) = 'PM' THEN 12 ELSE 0 END,
                         CAST(regexp_extract(e, '{_ENTRY_RE2}', 5) AS BIGINT), 0) AS modified_at,
          CAST(regexp_extract(e, '{_ENTRY_RE2}', 7) AS BIGINT) AS size
-  FROM m),
+  FROM m)
+"""
+
+LISTING_FILE_CHANGES_SQL = _ENTRIES + """,
 per_name AS (
-  SELECT page_id, fetched_at, file_name, min({{'m': modified_at, 's': size}}) AS v
+  SELECT page_id, fetched_at, file_name, min({'m': modified_at, 's': size}) AS v
   FROM entries GROUP BY ALL),
 seq AS (
   SELECT page_id, row_number() OVER (ORDER BY fetched_at, page_id) AS n
@@ -396,3 +416,17 @@ SELECT file_name, arg_max(response_id, (fetched_at, response_id)) AS response_id
        count(*) FILTER (WHERE changed) AS versions, max(fetched_at) FILTER (WHERE changed) AS changed_at
 FROM c GROUP BY file_name
 """
+
+PLAN_NEXT_DOWNLOADS_SQL = _ENTRIES + r""",
+now AS (SELECT file_name, max(modified_at) AS modified_at FROM entries
+        WHERE (fetched_at, page_id) = (SELECT max((fetched_at, page_id)) FROM entries) GROUP BY file_name),
+saved AS (SELECT regexp_extract(url, '[^/]*$') AS file_name, max(fetched_at) AS last_saved_at
+          FROM fetch_responses WHERE error IS NULL AND status = 200 AND EXISTS (SELECT 1 FROM entries) GROUP BY ALL)
+SELECT coalesce(n.file_name, s.file_name) AS file_name,
+       CASE WHEN n.file_name IS NULL THEN 'remove'
+            WHEN s.file_name IS NULL OR s.last_saved_at < n.modified_at + INTERVAL 1 MINUTE THEN 'download'
+            ELSE 'keep' END AS action,
+       n.modified_at, s.last_saved_at
+FROM now n FULL OUTER JOIN saved s ON s.file_name = n.file_name
+WHERE coalesce(n.file_name, s.file_name) NOT IN ('', '.', '..')
+"""

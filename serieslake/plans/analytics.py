@@ -357,6 +357,56 @@ def latest_figures(current: DataFrame, label_history: DataFrame, unknown: str =
         "series_id", F.coalesce("series_label", F.lit(unknown)).alias("series_label"), *carried)
 
 
+def seasonal_factors(current: DataFrame) -> DataFrame:
+    """Per series and quarter, the mean ratio of the quarterly value to the same year's annual average."""
+    annual = F.max(F.when(F.col("period") == ANNUAL, F.col("value"))).over(Window.partitionBy("series_id", "year"))
+    ratio = F.col("value") / F.nullif(F.col("_annual"), F.lit(0.0))
+    rows = current.withColumn("_annual", annual).filter(F.col("period").isin(*QUARTERS))
+    return rows.withColumn("_ratio", ratio).filter(F.col("_ratio").isNotNull()).groupBy("series_id", "period").agg(
+        F.avg("_ratio").alias("seasonal_factor"), F.count(F.lit(1)).alias("years"))
+
+
+def fill_missing_quarters(current: DataFrame, max_gap: int = 4) -> DataFrame:
+    """Quarterly values, with gaps of at most ``max_gap`` quarters filled on a straight line."""
+    order = Window.partitionBy("series_id").orderBy("_q")
+    rows = _quarterly(current).filter(F.col("value").isNotNull()).select(
+        "series_id", "_q", "value", F.lead(F.struct("_q", "value")).over(order).alias("_next"))
+    steps = F.col("_next._q") - F.col("_q")
+    last = F.when(steps <= max_gap + 1, steps - 1).otherwise(0)
+    rows = rows.select("series_id", "_q", "value", "_next", steps.alias("_steps"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(last, F.lit(0)))).alias("_at"))
+    on_line = F.col("value") + (F.col("_next.value") - F.col("value")) * F.col("_at") / F.col("_steps")
+    return rows.select("series_id", index_to_year(F.col("_q") + F.col("_at")).alias("year"),
+                       index_to_period(F.col("_q") + F.col("_at")).alias("period"),
+                       F.when(F.col("_at") == 0, F.col("value")).otherwise(on_line).alias("value"),
+                       (F.col("_at") > 0).alias("is_filled"))
+
+
+def downturn_episodes(current: DataFrame) -> DataFrame:
+    """Every run of quarters below an earlier value of their series, with its peak, trough and recovery.
+
+    A quarter that isn't down starts a new stretch.  It is the peak of the down quarters after it,
+    and the recovery of those before it.
+    """
+    order = Window.partitionBy("series_id").orderBy("_q")
+    earlier = F.max("value").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = _quarterly(current).filter(F.col("value").isNotNull()).withColumn(
+        "_down", F.coalesce(F.col("value") < earlier, F.lit(False)))
+    rows = rows.withColumn("_stretch", F.count_if(~F.col("_down")).over(order))
+    place = F.struct("year", "period", "value")
+    stretches = rows.groupBy("series_id", "_stretch").agg(
+        F.max(F.when(~F.col("_down"), place)).alias("peak"),
+        F.min(F.when(F.col("_down"), F.struct("value", "_q", "year", "period"))).alias("trough"),
+        F.count_if("_down").alias("quarters_down"))
+    recovery = F.lead("peak").over(Window.partitionBy("series_id").orderBy("_stretch"))
+    peak = F.col("peak.value")
+    return stretches.withColumn("recovery", recovery).filter("quarters_down > 0").select(
+        "series_id", *[F.col(f"{at}.{c}").alias(f"{at}_{c}") for at, columns in (
+            ("peak", ("year", "period", "value")), ("trough", ("year", "period", "value")), ("recovery", ("year", "period")))
+            for c in columns],
+        "quarters_down", F.when(peak > 0, 100 * (F.col("trough.value") / peak - 1)).alias("depth_pct"))
+
+
 # --- reference SQL (DuckDB dialect, over the raw tables) ---------------------------------------
 
 _Q = "('Q01', 'Q02', 'Q03', 'Q04')"
@@ -567,3 +617,37 @@ LEFT JOIN q y ON y.series_id = a.series_id AND y.qi = a.qi - 4
 LEFT JOIN lb ON lb.series_id = a.series_id
 WHERE a.rn = 1
 """
+
+SEASONAL_FACTORS_SQL = f"""
+WITH c AS ({_CUR_SQL})
+SELECT q.series_id, q.period, avg(q.value / a.value) AS seasonal_factor, count(*) AS years
+FROM c q JOIN c a ON a.series_id = q.series_id AND a.year = q.year AND a.period = 'Q05'
+WHERE q.period IN {_Q} AND q.value IS NOT NULL AND a.value <> 0
+GROUP BY q.series_id, q.period
+"""
+
+FILL_MISSING_QUARTERS_SQL = f"""
+WITH v AS (SELECT series_id, qi, value, lead(qi) OVER w AS nq, lead(value) OVER w AS nv
+           FROM ({_QUARTERLY}) q WHERE value IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY qi)),
+f AS (SELECT *, unnest(generate_series(qi, CASE WHEN nq - qi <= 5 THEN nq - 1 ELSE qi END)) AS k FROM v)
+SELECT series_id, CAST(k // 4 AS INTEGER) AS year, 'Q0' || (k % 4 + 1) AS period,
+       CASE WHEN k = qi THEN value ELSE value + (nv - value) * (k - qi) / (nq - qi) END AS value, k > qi AS is_filled
+FROM f
+"""
+
+DOWNTURN_EPISODES_SQL = f"""
+WITH v AS (SELECT series_id, year, period, value, row_number() OVER w AS n,
+                  coalesce(value < max(value) OVER (PARTITION BY series_id ORDER BY qi
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS down
+           FROM ({_QUARTERLY}) q WHERE value IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY qi)),
+r AS (SELECT d.series_id, (SELECT max(u.n) FROM v u WHERE u.series_id = d.series_id AND u.n < d.n AND NOT u.down) AS peak_n,
+             count(*) AS quarters_down, min(d.value) AS trough_value, arg_min(d.n, (d.value, d.n)) AS trough_n
+      FROM v d WHERE d.down GROUP BY ALL)
+SELECT r.series_id, p.year AS peak_year, p.period AS peak_period, p.value AS peak_value,
+       t.year AS trough_year, t.period AS trough_period, r.trough_value,
+       u.year AS recovery_year, u.period AS recovery_period, r.quarters_down,
+       CASE WHEN p.value > 0 THEN 100 * (r.trough_value / p.value - 1) END AS depth_pct
+FROM r JOIN v p ON p.series_id = r.series_id AND p.n = r.peak_n
+JOIN v t ON t.series_id = r.series_id AND t.n = r.trough_n
+LEFT JOIN v u ON u.series_id = r.series_id AND u.n = r.peak_n + r.quarters_down + 1
+"""

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.plans import bronze, gold, silver
 from serieslake.sources.sinks import publish, publish_table, read_published
-from serieslake.sources.tables import PartedTable
+from serieslake.sources.tables import PartedTable, TableStore
 
 # Datasets in the order they are written, with their table comments.
 COMMENTS = {
@@ -40,7 +41,30 @@ COMMENTS = {
 DATASETS = list(COMMENTS)
 
 
-def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
+Tables = dict[str, DataFrame]
+
+# For each dataset: the tables it reads, and how it is made from them at an ingest time.
+LAYERS: dict[str, tuple[list[str], Callable[[Tables, _dt.datetime], DataFrame]]] = {
+    "bronze_observations": (["series_values", "releases"], lambda t, ts: bronze.land_observations(
+        t["series_values"], t["releases"], ts)),
+    "bronze_registry": (["series_registry"], lambda t, ts: bronze.land_registry(t["series_registry"], ts)),
+    "bronze_lookups": (["code_lookups"], lambda t, ts: bronze.land_code_lookups(t["code_lookups"], ts)),
+    "bronze_population": (["population_docs"], lambda t, ts: bronze.land_population(t["population_docs"], ts)),
+    "silver_observations": (["bronze_observations"], lambda t, ts: silver.clean_observations(t["bronze_observations"])),
+    "silver_series": (["bronze_registry", "bronze_lookups"], lambda t, ts: silver.describe_series(
+        t["bronze_registry"], t["bronze_lookups"])),
+    "silver_population": (["bronze_population"], lambda t, ts: silver.clean_population(t["bronze_population"])),
+    "gold_population_stats": (["silver_population"], lambda t, ts: gold.population_range_stats(t["silver_population"])),
+    "gold_series_best_year": (["silver_observations", "silver_series"], lambda t, ts: gold.series_best_year(
+        t["silver_observations"], t["silver_series"])),
+    "gold_series_vs_population": (["silver_observations", "silver_population"], lambda t, ts: gold.series_vs_population(
+        t["silver_observations"], t["silver_population"])),
+}
+# One folder (table) per lookup dimension, readable together as the stacked lookups.
+PARTITIONS = {"bronze_lookups": ["dim"]}
+
+
+def refresh_all_layers(spark: SparkSession, raw: Tables, out_dir: str,
                        ingest_ts: _dt.datetime | None = None,
                        database: str | None = None) -> DataFrame:
     """Write all ten datasets under ``out_dir``; return (dataset, row_count) per dataset.
@@ -49,30 +73,47 @@ def refresh_all_layers(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     table ``<database>.<dataset>`` reading its current version.
     """
     ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
-    written = {}
-
-    def write(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        path = f"{out_dir}/{name}"
+    tables = dict(raw)
+    for name, (_, make) in LAYERS.items():
+        path, df = f"{out_dir}/{name}", make(tables, ts)
         if database:
-            publish_table(df, path, f"{database}.{name}", COMMENTS[name], partition_by)
+            publish_table(df, path, f"{database}.{name}", COMMENTS[name], PARTITIONS.get(name))
+        else:
+            publish(df, path, PARTITIONS.get(name))
+        tables[name] = read_published(spark, path, df.schema)
+    return row_counts({name: tables[name] for name in LAYERS})
+
+
+def contents(df: DataFrame) -> str:
+    """A short text that two tables share when they hold the same rows in any order, ingest time aside."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(df.columns) if c != "_ingest_ts"])
+    found = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(F.xxhash64(row))).first()
+    return "/".join(map(str, found))
+
+
+def refresh_changed_layers(spark: SparkSession, raw: Tables, store: TableStore,
+                           ingest_ts: _dt.datetime | None = None) -> DataFrame:
+    """Rebuild only the datasets whose inputs changed since the last refresh into ``store``.
+
+    A dataset that was rebuilt with the same rows leaves those that read it alone.  Returns
+    (dataset, action, row_count).  What each dataset was made from is noted after it is written,
+    so a refresh that was cut short goes on with the datasets that are left.
+    """
+    ts = ingest_ts or _dt.datetime.now(_dt.timezone.utc)
+    tables, states, actions = dict(raw), {}, {}
+    for name, (inputs, make) in LAYERS.items():
+        for table in inputs:
+            states[table] = states.get(table) or contents(tables[table])
+        made_from = " ".join(states[table] for table in inputs)
+        note = f"{name}_made_from"
+        if store.has(note) and store.read(note).first()[0] == made_from:
+            actions[name], tables[name] = "reused", store.read(name)
         else:
-            publish(df, path, partition_by)
-        written[name] = read_published(spark, path, df.schema)
-        return written[name]
-
-    b_obs = write("bronze_observations",
-                  bronze.land_observations(raw["series_values"], raw["releases"], ts))
-    b_reg = write("bronze_registry", bronze.land_registry(raw["series_registry"], ts))
-    # One folder (table) per lookup dimension, readable together as the stacked lookups.
-    b_lkp = write("bronze_lookups", bronze.land_code_lookups(raw["code_lookups"], ts), ["dim"])
-    b_pop = write("bronze_population", bronze.land_population(raw["population_docs"], ts))
-    s_obs = write("silver_observations", silver.clean_observations(b_obs))
-    s_ser = write("silver_series", silver.describe_series(b_reg, b_lkp))
-    s_pop = write("silver_population", silver.clean_population(b_pop))
-    write("gold_population_stats", gold.population_range_stats(s_pop))
-    write("gold_series_best_year", gold.series_best_year(s_obs, s_ser))
-    write("gold_series_vs_population", gold.series_vs_population(s_obs, s_pop))
-    return row_counts(written)
+            actions[name] = "rebuilt"
+            tables[name] = store.replace(name, make(tables, ts), PARTITIONS.get(name))
+            store.replace(note, spark.createDataFrame([(made_from,)], "made_from string"))
+    action = F.create_map(*[F.lit(x) for pair in actions.items() for x in pair])
+    return row_counts({name: tables[name] for name in LAYERS}).select("dataset", action[F.col("dataset")].alias("action"), "row_count")
 
 
 def row_counts(datasets: dict[str, DataFrame]) -> DataFrame:

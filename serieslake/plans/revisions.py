@@ -122,6 +122,43 @@ def values_as_of(lines: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     return current_values(known)
 
 
+def without_release(lines: DataFrame, release_id: int | None) -> DataFrame:
+    """Current values as if a release had never been published."""
+    return current_values(lines.filter(~F.col("release_id").eqNullSafe(F.lit(release_id))))
+
+
+def last_release(lines: DataFrame) -> int | None:
+    """The last release in publication order that has lines."""
+    return lines.agg(F.max(F.struct("published_at", "release_id")).alias("r")).select("r.release_id").first()[0]
+
+
+def retracted_values(before: DataFrame, after: DataFrame, release_id: int | None) -> DataFrame:
+    """Each value that a release had set, and the one that returns when it is taken back."""
+    returning = after.select(*KEY, F.col("value").alias("restored_value"), F.col("release_id").alias("restored_release_id"))
+    outcome = (F.when(F.col("restored_release_id").isNull(), "removed")
+               .when(F.col("value").eqNullSafe(F.col("restored_value")), "unchanged").otherwise("restored"))
+    return before.filter(F.col("release_id") == F.lit(release_id)).join(returning, KEY, "left").select(
+        *KEY, "value", "restored_value", "restored_release_id", outcome.alias("outcome"))
+
+
+def value_validity_history(lines: DataFrame) -> DataFrame:
+    """Each value with the span of time in which it was the known one.
+
+    Per key, releases are taken as they landed; the known value is that of the last published
+    one so far.  A moment at which value and footnotes stay the same starts no new span.
+    """
+    landings = lines.groupBy(*KEY, "release_landed_at").agg(greatest_row(
+        ["published_at", "release_id", "line_no", "line_id"], ["value", "footnote_codes"]).alias("_w"))
+    order = Window.partitionBy(*KEY).orderBy("release_landed_at")
+    known = landings.withColumn("_w", F.max("_w").over(order)).select(
+        *KEY, F.struct("_w.value", "_w.footnote_codes").alias("_state"), F.col("release_landed_at").alias("known_from"))
+    before = F.lag(F.struct("_state")).over(order.orderBy("known_from"))
+    changes = known.withColumn("_before", before).filter(
+        F.col("_before").isNull() | ~F.col("_before._state").eqNullSafe(F.col("_state")))
+    return changes.select(*KEY, "_state.value", "_state.footnote_codes", "known_from",
+                          F.lead("known_from").over(order.orderBy("known_from")).alias("known_to"))
+
+
 def pending_preliminary_values(lines: DataFrame) -> DataFrame:
     """Keys whose current footnote carries 'P', with how many releases marked them so."""
     cur = current_values(lines, with_preliminary=True)
@@ -356,3 +393,15 @@ SELECT c.series_id, c.year, c.period, c.value, c.release_id, c.published_at,
 FROM ({CURRENT_VALUES_UPSERT_SQL}) c
 WHERE contains(coalesce(c.footnote_codes, ''), 'P')
 """
+
+_LAST = f"(SELECT arg_max(release_id, (published_at, release_id)) FROM ({RELEASE_VALUES_SQL}) l)"
+
+RETRACT_RELEASE_SQL = f"""
+SELECT b.series_id, b.year, b.period, b.value, a.value AS restored_value, a.release_id AS restored_release_id,
+       CASE WHEN a.release_id IS NULL THEN 'removed' WHEN a.value IS NOT DISTINCT FROM b.value THEN 'unchanged'
+            ELSE 'restored' END AS outcome
+FROM ({CURRENT_VALUES_UPSERT_SQL}) b
+LEFT JOIN ({_current_sql(f"release_id <> {_LAST}")}) a
+  ON a.series_id = b.series_id AND a.year = b.year AND a.period = b.period
+WHERE b.release_id = {_LAST}
+"""

@@ -22,15 +22,22 @@ from serieslake.sources.sinks import _add_pointer, _current_version, _fs, publis
 
 
 class TableStore:
-    """The tables derived from one folder of raw tables; always in the same place for it."""
+    """The tables derived from one folder of raw tables; always in the same place for it.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``part`` names a set of tables of its own within that place.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, part: str = ""):
         digest = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:24]
-        self.spark, self.folder = spark, f"{shared_dir(spark)}/serieslake/tables/{digest}"
+        self.spark, self.folder = spark, f"{shared_dir(spark)}/serieslake/tables/{digest}{part and "/" + part}"
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether the table was ever written."""
+        return _current_version(self.spark, self.path(name)) is not None
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new contents of a table and return them as read back."""
         publish(df, self.path(name), partition_by)

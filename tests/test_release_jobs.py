@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from serieslake import jobs
 from serieslake.operators.sequence import with_running_totals
+from serieslake.plans import refresh
 from serieslake.plans.analytics import forecast_annual_value, forecast_backtest
 from serieslake.plans.release_checks import withdrawn_observations
+from serieslake.plans.revisions import values_as_of
 from serieslake.sources.files import write_bytes
 from serieslake.sources.raw import read_raw
 from serieslake.sources.tables import TableStore
@@ -95,3 +97,42 @@ def test_load_audit_adds_up_to_the_table(spark, root):
     audit = jobs.load_silver_with_audit(spark, base).agg(F.sum("lines_written"), F.sum("lines_read"), F.sum("lines_dropped")).first()
     assert audit[0] == TableStore(spark, base).read("silver_load/observations").count()
     assert audit[0] + audit[2] == audit[1] == read_raw(spark, base, "series_values").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_value_history_holds_every_past_snapshot(spark, root, scale):
+    base = f"{root}/{scale}"
+    history = jobs.value_validity_history(spark, base).persist()
+    lines = jobs.release_lines(spark, base).persist()
+    columns = ["series_id", "year", "period", "value", "footnote_codes"]
+    for (moment,) in read_raw(spark, base, "releases").select("landed_at").distinct().collect():
+        known = history.filter((F.col("known_from") <= moment) & (F.col("known_to").isNull() | (F.col("known_to") > moment)))
+        wanted = values_as_of(lines, moment).select(*columns)
+        assert known.select(*columns).exceptAll(wanted).count() == wanted.exceptAll(known.select(*columns)).count() == 0
+    neighbours = history.alias("a").join(history.alias("b"), [
+        F.col("a.known_to") == F.col("b.known_from"), *[F.col(f"a.{c}") == F.col(f"b.{c}") for c in columns[:3]],
+        *[F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns[3:]]])
+    assert neighbours.count() == 0  # spans are as long as they can be
+
+
+def test_only_layers_with_changed_inputs_are_rebuilt(spark, root):
+    base = f"{root}/sf0.001"
+    raw = jobs._refreshed_tables(spark, base)
+    store = TableStore(spark, base, "refresh-test")
+    run = lambda **new: {r.dataset: r.action for r in refresh.refresh_changed_layers(spark, raw | new, store).collect()}
+    rebuilt = lambda actions: {name for name, action in actions.items() if action == "rebuilt"}
+    assert rebuilt(run()) == set(refresh.DATASETS)
+    assert rebuilt(run()) == set()
+    files = {name: store.read(name).inputFiles() for name in refresh.DATASETS}
+    more = raw["code_lookups"].unionByName(raw["code_lookups"].limit(1))
+    changed = rebuilt(run(code_lookups=more))
+    assert {"bronze_lookups", "silver_series"} <= changed <= {"bronze_lookups", "silver_series", "gold_series_best_year"}
+    assert all(store.read(name).inputFiles() == files[name] for name in set(files) - changed)
+    same = raw["series_values"].repartition(7)
+    assert rebuilt(run(code_lookups=more, series_values=same)) == set()
+
+    report = {r.dataset: (r.action, r.row_count) for r in jobs.refresh_changed_layers(spark, base).collect()}
+    counts = {r.dataset: r.row_count for r in jobs.refresh_all_layers(spark, base).collect()}
+    assert {name: n for name, (_, n) in report.items()} == counts
+    population = {"bronze_population", "silver_population", "gold_population_stats", "gold_series_vs_population"}
+    assert {name for name, (action, _) in report.items() if action == "rebuilt"} <= population
