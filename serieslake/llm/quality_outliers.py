@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.llm.storage import Workspace
+from serieslake.operators.joins import broadcast_if_bounded
 
 GRID = 1024.0
 SPACE = r"[ \x09-\x0D]"
@@ -153,7 +154,7 @@ def fit_estimates(stats: DataFrame, work: Workspace, language: str = "lang",
         now = work.keep(_estimate(first), name)
         for _ in range(steps):
             # Bins are 1/16 of a doubling wide; their number doesn't grow with the data.
-            near = with_distance(usable.join(now, "grp")).withColumn(
+            near = with_distance(usable.join(broadcast_if_bounded(now), "grp")).withColumn(
                 "bin", F.floor(16 * F.log2(F.col("distance2") + 1e-3)))
             bins = near.groupBy("grp", "bin").agg(*_moments())
             up_to = "sum(n) over (partition by grp order by bin) - n"
@@ -174,9 +175,8 @@ def judge(stats: DataFrame, estimates: DataFrame, language: str = "lang",
     names = ["__fine", "__language", "__all"]
     df = stats.withColumns(dict(zip(names, _levels(language, source), strict=True)))
     values = F.struct(*[c for c in estimates.columns if c != "grp"])
+    estimates = broadcast_if_bounded(estimates)  # one row for each language and source at most
     for name in names:
-        # One row for each language and source at most: adaptive execution broadcasts
-        # it when it is small and splits heavy groups when it is not.
         df = df.join(estimates.select(F.col("grp").alias(name), values.alias(f"{name}_fit")),
                      name, "left")
     df = df.withColumn("__fit", F.coalesce(*[f"{n}_fit" for n in names])).select(
