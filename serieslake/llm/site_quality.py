@@ -91,7 +91,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min(F.when(
         (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1).otherwise(0)).alias("good"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = with_text_columns(docs.join(chosen, "doc_id"), "text", ["doc_id", "good"], "features array<int>",
+    rows = with_text_columns(docs.join(F.broadcast(chosen), "doc_id"), "text", ["doc_id", "good"], "features array<int>",
                              lambda: lambda texts: [[features(t) for t in texts]])
     rows = rows.orderBy("doc_id", F.size("features")).limit(SAMPLE).collect()
     return Classifier([r["features"] for r in rows], np.array([r["good"] for r in rows]))
