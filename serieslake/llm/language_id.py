@@ -12,9 +12,8 @@ documents for each language, with one random passage from each.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from serieslake.llm.arrow import with_text_columns
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 #: Windows in one batch: their responses fit a core's cache.
 BATCH = 32
