@@ -95,4 +95,4 @@ def test_votes_find_further_spans_and_leave_other_numbers(spark):
                                   [(1, "a" * 2_000_000, "en", "", "", 1), (2, "1" * 2_000_000, "en", "", "", 1)]])
 def test_texts_without_spans(spark, rows):
     found = personal_data.find(spark.createDataFrame(rows, SCHEMA), Workspace(spark, "personal-data-tests"))
-    assert [tuple(r) for r in found.collect()] == [(r[0], []) for r in rows]
+    assert sorted(map(tuple, found.collect())) == [(r[0], []) for r in rows]  # in any order
