@@ -15,12 +15,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.plans import (acquisition, analytics, bronze, files, gold, lines, population,
+from serieslake.plans import (acquisition, analytics, bronze, downloads, files, gold, lines, population,
                               refresh, registry, release_checks, revisions, silver)
+from serieslake.operators.calendar import QUARTERS
 from serieslake.operators.joins import broadcast_if_bounded
+from serieslake.operators.profile import profile_tables
 from serieslake.session import run_dir
 from serieslake.sources.files import write_bytes
-from serieslake.sources.raw import read_raw
+from serieslake.sources.raw import RAW_TABLES, read_raw
 from serieslake.sources.sinks import is_folder, read_published
 from serieslake.sources.tables import PartedTable, TableStore
 from serieslake.streaming import lines as streams
@@ -215,6 +217,12 @@ def best_year_latest_tie(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.best_years(silver_observations(spark, base_dir), ties="latest")
 
 
+def best_year_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each series' best year from every moment at which a landed release made it another one."""
+    return gold.best_year_history(revisions.value_validity_history(
+        release_lines(spark, base_dir).filter(F.col("period").isin(*QUARTERS))))
+
+
 # --- revisions -------------------------------------------------------------------
 
 def current_values_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -535,6 +543,11 @@ def approx_heavy_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.approx_heavy_series(read_raw(spark, base_dir, "series_values"))
 
 
+def profile_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, blank and distinct values, text lengths and the commonest value of every raw column."""
+    return profile_tables({name: spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet") for name in RAW_TABLES})
+
+
 # --- acquisition --------------------------------------------------------------------------
 
 def discover_listing_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -732,6 +745,30 @@ def land_fetched_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.ingest_lookup_files(spark, _landed_download_dir(spark, base_dir))
 
 
+def _last_saved(spark: SparkSession, base_dir: str, names: list[str]) -> DataFrame:
+    """The last saved body of each of the named files."""
+    responses = acquisition.classify_responses(read_raw(spark, base_dir, "fetch_responses"))
+    return acquisition.landed_files(responses.filter(F.col("file_name").isin(names)))
+
+
+def land_fetched_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry lines of the last downloaded registry file, bound by header name, with lineage."""
+    return TableStore(spark, base_dir).replace(
+        "bronze_fetched_registry", downloads.registry_lines(_last_saved(spark, base_dir, [downloads.REGISTRY_FILE])))
+
+
+def best_year_from_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best year per series with its label, every layer being built from the downloaded files alone."""
+    store = TableStore(spark, base_dir, "from_downloads")
+    landed = store.replace("files", _last_saved(spark, base_dir, downloads.ALL_FILES))
+    lines = store.replace("bronze_observations", downloads.observation_lines(landed))
+    entries = store.replace("bronze_registry", downloads.registry_lines(landed))
+    lookups = store.replace("bronze_lookups", downloads.lookup_lines(landed))
+    observations = store.replace("silver_observations", silver.clean_observations(lines))
+    series = store.replace("silver_series", silver.describe_series(entries, lookups))
+    return store.replace("gold_series_best_year", gold.series_best_year(observations, series))
+
+
 def land_population_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid population documents landed as files and read back as multi-line JSON."""
     landing = f"{run_dir(spark, 'landed_population')}/documents"

@@ -8,8 +8,10 @@ only gathers them by job name.
 
 from __future__ import annotations
 
-from serieslake.plans import (acquisition, analytics, gold, lines, population, refresh, registry,
+from serieslake.operators.profile import profile_sql
+from serieslake.plans import (acquisition, analytics, downloads, gold, lines, population, refresh, registry,
                               release_checks, revisions, silver)
+from serieslake.sources.raw import RAW_TABLES
 from serieslake.streaming import lines as streams
 
 ORACLE_SQL: dict[str, str] = {
@@ -95,4 +97,7 @@ ORACLE_SQL: dict[str, str] = {
     "latest_figures_bulletin": analytics.LATEST_FIGURES_SQL,
     "mirror_downloads": acquisition.FILE_VERSIONS_SQL,
     "population_json_schema_drift": population.POPULATION_JSON_SCHEMA_DRIFT_SQL,
+    "best_year_history": gold.BEST_YEAR_HISTORY_SQL,
+    "best_year_from_downloads": downloads.BEST_YEAR_FROM_DOWNLOADS_SQL,
+    "profile_raw_tables": profile_sql(RAW_TABLES),
 }

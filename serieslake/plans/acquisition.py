@@ -7,7 +7,7 @@ expressions, so one bad page or response never stops the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.html import (LISTING_ENTRY, PLAIN_ANCHOR, PLAIN_PR_NAME, PR_TOKEN,
@@ -126,15 +126,29 @@ def parse_landed_lines(responses: DataFrame, files: list[str] | None = None) ->
         ends = c if ends is None else ends | c
     ok = responses.filter((F.col("status") == 200) & F.col("error").isNull() & ends
                           & F.col("content").isNotNull())
+    return body_lines(ok).select("response_id", "line_no",
+                                 *[field_at(F.lit(i)).alias(name) for i, name in enumerate(OBSERVATION_FIELDS, start=1)])
+
+
+def body_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Non-empty lines after the first of each body, as (response_id, line_no, header, fields).
+
+    Lines split at LF with a CR before the LF dropped, and fields at tabs; ``header`` holds the
+    fields of the body's first line.
+    """
     lines = F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n", -1)
-    exploded = ok.select("response_id", F.posexplode(lines).alias("_pos", "_line"))
-    body = exploded.filter((F.col("_pos") > 0) & (F.col("_line") != ""))
-    fields = F.split(F.col("_line"), "\t", -1)
-    cols = []
-    for i, name in enumerate(OBSERVATION_FIELDS, start=1):
-        raw = F.try_element_at(fields, F.lit(i))
-        cols.append(F.when(raw != "", trim_spaces(raw)).alias(name))
-    return body.select("response_id", (F.col("_pos") + 1).cast("int").alias("line_no"), *cols)
+    bodies = files.select("response_id", *(keep or []), lines.alias("_lines"))
+    exploded = bodies.select("response_id", *(keep or []), F.split(F.get("_lines", F.lit(0)), "\t", -1).alias("header"),
+                             F.posexplode("_lines").alias("_pos", "_line"))
+    return exploded.filter((F.col("_pos") > 0) & (F.col("_line") != "")).select(
+        "response_id", *(keep or []), (F.col("_pos") + 1).cast("int").alias("line_no"), "header",
+        F.split(F.col("_line"), "\t", -1).alias("fields"))
+
+
+def field_at(place: Column) -> Column:
+    """The field at a place counted from 1, trimmed of spaces; NULL where it is empty or missing."""
+    raw = F.get("fields", place - 1)
+    return F.when(raw != "", trim_spaces(raw))
 
 
 def listed_names(pages: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ exact decimal sums, so the winner of a near tie never depends on addition order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.text import exact_sum
+from serieslake.functions.text import exact_decimal, exact_sum
 from serieslake.operators.calendar import QUARTERS
 from serieslake.operators.diff import surplus_rows
 from serieslake.operators.joins import broadcast_if_bounded
 from serieslake.operators.ranking import top_per_group
 from serieslake.plans.population import CLEAN_POPULATION_SQL
+from serieslake.plans.revisions import RELEASE_VALUES_SQL
 from serieslake.plans.silver import CLEAN_LINES_SQL, DESCRIBE_SERIES_SQL
 
 UNKNOWN_SERIES = "Unknown series"
@@ -109,6 +110,38 @@ def series_best_year(observations: DataFrame, series: DataFrame, ties: str = "ea
                     "best_year", "summed_value"))
 
 
+def best_year_history(history: DataFrame) -> DataFrame:
+    """Each series' best year from every moment at which it became another one.
+
+    ``history`` holds each observation's values with the time from which they were known
+    (``known_from``).  A year's sum is that of the values known of its quarters.  The windows
+    hold one series each: at most a row for every year and landing time, however many lines it has.
+    """
+    changes = history.filter(F.col("period").isin(*QUARTERS)).repartition("series_id").groupBy(
+        "series_id", "year", "known_from").agg(
+        *[F.max(F.when(F.col("period") == q, F.struct("value"))).alias(q) for q in QUARTERS])
+    series, year = Window.partitionBy("series_id"), Window.partitionBy("series_id", "year").orderBy("known_from")
+    values = F.array_compact(F.array(*[F.last(q, ignorenulls=True).over(year)["value"] for q in QUARTERS]))
+    states = changes.select("series_id", "year", "known_from", values.alias("_values"),
+                            F.dense_rank().over(series.orderBy("known_from")).alias("_from"))
+    spans = states.withColumn("_to", F.coalesce(F.lead("_from").over(year) - 1, F.max("_from").over(series)))
+    exact = F.aggregate("_values", F.lit(0).cast("decimal(37,15)"), lambda total, v: (
+        total + exact_decimal(v).try_cast("decimal(35,15)")).try_cast("decimal(37,15)"))
+    rounded = F.aggregate("_values", F.lit(0.0), lambda total, v: total + v)
+    sums = spans.withColumn("_exact", F.when(F.size("_values") > 0, exact)).withColumn(
+        "summed_value", F.when(F.size("_values") > 0, F.coalesce(F.col("_exact").cast("double"), rounded)))
+    # Every moment of the series at which a year has this sum.
+    moments = sums.withColumn("_at", F.explode(F.sequence("_from", "_to")))
+    best = moments.groupBy("series_id", "_at").agg(
+        F.max(F.struct("summed_value", "_exact", (-F.col("year").cast("long")).alias("_before"))).alias("_top"),
+        F.max(F.when(F.col("_at") == F.col("_from"), F.col("known_from"))).alias("changed_at"))
+    best = best.select("series_id", "_at", "changed_at", (-F.col("_top._before")).cast("int").alias("best_year"),
+                       "_top.summed_value")
+    before = best.withColumn("previous_best_year", F.lag("best_year").over(series.orderBy("_at")))
+    return before.filter(~F.col("best_year").eqNullSafe(F.col("previous_best_year"))).select(
+        "series_id", "changed_at", "best_year", "summed_value", "previous_best_year")
+
+
 # The greatest (sum, -year) is the largest sum and, among equals, the earliest year; a
 # NULL sum is smaller than any number.  Sums are exact unless a value has no exact decimal.
 SERIES_BEST_YEAR_SPARK_SQL = """
@@ -237,6 +270,27 @@ FROM (SELECT *, max(exact_sum) OVER (PARTITION BY series_id) AS top
 WHERE exact_sum = top OR (top IS NULL)
 """
 
+# The best year at every landing time, from the values known then.
+BEST_YEAR_HISTORY_SQL = f"""
+WITH known AS (
+  SELECT m.landed_at AS moment, v.series_id, v.year, v.value
+  FROM (SELECT DISTINCT landed_at FROM releases) m
+  JOIN ({RELEASE_VALUES_SQL}) v ON v.release_landed_at <= m.landed_at
+  WHERE v.period IN ('Q01', 'Q02', 'Q03', 'Q04')
+  QUALIFY row_number() OVER (PARTITION BY m.landed_at, v.series_id, v.year, v.period
+                             ORDER BY v.published_at DESC, v.release_id DESC) = 1),
+sums AS (
+  SELECT moment, series_id, year, sum(CAST(value AS DECIMAL(38, 15))) AS total FROM known GROUP BY ALL),
+best AS (
+  SELECT * FROM sums
+  QUALIFY row_number() OVER (PARTITION BY moment, series_id ORDER BY total DESC NULLS LAST, year) = 1),
+steps AS (
+  SELECT *, lag(year) OVER (PARTITION BY series_id ORDER BY moment) AS before FROM best)
+SELECT series_id, moment AS changed_at, year AS best_year, CAST(total AS DOUBLE) AS summed_value,
+       before AS previous_best_year
+FROM steps WHERE before IS DISTINCT FROM year
+"""
+
 SERIES_VS_POPULATION_SQL = f"""
 SELECT o.year, o.value AS q1_value, p.population
 FROM ({CLEAN_LINES_SQL}) o
