@@ -208,13 +208,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> Dat
     return found.withColumn("contaminated", contaminated())
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, work: Workspace) -> DataFrame:
-    """The clean documents, unchanged."""
-    held = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("__row"), docs["text"])
-    found = with_hits(held, ["__row"], benchmark, work).withColumn("n_hit", F.size("hit_words"))
-    return found.where(~contaminated()).select("__row.*")
-
-
 def cut_runs(text: str | None, hit: np.ndarray, longest: int = LONGEST_RUN) -> str | None:
     """The text without its runs of more than ``longest`` hit words.
 
@@ -236,12 +229,26 @@ def cut_runs(text: str | None, hit: np.ndarray, longest: int = LONGEST_RUN) -> s
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, work: Workspace,
-                     longest: int = LONGEST_RUN) -> DataFrame:
-    """All documents, with benchmark passages cut from their texts as ``cut_runs`` does."""
+                     longest: int = LONGEST_RUN, drop: bool = False) -> DataFrame:
+    """The documents, with benchmark passages cut from their texts as ``cut_runs`` does.
+
+    With ``drop``, contaminated documents go instead, and only the others' long passages are
+    cut.  Documents without long passages stay as they are; so do those with a NULL text.
+    """
     @F.pandas_udf("string")
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
         return pd.Series([cut_runs(t, h, longest) for t, h in zip(texts, hits, strict=True)], dtype=object)
 
     held = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("__row"), docs["text"])
-    found = with_hits(held, ["__row"], benchmark, work)
-    return found.withColumn("__row", F.col("__row").withField("text", cut("__row.text", "hit_words"))).select("__row.*")
+    found = with_hits(held, ["__row"], benchmark, work).withColumn("n_hit", F.size("hit_words"))
+    if drop:
+        found = found.where(~contaminated())
+    text, concerned = F.col("__row.text"), contaminated() | (F.col("n_hit") > longest)
+    # Only texts that may change go to Python again.
+    changed = F.when(concerned, cut(F.when(concerned, text), "hit_words")).otherwise(text)
+    return found.withColumn("__row", F.col("__row").withField("text", changed)).select("__row.*")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, work: Workspace, longest: int = LONGEST_RUN) -> DataFrame:
+    """The documents that aren't contaminated, without passages of more than ``longest`` words."""
+    return without_passages(docs, benchmark, work, longest, drop=True)
