@@ -26,7 +26,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages."""
+    """Drop contaminated documents, and cut long benchmark passages from the others."""
     return decontaminate.drop_contaminated(
         docs, read_raw(spark, base_dir, "benchmark"), Workspace(spark, "decontaminate"))
 
