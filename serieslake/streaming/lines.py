@@ -162,15 +162,17 @@ def append_new_lines(batch: DataFrame, table_dir: str) -> None:
 
     Copies of a line share its landing time, so only the folders of the batch's own
     landing days are compared, however late a line comes.  A batch that is run again
-    finds what it wrote before and adds the rest.
+    finds what it wrote before and adds the rest.  Each task takes a range of landing days,
+    or a part of a large one, so that there are few more files than tasks and days.
     """
     spark = batch.sparkSession
-    new = batch.withColumn("landing_day", F.to_date("landed_at")).dropDuplicates(["line_id"])
+    new = batch.withColumn("landing_day", F.to_date("landed_at"))
     if folder_exists(spark, table_dir):
         written = spark.read.schema(new.schema).parquet(table_dir).select("landing_day", "line_id")
         days = new.select("landing_day").distinct()
         new = new.join(written.join(days, "landing_day", "left_semi"), ["landing_day", "line_id"],
                        "left_anti")
+    new = new.repartitionByRange("landing_day", "line_id").dropDuplicates(["landing_day", "line_id"])
     new.write.mode("append").partitionBy("landing_day").parquet(table_dir)
 
 

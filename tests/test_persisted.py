@@ -265,6 +265,23 @@ def test_stream_counts_and_dedup_keep_state_across_runs(spark, root):
     assert dedup.groupBy("line_id").count().filter("count > 1").count() == 0
 
 
+def test_deduplicated_lines_fill_few_files(spark):
+    """Each landing day lies in one file or in a few, not in one of every task."""
+    table = f"{tempfile.mkdtemp(prefix='serieslake-test-')}/lines"
+    lines = spark.range(4000).selectExpr("id AS line_id", "timestamp_seconds(86400 * (id % 40)) AS landed_at")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # small tables would go to a single task
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        streams.append_new_lines(lines.filter("line_id < 3000").unionByName(lines.filter("line_id < 500")), table)
+        streams.append_new_lines(lines, table)
+    finally:
+        spark.conf.set(setting, before)
+    written = spark.read.parquet(table)
+    assert sorted(r.line_id for r in written.collect()) == list(range(4000))
+    assert len(written.inputFiles()) <= 2 * (40 + int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def test_current_values_stream_can_run_continuously(spark, root):
     base = f"{root}/sf0.001"
     work = tempfile.mkdtemp(prefix="serieslake-test-")
