@@ -61,6 +61,12 @@ def test_best_year_moves_with_what_was_known(spark):
     assert gold.best_year_history(history.limit(0)).count() == 0
 
 
+def test_profiles_count_each_column_without_copies_of_the_rows(spark):
+    profile = profile_tables({"t": spark.range(9).selectExpr("id", "string(id % 2) AS name")})
+    assert "Generate" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r)[1:] for r in profile.collect()) == [("id", 9, 0, 0, 9, 1, None, None), ("name", 9, 0, 0, 2, 5, 1, 1)]
+
+
 def test_profiles_tell_values_apart_exactly(spark):
     long = "é" * 40
     rows = [("a", b"a", 1), ("A", b"", 1), (" ", None, None), ("", b"a", None), (long, b"x" * 99, 2), (long + " ", b"x" * 98, 2),
