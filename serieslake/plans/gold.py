@@ -25,6 +25,7 @@ from serieslake.operators.ranking import top_per_group
 from serieslake.plans.population import CLEAN_POPULATION_SQL
 from serieslake.plans.revisions import RELEASE_VALUES_SQL
 from serieslake.plans.silver import CLEAN_LINES_SQL, DESCRIBE_SERIES_SQL
+from serieslake.session import shared_dir
 
 UNKNOWN_SERIES = "Unknown series"
 
@@ -110,38 +111,68 @@ def series_best_year(observations: DataFrame, series: DataFrame, ties: str = "ea
                     "best_year", "summed_value"))
 
 
-def best_year_history(history: DataFrame) -> DataFrame:
+def best_year_history(history: DataFrame, landings: DataFrame | None = None) -> DataFrame:
     """Each series' best year from every moment at which it became another one.
 
     ``history`` holds each observation's values with the time from which they were known
-    (``known_from``).  A year's sum is that of the values known of its quarters.  The windows
-    hold one series each: at most a row for every year and landing time, however many lines it has.
+    (``known_from``), ``landings`` the times at which releases landed (``landed_at``); without it
+    they are taken from ``history``.  A year's sum is that of the values known of its quarters,
+    from one change to the next.
+
+    The landing times are the leaves of a binary tree.  A sum is noted at the few nodes that
+    cover its time, and the best one at a moment is the greatest on the way from its leaf to
+    the root.  So no row is made for each year at each moment, and no task needs a whole series.
     """
-    changes = history.filter(F.col("period").isin(*QUARTERS)).repartition("series_id").groupBy(
-        "series_id", "year", "known_from").agg(
+    shared_dir(history.sparkSession)  # checkpoints go there
+    if landings is None:
+        landings = history.select(F.col("known_from").alias("landed_at"))
+    times = landings.agg(F.array_sort(F.collect_set("landed_at")).alias("_all")).select(
+        F.posexplode("_all").alias("_place", "known_from"))
+    leaves = max(1, times.count())
+    # A row has many nodes, so tasks are kept small; a series' years are dealt over eight of them at most.
+    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = history.filter(F.col("period").isin(*QUARTERS)).withColumn("_share", F.pmod("year", F.lit(8))).repartition(
+        tasks, "series_id", "_share").groupBy("series_id", "_share", "year", "known_from").agg(
         *[F.max(F.when(F.col("period") == q, F.struct("value"))).alias(q) for q in QUARTERS])
-    series, year = Window.partitionBy("series_id"), Window.partitionBy("series_id", "year").orderBy("known_from")
-    values = F.array_compact(F.array(*[F.last(q, ignorenulls=True).over(year)["value"] for q in QUARTERS]))
-    states = changes.select("series_id", "year", "known_from", values.alias("_values"),
-                            F.dense_rank().over(series.orderBy("known_from")).alias("_from"))
-    spans = states.withColumn("_to", F.coalesce(F.lead("_from").over(year) - 1, F.max("_from").over(series)))
-    exact = F.aggregate("_values", F.lit(0).cast("decimal(37,15)"), lambda total, v: (
-        total + exact_decimal(v).try_cast("decimal(35,15)")).try_cast("decimal(37,15)"))
-    rounded = F.aggregate("_values", F.lit(0.0), lambda total, v: total + v)
-    sums = spans.withColumn("_exact", F.when(F.size("_values") > 0, exact)).withColumn(
-        "summed_value", F.when(F.size("_values") > 0, F.coalesce(F.col("_exact").cast("double"), rounded)))
-    # Every moment of the series at which a year has this sum.
-    moments = sums.withColumn("_at", F.explode(F.sequence("_from", "_to")))
-    best = moments.groupBy("series_id", "_at").agg(
-        F.max(F.struct("summed_value", "_exact", (-F.col("year").cast("long")).alias("_before"))).alias("_top"),
-        F.max(F.when(F.col("_at") == F.col("_from"), F.col("known_from"))).alias("changed_at"))
-    best = best.select("series_id", "_at", "changed_at", (-F.col("_top._before")).cast("int").alias("best_year"),
-                       "_top.summed_value")
-    before = best.withColumn("previous_best_year", F.lag("best_year").over(series.orderBy("_at")))
+    changes = changes.join(broadcast_if_bounded(times), "known_from")
+    year = Window.partitionBy("series_id", "_share", "year").orderBy("known_from")
+    spans = changes.select("series_id", "year", "known_from", (F.col("_place") + leaves).alias("_from"),
+                           (F.lead("_place", 1, leaves).over(year) + leaves).alias("_to"),
+                           *[F.last(q, ignorenulls=True).over(year)["value"].alias(q) for q in QUARTERS])
+    known = F.coalesce(*QUARTERS).isNotNull()
+    exact = sum((F.when(F.col(q).isNull(), 0).otherwise(exact_decimal(F.col(q)).try_cast("decimal(35,15)")) for q in QUARTERS),
+                F.lit(0).cast("decimal(35,15)"))
+    rounded = sum((F.coalesce(q, F.lit(0.0)) for q in QUARTERS), F.lit(0.0))
+    sums = spans.withColumn("_exact", F.when(known, exact)).withColumn(
+        "summed_value", F.when(known, F.coalesce(F.col("_exact").cast("double"), rounded)))
+    total = F.struct("summed_value", "_exact", (-F.col("year").cast("long")).alias("_before"))
+    sums = sums.select("series_id", "known_from", "_from", "_to", total.alias("_top")).checkpoint()  # read twice
+    levels = range((2 * leaves).bit_length())
+    noted = sums.select("series_id", F.explode(_covering_nodes("_from", "_to", levels)).alias("_node"), "_top")
+    asked = sums.select("series_id", "known_from", "_from").distinct().select(
+        "series_id", "known_from", F.explode(F.array(*[F.shiftright("_from", k) for k in levels])).alias("_node"))
+    tops = noted.groupBy("series_id", "_node").agg(F.max("_top").alias("_top"))
+    best = asked.join(tops, ["series_id", "_node"]).groupBy("series_id", "known_from").agg(F.max("_top").alias("_top")).select(
+        "series_id", F.col("known_from").alias("changed_at"), (-F.col("_top._before")).cast("int").alias("best_year"),
+        "_top.summed_value")
+    before = best.withColumn("previous_best_year", F.lag("best_year").over(
+        Window.partitionBy("series_id").orderBy("changed_at")))
     return before.filter(~F.col("best_year").eqNullSafe(F.col("previous_best_year"))).select(
         "series_id", "changed_at", "best_year", "summed_value", "previous_best_year")
 
 
+def _covering_nodes(first: str, end: str, levels: range) -> Column:
+    """The nodes of a binary tree whose leaves are those from ``first`` to before ``end``, each once.
+
+    The parent of node n is n // 2; at most two nodes are needed of each level.
+    """
+    nodes = []
+    for k in levels:
+        left, right = F.shiftright(F.col(first) + ((1 << k) - 1), k), F.shiftright(end, k)
+        nodes += [F.when((left < right) & (left % 2 == 1), left), F.when((left < right) & (right % 2 == 1), right - 1)]
+    return F.array_compact(F.array(*nodes))
+
+
 # The greatest (sum, -year) is the largest sum and, among equals, the earliest year; a
 # NULL sum is smaller than any number.  Sums are exact unless a value has no exact decimal.
 SERIES_BEST_YEAR_SPARK_SQL = """

@@ -61,6 +61,17 @@ def test_best_year_moves_with_what_was_known(spark):
     assert gold.best_year_history(history.limit(0)).count() == 0
 
 
+def test_few_nodes_cover_a_span_of_landings(spark):
+    leaves = 11
+    levels = range((2 * leaves).bit_length())
+    spans = [(a + leaves, b + leaves) for a in range(leaves) for b in range(a + 1, leaves + 1)]
+    nodes = spark.createDataFrame(spans, "a int, b int").select("a", "b", gold._covering_nodes("a", "b", levels))
+    for first, end, found in nodes.collect():
+        assert len(found) <= 2 * (end - first).bit_length()
+        for leaf in range(leaves, 2 * leaves):
+            assert sum(leaf >> k in found for k in levels) == (first <= leaf < end)
+
+
 def test_profiles_count_each_column_without_copies_of_the_rows(spark):
     profile = profile_tables({"t": spark.range(9).selectExpr("id", "string(id % 2) AS name")})
     assert "Generate" not in profile._jdf.queryExecution().executedPlan().toString()
